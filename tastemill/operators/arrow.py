@@ -1,0 +1,49 @@
+"""Moving vectors between Arrow batches and numpy inside a task."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as rows of doubles."""
+    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
+
+
+def to_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive values as a column of arrays with the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def positions_by_label(labels: np.ndarray, n_labels: int) -> list[np.ndarray]:
+    """For each label from 0, the ascending positions that have it."""
+    return np.split(np.argsort(labels, kind="stable"), np.cumsum(np.bincount(labels, minlength=n_labels))[:-1])
+
+
+def group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    changes = np.zeros(rows.num_rows - 1, dtype=bool)
+    for key in keys:
+        changes |= np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1]), dtype=bool)
+    return np.append(0, np.flatnonzero(changes) + 1)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Re-cut batches sorted by the keys so that no group is divided. Yields rows and their group starts."""
+    unfinished: list[pa.Table] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_tables([*unfinished, pa.table(batch)])
+        starts = group_starts(rows, keys)
+        if len(starts) > 1:
+            yield rows[: starts[-1]], starts[:-1]
+        unfinished = [rows[starts[-1] :]]
+    for rows in unfinished:
+        yield rows, np.zeros(1, dtype=np.int64)

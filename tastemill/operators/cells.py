@@ -1,0 +1,116 @@
+"""Dividing vectors into cells for which the best possible score can be bounded.
+
+A search may skip every cell whose bound is below the scores it has already found, and
+still returns the exact answer.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from tastemill.operators.arrow import positions_by_label
+
+# Relative allowance for floating-point error, so that no bound is ever too tight.
+MARGIN = 1e-8
+
+
+class DotProduct:
+    """Scores are dot products, so only vectors far from the crowd can be anyone's best.
+
+    A vector's one coordinate is its Mahalanobis distance from the mean, negated so that the
+    promising cells come first. Cauchy-Schwarz then bounds its score.
+    """
+
+    def __init__(self, sample: np.ndarray):
+        self._mean = sample.mean(axis=0)
+        centred = sample - self._mean
+        variances, axes = np.linalg.eigh(centred.T @ centred / len(sample))
+        spread = np.sqrt(np.maximum(variances, 1e-6 * variances.max() or 1.0))
+        self._whiten, self._stretch = axes / spread, axes * spread
+
+    @staticmethod
+    def prepare(vectors: np.ndarray) -> np.ndarray:
+        return vectors
+
+    @staticmethod
+    def finish(scores: np.ndarray) -> np.ndarray:
+        return scores
+
+    def coordinates(self, vectors: np.ndarray) -> np.ndarray:
+        return -np.linalg.norm((vectors - self._mean) @ self._whiten, axis=1, keepdims=True)
+
+    def ceilings(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        reach = np.linalg.norm(queries @ self._stretch, axis=1) * (1 + MARGIN)
+        at_mean = queries @ self._mean + MARGIN * (np.abs(queries) @ np.abs(self._mean))
+        return at_mean[:, None] - reach[:, None] * low[:, 0]
+
+
+class Cosine:
+    """Scores are cosines to nine decimals, which fall with the distance between unit vectors."""
+
+    def __init__(self, sample: np.ndarray):
+        centred = sample - sample.mean(axis=0)
+        self._main_axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :8]
+
+    @staticmethod
+    def prepare(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    @staticmethod
+    def finish(scores: np.ndarray) -> np.ndarray:
+        return scores.round(9)
+
+    def coordinates(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors @ self._main_axes
+
+    def ceilings(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        points = self.coordinates(queries).T[:, :, None]
+        squared_distance = sum((x - np.clip(x, lo, hi)) ** 2 for x, lo, hi in zip(points, low.T, high.T))
+        return 1 + MARGIN - squared_distance / 2
+
+
+Measure = type[DotProduct] | type[Cosine]
+
+# Stands for an open side of a cell. Infinity itself would give NaN when multiplied by zero.
+_FAR = 1e100
+
+
+class Cells:
+    """2 ** depth boxes that cover all space and hold equal shares of a sample of prepared vectors."""
+
+    def __init__(self, measure: Measure, sample: np.ndarray, depth: int):
+        self.measure = measure(sample)
+        points = self.measure.coordinates(sample)
+        self._low, self._high = np.full((1, points.shape[1]), -_FAR), np.full((1, points.shape[1]), _FAR)
+        self._cuts: list[tuple[np.ndarray, np.ndarray]] = []
+        for _ in range(depth):
+            self._halve(points)
+
+    def __len__(self) -> int:
+        return len(self._low)
+
+    def locate(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell of each vector."""
+        return self._descend(self.measure.coordinates(vectors))
+
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and cell, a score that no vector in the cell exceeds."""
+        return self.measure.ceilings(queries, self._low, self._high)
+
+    def _descend(self, points: np.ndarray) -> np.ndarray:
+        rows, cell = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
+        for axis, cut in self._cuts:
+            cell = 2 * cell + (points[rows, axis[cell]] > cut[cell])
+        return cell
+
+    def _halve(self, points: np.ndarray) -> None:
+        """Cut every cell at the median of its widest coordinate."""
+        parents = np.arange(len(self))
+        axis, cut = np.zeros(len(self), dtype=np.int64), self._high[:, 0].copy()
+        for cell, members in enumerate(positions_by_label(self._descend(points), len(self))):
+            if len(members):
+                axis[cell] = points[members].var(axis=0).argmax()
+                cut[cell] = np.median(points[members, axis[cell]])
+        self._cuts.append((axis, cut))
+        self._low, self._high = self._low.repeat(2, axis=0), self._high.repeat(2, axis=0)
+        self._high[2 * parents, axis] = self._low[2 * parents + 1, axis] = cut

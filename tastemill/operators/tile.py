@@ -1,0 +1,98 @@
+"""The part of a vector search that runs inside one task."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastemill.operators.arrow import positions_by_label, to_lists, to_matrix
+from tastemill.operators.cells import MARGIN, Cells, Measure
+
+_BLOCK_ROWS = 512
+_QUERIES_PER_PASS = 2048
+
+
+class Tile:
+    """A bounded, non-empty set of candidates: an id in the first column, other labels, and ``features``."""
+
+    def __init__(self, candidates: pa.Table, measure: Measure):
+        candidates = candidates.sort_by(candidates.column_names[0])
+        self._labels = candidates.drop_columns("features").to_struct_array().combine_chunks()
+        self._vectors = measure.prepare(to_matrix(candidates["features"]))
+        self._longest = np.linalg.norm(self._vectors, axis=1).max()
+        self._cells = Cells(measure, self._vectors, (len(self._vectors) // _BLOCK_ROWS).bit_length())
+        # Copies are scored once: a matrix product may differ in the last bit between equal columns.
+        self._blocks = [
+            (cell, members, *np.unique(self._vectors[members], axis=0, return_inverse=True))
+            for cell, inside in enumerate(positions_by_label(self._cells.locate(self._vectors), len(self._cells)))
+            if len(inside)
+            for members in np.array_split(inside, math.ceil(len(inside) / _BLOCK_ROWS))
+        ]
+
+    def answer(self, queries: pa.Table, count: int) -> pa.Table:
+        """Replace the queries' ``features`` and optional ``hidden`` ids by their ``best`` candidates."""
+        lists = [self._lists(batch, count) for batch in queries.to_batches(_QUERIES_PER_PASS) if len(batch)]
+        kept = [name for name in queries.column_names if name not in ("features", "hidden")]
+        return queries.select(kept).append_column("best", pa.chunked_array(lists))
+
+    def _lists(self, batch: pa.RecordBatch, count: int) -> pa.ListArray:
+        queries = self._cells.measure.prepare(to_matrix(batch["features"]))
+        scores, positions = self._search(queries, self._hidden_pairs(batch), count)
+        found = scores > -np.inf
+        labels = self._labels.take(positions[found])
+        names = [*(field.name for field in labels.type), "score"]
+        return to_lists(pa.StructArray.from_arrays([*labels.flatten(), scores[found]], names), found.sum(axis=1))
+
+    def _hidden_pairs(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Rows of query number and position of a candidate that the query must not get."""
+        if "hidden" not in batch.schema.names:
+            return np.empty((0, 2), dtype=np.int64)
+        positions = pc.index_in(pc.list_flatten(batch["hidden"]), self._labels.field(0))
+        owners = pc.list_parent_indices(batch["hidden"]).filter(positions.is_valid())
+        return np.column_stack([owners, positions.drop_null()])
+
+    def _search(self, queries: np.ndarray, hidden: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query scans its most promising block, then the others that could still enter its list."""
+        best = np.full((len(queries), count), -np.inf)
+        positions = np.zeros((len(queries), count), dtype=np.int64)
+        margin = MARGIN * self._longest * np.linalg.norm(queries, axis=1)
+        ceilings = self._cells.ceilings(queries).T[[cell for cell, *_ in self._blocks]]
+        first_block = ceilings.argmax(axis=0)
+        for is_first_pass in (True, False):
+            for number, (_, members, distinct, copies) in enumerate(self._blocks):
+                rows = np.flatnonzero(((first_block == number) == is_first_pass) & (ceilings[number] >= best[:, -1]))
+                if not len(rows):
+                    continue
+                scores = queries[rows] @ distinct.T
+                improving = scores.max(axis=1) + margin[rows] >= best[rows, -1]
+                rows, scores = rows[improving], scores[improving][:, copies.ravel()]
+                _hide(scores, rows, members, hidden)
+                new_best, new_positions = self._top(queries[rows], members, scores, count)
+                both, places = np.hstack([best[rows], new_best]), np.hstack([positions[rows], new_positions])
+                order = np.lexsort((places, -both))[:, :count]
+                best[rows], positions[rows] = np.take_along_axis(both, order, 1), np.take_along_axis(places, order, 1)
+        return best, positions
+
+    def _top(
+        self, queries: np.ndarray, members: np.ndarray, scores: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best of one block, scored again term by term so that all blocks agree on ties."""
+        finish, rows = self._cells.measure.finish, np.arange(len(queries))
+        scores = finish(scores)
+        columns, exists = np.empty((len(rows), count), dtype=np.int64), np.empty((len(rows), count), dtype=bool)
+        for place in range(count):
+            columns[:, place] = column = scores.argmax(axis=1)
+            exists[:, place] = scores[rows, column] > -np.inf
+            scores[rows, column] = -np.inf
+        exact = (self._vectors[members[columns]] * queries[:, None]).cumsum(axis=2)[..., -1]
+        return np.where(exists, finish(exact) + 0.0, -np.inf), members[columns]
+
+
+def _hide(scores: np.ndarray, rows: np.ndarray, members: np.ndarray, hidden: np.ndarray) -> None:
+    if len(hidden):
+        hidden = hidden[np.isin(hidden[:, 1], members)]
+        hidden = hidden[np.isin(hidden[:, 0], rows)]
+        scores[np.searchsorted(rows, hidden[:, 0]), np.searchsorted(members, hidden[:, 1])] = -np.inf
