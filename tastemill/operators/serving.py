@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,15 +117,19 @@ def answer_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
 
     The other statuses are 'invalid_id', 'not_found', 'invalid_json' and 'empty'.
     """
-    requests, text = with_user_id(requests), F.col("recommendations")
-    sized = with_costly_column(_requested_lists(requests, lists), "n_entries", F.array_size(stored_lists.entries(text)))
-    usable = F.col("n_entries") > 0
-    status = F.when(usable, "success").when(text.isNull() | stored_lists.is_json(text), "empty")
-    answers = sized.withColumns({"status": status.otherwise("invalid_json"), "recommendations": F.when(usable, text)})
-    answered = _with_answers(requests, answers).fillna(0, ["n_entries"])
+    requests = with_user_id(requests)
+    answered = _with_answers(requests, _checked(_requested_lists(requests, lists))).fillna(0, ["n_entries"])
     return answered.select("request_id", USER.id, "status", "n_entries", "recommendations")
 
 
+def _checked(lists: DataFrame) -> DataFrame:
+    """Add each text's ``status`` and ``n_entries``, and blank the texts that can't be served."""
+    text, usable = F.col("recommendations"), F.col("n_entries") > 0
+    sized = with_costly_column(lists, "n_entries", F.array_size(stored_lists.entries(text)))
+    status = F.when(usable, "success").when(text.isNull() | stored_lists.is_json(text), "empty")
+    return sized.withColumns({"status": status.otherwise("invalid_json"), "recommendations": F.when(usable, text)})
+
+
 def answer_with_products(requests: DataFrame, own_lists: DataFrame) -> DataFrame:
     """One row per request with its ``status`` and ``product_ids``, from rows of ``OWN_LISTS``."""
     answers = current_lists(own_lists).select(USER.id, F.lit("success").alias("status"), "product_ids")
@@ -165,6 +172,16 @@ def find_user(lists: DataFrame, typed_id: str | None) -> DataFrame:
     )
 
 
+def response_for(lists: DataFrame, typed_id: str | None) -> dict[str, Any]:
+    """One lookup as a web layer would send it: ``status``, ``user_id`` and the decoded entries as ``data``."""
+    answer = _checked(find_user(lists, typed_id)).first()
+    return {
+        "status": answer["status"] if answer["found"] else "not_found",
+        "user_id": answer[USER.id],
+        "data": json.loads(answer["recommendations"] or "[]"),
+    }
+
+
 def most_requested_id(requests: DataFrame) -> str | None:
     counts = with_user_id(requests).dropna(subset=USER.id).groupBy(USER.id).count()
     top = counts.orderBy(F.desc("count"), USER.id).first()

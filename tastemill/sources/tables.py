@@ -218,3 +218,11 @@ class BatchTable(_Table):
                 del self._folded_at[part]
                 for own in self._written.pop(part):
                     own.remove()
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The given columns of plain Parquet data, or of the committed, unmerged parts of a table above."""
+    table = _Table(spark, path)
+    if not table.folder.exists():
+        raise FileNotFoundError(f"The table {path} does not exist")
+    return spark.read.schema(schema).parquet(*(table.paths() or [path]))
