@@ -6,14 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def utc_now() -> Column:
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-
-
 def moment(iso_text: str) -> Column:
     return F.lit(iso_text).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """A zoned timestamp as UTC. Counting from the epoch avoids the hour that local clocks show twice."""
+    seconds = F.unix_micros(instant).cast("decimal(19,0)") / 1_000_000
+    return moment("1970-01-01") + F.make_dt_interval(secs=seconds)
+
+
+def utc_now() -> Column:
+    return in_utc(F.current_timestamp())
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Elapsed seconds, with their fractions."""
     return (end - start).cast("decimal(24,6)").cast("double")

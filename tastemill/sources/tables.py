@@ -33,7 +33,10 @@ class BatchSink(Protocol):
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """The declared columns, in their order and with their types."""
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
+    present = dict(rows.dtypes)
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    # A needless cast, such as of a database's VARCHAR, would keep filters from being pushed down.
+    return rows.select([name if present.get(name) == kind else F.col(name).cast(kind) for name, kind in declared.items()])
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.times import utc_now
+from tastemill.functions.times import in_utc, utc_now
 from tastemill.schemas import MESSAGES
 from tastemill.sources.locations import Location
 from tastemill.sources.tables import conform
@@ -69,7 +69,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("partition").cast("bigint").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz")).alias("received_at"),
+        in_utc(F.col("timestamp")).alias("received_at"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("payload"),
     )
