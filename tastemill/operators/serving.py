@@ -163,13 +163,11 @@ def find_user(lists: DataFrame, typed_id: str | None) -> DataFrame:
     user_id = (typed_id or "").strip(WHITE_SPACE)
     if not user_id:
         raise ValueError("The user id is empty")
-    # A database may ignore case or trailing spaces, so Spark compares the bytes as well.
-    matches = (F.col(USER.id) == user_id) & (F.col(USER.id).cast("binary") == F.lit(user_id).cast("binary"))
-    own = lists.where(matches).select(*_RECENCY)
+    is_own = F.col(USER.id) == user_id
+    # A database that takes over the filter may ignore case or trailing spaces, so Spark compares again.
+    newest = lists.where(is_own).agg(F.max(F.when(is_own, F.struct(*_RECENCY))).alias("newest"))
     found = F.col("newest").isNotNull().alias("found")
-    return own.agg(_newest(own, [])).select(
-        F.lit(user_id).alias(USER.id), found, "newest.epoch_id", "newest.recommendations"
-    )
+    return newest.select(F.lit(user_id).alias(USER.id), found, "newest.epoch_id", "newest.recommendations")
 
 
 def response_for(lists: DataFrame, typed_id: str | None) -> dict[str, Any]:
