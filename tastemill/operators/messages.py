@@ -69,6 +69,16 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     return decode(messages).withColumn("reason", F.when(~F.col("well_formed"), "malformed").otherwise(first_defect()))
 
 
+def consumption_per_partition(decoded: DataFrame) -> DataFrame:
+    """Per topic partition: the messages that a consumer stored, their range of offsets and their users."""
+    return decoded.groupBy("msg_partition").agg(
+        F.count("*").alias("n_messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count_distinct("user_id").alias("n_users"),
+    )
+
+
 def audit_partitions(messages: DataFrame) -> DataFrame:
     """Per topic partition: messages, missing offsets, keyless messages and events out of order.
 

@@ -58,6 +58,12 @@ def current_lists(lists: DataFrame, *figures: Column) -> DataFrame:
     return users.select(USER.id, "newest.*", *users.columns[2:])
 
 
+def served_users(results: DataFrame) -> DataFrame:
+    """Per user in the inference stream's results: the messages it answered, and their current products."""
+    current = current_lists(results, F.sum("n_messages").alias("all_messages"))
+    return current.select(USER.id, F.col("all_messages").alias("n_messages"), "product_ids")
+
+
 def compact(lists: DataFrame) -> DataFrame:
     """Each user's newest row, and in how many batches they got a list."""
     epochs = lists.groupBy(USER.id).agg(F.count_distinct("epoch_id").alias("n_epochs"))

@@ -7,19 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tastemill.plans import (
-    activity,
-    evaluation,
-    features,
-    ingestion,
-    preparation,
-    recommending,
-    rehearsals,
-    serving,
-    training,
-)
+from tastemill.plans import activity, evaluation, features, ingestion, preparation, recommending, serving, training
 
-MODULES = (ingestion, preparation, training, evaluation, recommending, features, activity, serving, rehearsals)
+MODULES = (ingestion, preparation, training, evaluation, recommending, features, activity, serving)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -9,14 +9,14 @@ import pytest
 from tastemill.jobs import daily
 from tastemill.operators.factorisation import AlsSettings
 from tastemill.operators.vocabulary import model_from_vectors
-from tastemill.plans import recommending, rehearsals
+from tastemill.plans import recommending
 from tastemill.plans.dataset import Dataset, Output
 from tastemill.plans.dataset_sql import MESSAGES
 from tastemill.sources.model_store import ModelUnavailable
 from tastemill.streaming.consumer import CheckpointInUse, Consumer, sole_use
 from tastemill.streaming.inference import Recommender
 from tests.odd_tables import event
-from tests.support import kept_ratings, select, served_vectors
+from tests.support import kept_ratings, select
 
 
 @pytest.fixture
@@ -93,19 +93,6 @@ def test_a_lease_is_renewed_while_held_and_a_dead_one_expires(spark, tmp_path):
     assert os.listdir(tmp_path / "leases") == [dead.name]
 
 
-def test_batch_reports_account_for_every_message(spark, odd_dir):
-    rows = sorted(rehearsals.stream_batch_report(spark, odd_dir).collect())
-    senders = [user for (user,) in select(odd_dir, f"WITH {MESSAGES} SELECT user_id FROM messages ORDER BY received_at")]
-    known = set(served_vectors(odd_dir)[0])
-    assert [row.batch_id for row in rows] == [0, 1, 2, 3]
-    for row in rows:
-        batch, senders = senders[: row.n_messages], senders[row.n_messages :]
-        users = set(batch) - {None}
-        assert row[3:6] == (batch.count(None), len(users & known), len(users - known))
-        assert row.inference_seconds > 0
-    assert not senders
-
-
 def test_the_daily_run_serves_the_best_products_of_the_model_it_saved(spark, sample_dir, out):
     rows = recommending.daily_retrain_and_serve(spark, sample_dir, out.folder).collect()
     ratings = kept_ratings(sample_dir)
