@@ -24,6 +24,7 @@ from tastemill.sources.model_store import ModelStore, read_mllib_model
 from tastemill.sources.review_files import read_csv_files
 from tastemill.sources.tables import BatchSink, BatchTable, SnapshotTable, read_table
 from tastemill.sources.topics import Topic, open_topic
+from tastemill.sources.workspace import discard_scratch_tables
 from tastemill.streaming.consumer import Consumer
 from tastemill.streaming.inference import BATCH_REPORTS, RESULTS, Recommender
 
@@ -234,4 +235,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     args = build_parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("tastemill").setLevel(logging.INFO)
-    args.action(spark or build_session(f"tastemill {args.command}"), args)
+    if spark is not None:
+        args.action(spark, args)
+        return
+    with build_session(f"tastemill {args.command}") as own_session:
+        try:
+            args.action(own_session, args)
+        finally:
+            discard_scratch_tables()

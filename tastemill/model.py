@@ -1,12 +1,16 @@
-"""The tables that make up a recommendation model."""
+"""The tables that make up a recommendation model, and the settings it is fitted with."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tastemill.functions.numbers import SEED
+
 
 class Side(NamedTuple):
     """One side of the rating matrix and the names of its columns."""
@@ -22,6 +26,26 @@ SIDES = (USER, ITEM)
 PAIR = [USER.id, ITEM.id]
 
 
+@dataclass(frozen=True)
+class AlsSettings:
+    """``alpha`` switches from explicit ratings to implicit feedback with that confidence weight."""
+
+    rank: int = 10
+    reg_param: float = 0.1
+    iterations: int = 10
+    alpha: float | None = None
+    seed: int = SEED
+
+    def __post_init__(self):
+        if min(self.rank, self.reg_param, self.iterations, 1 if self.alpha is None else self.alpha) <= 0:
+            raise ValueError(f"Rank, regularisation, iterations and alpha must be positive: {self}")
+
+
+def vector_parts(settings: Sequence[AlsSettings]) -> list[slice]:
+    """Where each setting's vector lies when those of several settings are stored end to end."""
+    return [slice(*ends) for ends in pairwise(accumulate((each.rank for each in settings), initial=0))]
+
+
 @dataclass(frozen=True)
 class Vectors:
     """User and product ``features`` of one latent space, one row per key.

@@ -15,7 +15,7 @@ from tastemill.functions.numbers import uniform_draw
 from tastemill.functions.vectors import blend
 from tastemill.model import ITEM, PAIR, USER, Vectors
 from tastemill.operators import recommending
-from tastemill.operators.arrow import from_matrix, to_matrix
+from tastemill.tasks.arrow import from_matrix, to_matrix
 from tastemill.operators.factorisation import fold_in
 from tastemill.operators.frames import stack
 from tastemill.operators.least_squares import gram_matrix

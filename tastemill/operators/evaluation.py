@@ -6,6 +6,8 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tastemill.operators.frames import summary_rows, with_costly_column
 from tastemill.operators.recommending import LIST_LENGTH, top_products
 from tastemill.operators.skew import lookup
 from tastemill.sources.workspace import materialize
+from tastemill.tasks.arrow import from_matrix, to_matrix
 
 TOP_SCORE = 5
 HISTORY_BANDS = (0, 1, 5, 20, 100)
@@ -27,14 +30,27 @@ def predict(pairs: DataFrame, vectors: Vectors, keep_cold: bool = False) -> Data
     With ``keep_cold`` they stay, with a null prediction, and ``cold_user`` tells whether the
     user is the one missing.
     """
-    how = "left" if keep_cold else "inner"
-    users = vectors.users.select(vectors.user_key, F.col("features").alias("_user"))
-    items = vectors.items.select(vectors.item_key, F.col("features").alias("_item"))
-    rows = lookup(lookup(pairs, users, vectors.user_key, how), items, vectors.item_key, how)
+    rows = _with_vectors(pairs, vectors, "left" if keep_cold else "inner")
     rows = with_costly_column(rows, "prediction", dot("_user", "_item"))
     return (rows.withColumn("cold_user", F.col("_user").isNull()) if keep_cold else rows).drop("_user", "_item")
 
 
+def predict_by_parts(pairs: DataFrame, vectors: Vectors, parts: Sequence[slice]) -> DataFrame:
+    """Add ``predictions``, one for each part of the vectors. Rows without both vectors are dropped."""
+
+    def dots(users: pa.Array, items: pa.Array) -> pa.Array:
+        return from_matrix(np.add.reduceat(to_matrix(users) * to_matrix(items), [part.start for part in parts], axis=1))
+
+    predictions = F.arrow_udf(dots, "array<double>")("_user", "_item")
+    return _with_vectors(pairs, vectors, "inner").select(*pairs.columns, predictions.alias("predictions"))
+
+
+def _with_vectors(pairs: DataFrame, vectors: Vectors, how: str) -> DataFrame:
+    users = vectors.users.select(vectors.user_key, F.col("features").alias("_user"))
+    items = vectors.items.select(vectors.item_key, F.col("features").alias("_item"))
+    return lookup(lookup(pairs, users, vectors.user_key, how), items, vectors.item_key, how)
+
+
 def error(prediction: Column | str = "prediction") -> Column:
     return (F.col(prediction) if isinstance(prediction, str) else prediction) - F.col("score")
 

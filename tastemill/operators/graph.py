@@ -13,19 +13,21 @@ from tastemill.sources.workspace import scratch_table
 def components(pairs: DataFrame) -> DataFrame:
     """One row per connected component: its least user id, and its users, products and ratings.
 
-    Each user is merged into one of their products, which leaves a graph of products. Then every
-    node merges into the first of itself and its neighbours in a fresh random order, until no edge
-    is left. That takes a logarithmic number of passes even on long chains (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    Each user is merged into their most rated product, and each product into its most rated neighbour,
+    which leaves little of a usual rating graph. Then every node merges into the first of itself and its
+    neighbours in a fresh random order, until no edge is left. That takes a logarithmic number of passes
+    even on long chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    pairs = scratch_table(pairs.select("user_id", "product_id"))
-    home = _first_at_random(F.col("product_id"), 0).alias("node")
-    users = scratch_table(pairs.groupBy("user_id").agg(home, F.count("*").alias("n_ratings")))
-    links = lookup(pairs, users, "user_id").select("node", F.col("product_id").alias("neighbour"))
+    if "product_ratings" not in pairs.columns:
+        pairs = lookup(pairs, pairs.groupBy("product_id").agg(F.count("*").alias("product_ratings")), "product_id")
+    pairs = scratch_table(pairs.select("user_id", "product_id", "product_ratings"))
+    product = F.struct((-F.col("product_ratings")).alias("rarity"), "product_id")
+    users = scratch_table(pairs.groupBy("user_id").agg(F.min(product).alias("node"), F.count("*").alias("n_ratings")))
+    links = lookup(pairs, users, "user_id").select("node", product.alias("neighbour"))
     nodes = stack(
         [
             users.select("node", F.col("user_id").alias("first_user_id"), F.lit(1).alias("n_users"), "n_ratings"),
-            pairs.select(F.col("product_id").alias("node"), F.lit(1).alias("n_products")).distinct(),
+            pairs.drop("user_id").distinct().select(product.alias("node"), F.lit(1).alias("n_products")),
         ]
     )
     nodes, edges, step = _totals(nodes), _simple_edges(links), 0
@@ -37,10 +39,6 @@ def components(pairs: DataFrame) -> DataFrame:
     return nodes.drop("node")
 
 
-def _first_at_random(node: Column, step: int) -> Column:
-    return F.min(F.struct(F.xxhash64(F.lit(step), node), node.alias("node")))["node"]
-
-
 def _simple_edges(links: DataFrame) -> DataFrame:
     """Each link between two different nodes, once."""
     ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
@@ -49,17 +47,19 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 def _moves(edges: DataFrame, step: int) -> DataFrame:
     """The ``target`` that each node with an edge merges into."""
-    node_first = F.xxhash64(F.lit(step), "node") <= F.xxhash64(F.lit(step), "neighbour")
-    offers = edges.select(
-        F.when(node_first, F.col("node")).otherwise(F.col("neighbour")).alias("offer"),
-        F.explode(F.array("node", "neighbour")).alias("source"),
-    )
-    return offers.groupBy("source").agg(_first_at_random(F.col("offer"), step).alias("target"))
+
+    def ranked(node: str) -> Column:
+        draw = F.xxhash64(F.lit(step), node) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
+
+    ends = F.explode(F.array("node.product_id", "neighbour.product_id")).alias("source")
+    offers = edges.select(F.least(ranked("node"), ranked("neighbour")).alias("offer"), ends)
+    return offers.groupBy("source").agg(F.min("offer")["node"].alias("target"))
 
 
 def _moved(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    found = lookup(rows, moves.withColumnRenamed("source", column), column, "left")
-    return found.withColumn(column, F.coalesce("target", column)).drop("target")
+    found = lookup(rows.withColumn("source", F.col(column)["product_id"]), moves, "source", "left")
+    return found.withColumn(column, F.coalesce("target", column)).drop("source", "target")
 
 
 def _totals(nodes: DataFrame) -> DataFrame:

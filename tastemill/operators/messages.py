@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions import json_text
 from tastemill.functions.numbers import is_finite
-from tastemill.operators.frames import with_costly_column
-from tastemill.operators.preparation import is_complete
+from tastemill.operators.preparation import RATING_COLUMNS, is_complete
 from tastemill.operators.skew import over_earlier_rows
+from tastemill.sources.workspace import materialize
 
 # The declared schema of a message: JSON field, column name and how the value is read.
 EVENT_SCHEMA = (
@@ -19,6 +21,13 @@ EVENT_SCHEMA = (
     ("Time", "rated_at", json_text.as_long),
 )
 
+# A message as producers write it: the four fields in order, ids without escapes, and ordinary numbers.
+_PLAIN_ID = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MESSAGE = (
+    rf'\A\{{"UserId": ?{_PLAIN_ID}, ?"ProductId": ?{_PLAIN_ID}, ?'
+    r'"Score": ?\d(?:\.\d{1,17})?, ?"Time": ?(?:0|[1-9]\d{0,17})\}\z'
+)
+
 
 def encode(ratings: DataFrame, *kept_columns: Column | str) -> DataFrame:
     """Ratings as ``msg_key`` and ``payload``. The user is the key, so their events share a partition."""
@@ -33,15 +42,28 @@ def decode(messages: DataFrame) -> DataFrame:
     A payload is well-formed if it is one UTF-8 JSON object. A missing or mistyped field is null
     and leaves the others intact.
     """
-    fields = ", ".join(f"{field}: variant" for field, _, _ in EVENT_SCHEMA)
+    return messages.select("*", F.inline(_decoded()))
+
+
+@cache
+def _decoded() -> Column:
+    """An array of one decoded message. Cutting plain ones at their quotes is much faster than parsing them."""
+
+    def from_pieces(pieces: Column) -> Column:
+        score, time = (F.btrim(pieces[place], F.lit(": ,}")) for place in (10, 12))
+        return named(F.lit(True), pieces[3], pieces[7], score.cast("float"), time.cast("bigint"))
+
+    def from_object(event: Column) -> Column:
+        return named(event.isNotNull(), *[read(event[field]) for field, _, read in EVENT_SCHEMA])
+
+    def named(*values: Column) -> Column:
+        return F.struct(*[value.alias(name) for value, name in zip(values, ["well_formed", *RATING_COLUMNS])])
+
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    parsed = with_costly_column(messages, "_event", json_text.parse_strictly(text, f"struct<{fields}>", allow_nan=True))
-    event = F.col("_event")
-    return parsed.withColumn("_event", json_text.value_of(event)).select(
-        *messages.columns,
-        event.isNotNull().alias("well_formed"),
-        *[read(event[field]).alias(column) for field, column, read in EVENT_SCHEMA],
-    )
+    fields = ", ".join(f"{field}: variant" for field, _, _ in EVENT_SCHEMA)
+    parsed = F.array(json_text.parse_strictly(text, f"struct<{fields}>", allow_nan=True))
+    plain = F.when(text.rlike(_PLAIN_MESSAGE), F.transform(F.array(F.split(text, '"')), from_pieces))
+    return plain.otherwise(F.transform(F.transform(parsed, json_text.value_of), from_object))
 
 
 def user_messages(messages: DataFrame) -> DataFrame:
@@ -91,7 +113,7 @@ def audit_partitions(messages: DataFrame) -> DataFrame:
         F.count_if(F.col("msg_key").isNull()).alias("n_keyless"),
     )
     sender, time = ["msg_partition", "user_id"], F.col("rated_at")
-    timed = user_messages(messages).where(time.isNotNull()).select(*sender, "msg_offset", time)
+    timed = materialize(user_messages(messages).where(time.isNotNull()).select(*sender, "msg_offset", time))
     overtaken = (
         over_earlier_rows(timed, sender, ["msg_offset"], F.max, time, "latest_before")
         .groupBy("msg_partition")

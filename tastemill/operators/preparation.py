@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import cycle
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import SEED, is_finite, uniform_draw
 from tastemill.model import ITEM, PAIR, USER
+from tastemill.operators.frames import stack
 from tastemill.operators.skew import lookup
-from tastemill.sources.workspace import materialize, scratch_table
+from tastemill.sources.workspace import scratch_table
 
 RATING_COLUMNS = [*PAIR, "score", "rated_at"]
 MIN_RATINGS = 5
@@ -20,7 +22,7 @@ TEST_SHARE = 0.2
 FOLDS = 3
 
 # While the core is peeled, this many small removals may pile up before the ratings are rewritten.
-_PENDING_REMOVALS = 6
+_PENDING_REMOVALS = 12
 _SMALL_REMOVAL = 100_000
 
 
@@ -75,7 +77,7 @@ def keep_dense(ratings: DataFrame, min_user: int = MIN_RATINGS, min_product: int
     Adds the counts that decided, ``user_ratings`` and ``product_ratings``. The second step can
     leave a user below the limit again; ``dense_core`` goes on until nobody is.
     """
-    by_user = _with_enough(materialize(ratings), USER.id, "user_ratings", min_user)
+    by_user = _with_enough(scratch_table(ratings), USER.id, "user_ratings", min_user)
     return _with_enough(by_user, ITEM.id, "product_ratings", min_product)
 
 
@@ -91,8 +93,8 @@ def training_ratings(reviews: DataFrame, min_user: int = MIN_RATINGS, min_produc
 
 
 def training_pairs(reviews: DataFrame) -> DataFrame:
-    """The pairs of ``training_ratings``, found without choosing their scores."""
-    return keep_dense(rated_pairs(reviews)).select(*PAIR)
+    """The pairs of ``training_ratings`` and their ``product_ratings``, found without choosing their scores."""
+    return keep_dense(rated_pairs(reviews)).drop("user_ratings")
 
 
 def dense_core(ratings: DataFrame, min_user: int = MIN_RATINGS, min_product: int = MIN_RATINGS) -> DataFrame:
@@ -101,16 +103,20 @@ def dense_core(ratings: DataFrame, min_user: int = MIN_RATINGS, min_product: int
     The sides take turns to shed their sparse ids until one has none. After the first turns those
     are few, so they are filtered out during the scan and the ratings are only rarely rewritten.
     """
-    core, pending = materialize(ratings), 0
-    for turn, (key, minimum) in enumerate(cycle([(USER.id, min_user), (ITEM.id, min_product)])):
+    stored = core = scratch_table(ratings)
+    removed, n_removed = defaultdict(list), 0
+    for turn, (key, minimum) in enumerate(cycle([(USER.id, min_user), (ITEM.id, min_product)]), start=1):
         sparse = scratch_table(core.groupBy(key).count().where(F.col("count") < minimum).select(key))
         n_sparse = sparse.count()
-        if n_sparse == 0 and turn > 0:
-            break
-        core, pending = lookup(core, sparse, key, "left_anti"), pending + 1
-        if pending == _PENDING_REMOVALS or n_sparse > _SMALL_REMOVAL:
-            core, pending = materialize(core), 0
-    return core
+        if n_sparse == 0 and turn > 1:
+            return core
+        removed[key].append(sparse)
+        core, n_removed = stored, n_removed + n_sparse
+        for side_key, ids in removed.items():
+            core = lookup(core, stack(ids), side_key, "left_anti")
+        if n_removed > _SMALL_REMOVAL or turn % _PENDING_REMOVALS == 0:
+            stored = core = scratch_table(core)
+            removed, n_removed = defaultdict(list), 0
 
 
 def with_split(ratings: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

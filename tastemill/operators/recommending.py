@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import total, uniform_draw
 from tastemill.functions.vectors import is_zero
 from tastemill.model import ITEM, USER, Vectors
-from tastemill.operators.cells import Cosine
+from tastemill.tasks.cells import Cosine
 from tastemill.operators.preparation import is_like
 from tastemill.operators.search import build_index, ranked_rows
 from tastemill.operators.skew import lookup, number_rows, top_per_group

@@ -50,12 +50,14 @@ def type_records(records: DataFrame) -> DataFrame:
     """
     accepted = records.where(F.array_size(_missing_columns()) == 0)
     cut = with_costly_column(accepted, "fields", csv_text.raw_fields(F.col("record")))
-    typed = []
-    for header_name, column, read in EXPORT_SCHEMA:
-        text = csv_text.field_value(F.get("fields", F.array_position("header", header_name).cast("int") - 1))
-        typed.append((read(text) if read else text).alias(column))
-    fits = F.array_size("fields") == F.array_size("header")
-    return cut.select("file_name", F.col("record_no").cast("bigint"), "record", fits.alias("fits_header"), *typed)
+    fits = (F.array_size("fields") == F.array_size("header")).alias("fits_header")
+    raw = [F.get("fields", F.array_position("header", title).cast("int") - 1).alias(n) for title, n, _ in EXPORT_SCHEMA]
+    # Step by step, since nested in one expression the code would be too long for the JVM to compile.
+    return (
+        cut.select("file_name", F.col("record_no").cast("bigint"), "record", fits, *raw)
+        .withColumns({name: csv_text.field_value(F.col(name)) for _, name, _ in EXPORT_SCHEMA})
+        .withColumns({name: read(F.col(name)) for _, name, read in EXPORT_SCHEMA if read})
+    )
 
 
 def to_reviews(records: DataFrame) -> DataFrame:

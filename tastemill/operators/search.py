@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tastemill.functions.numbers import total, uniform_draw
-from tastemill.operators.arrow import to_lists, to_matrix
-from tastemill.operators.cells import Cells, DotProduct, Measure
+from tastemill.tasks.arrow import to_lists, to_matrix
+from tastemill.tasks.cells import Cells, DotProduct, Measure
 from tastemill.operators.skew import lookup, top_per_group
-from tastemill.operators.tile import Tile
+from tastemill.tasks.tile import Tile
 from tastemill.sources.workspace import materialize
 
 TILE_BYTES = 64 * 2**20

@@ -164,26 +164,46 @@ def cards(requests: DataFrame, lists: DataFrame) -> DataFrame:
     return lookup(requests, decks, USER.id).select("request_id", F.inline("cards"))
 
 
-def find_user(lists: DataFrame, typed_id: str | None) -> DataFrame:
-    """One row: whether the user has a list, and its batch and text. The id is pushed into the scan."""
+def _valid_id(typed_id: str | None) -> str:
     user_id = (typed_id or "").strip(WHITE_SPACE)
     if not user_id:
         raise ValueError("The user id is empty")
-    is_own = F.col(USER.id) == user_id
+    return user_id
+
+
+def _current_row(lists: DataFrame, user_id: str) -> DataFrame:
+    """The user's newest row, if any. The id is pushed into the scan, and each task returns one row at most."""
+    stored_id = F.col(USER.id)
     # A database that takes over the filter may ignore case or trailing spaces, so Spark compares again.
-    newest = lists.where(is_own).agg(F.max(F.when(is_own, F.struct(*_RECENCY))).alias("newest"))
-    found = F.col("newest").isNotNull().alias("found")
-    return newest.select(F.lit(user_id).alias(USER.id), found, "newest.epoch_id", "newest.recommendations")
+    own = lists.where((stored_id == user_id) & F.array_contains(F.array(stored_id), user_id))
+    return own.select(_RECENCY).orderBy(_RECENCY, ascending=False).limit(1)
+
+
+def find_user(lists: DataFrame, typed_id: str | None) -> DataFrame:
+    """One row: whether the user has a list, and its batch and text."""
+    user_id = _valid_id(typed_id)
+    return _current_row(lists, user_id).agg(
+        F.lit(user_id).alias(USER.id),
+        (F.count("*") > 0).alias("found"),
+        *[F.max(name).alias(name) for name in ("epoch_id", "recommendations")],
+    )
 
 
 def response_for(lists: DataFrame, typed_id: str | None) -> dict[str, Any]:
     """One lookup as a web layer would send it: ``status``, ``user_id`` and the decoded entries as ``data``."""
-    answer = _checked(find_user(lists, typed_id)).first()
-    return {
-        "status": answer["status"] if answer["found"] else "not_found",
-        "user_id": answer[USER.id],
-        "data": json.loads(answer["recommendations"] or "[]"),
-    }
+    user_id = _valid_id(typed_id)
+    found = _current_row(lists, user_id).collect()
+    status, data = _decoded(found[0]["recommendations"]) if found else ("not_found", [])
+    return {"status": status, "user_id": user_id, "data": data}
+
+
+def _decoded(text: str | None) -> tuple[str, list]:
+    try:
+        # ``int`` refuses NaN and Infinity, which aren't JSON.
+        entries = None if text is None else json.loads(text, parse_constant=int)
+    except ValueError:
+        return "invalid_json", []
+    return ("success", entries) if entries and isinstance(entries, list) else ("empty", [])
 
 
 def most_requested_id(requests: DataFrame) -> str | None:

@@ -61,7 +61,8 @@ def over_earlier_rows(
 
     ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. The rows are cut into even ranges of keys and
     order, so a hot key spans many tasks. Only a range's first and last key can reach into
-    another range, so what is carried between ranges is at most two rows for each.
+    another range, so what is carried between ranges is at most two rows for each. Finding the
+    ranges reads the rows an extra time, so costly ones should be materialised.
     """
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     piece = ["_range", *keys]

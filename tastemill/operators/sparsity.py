@@ -13,7 +13,7 @@ from tastemill.model import ITEM, PAIR, SIDES, USER
 from tastemill.operators.frames import stack, summary_rows
 from tastemill.operators.preparation import MIN_RATINGS, is_complete
 from tastemill.operators.skew import lookup
-from tastemill.sources.workspace import materialize
+from tastemill.sources.workspace import scratch_table
 
 STAGES = ("raw", "complete", "deduplicated", "dense_users", "dense_products")
 LIMITS = (1, 5, 10, 25)
@@ -28,13 +28,13 @@ def funnel(reviews: DataFrame, min_user: int = MIN_RATINGS, min_product: int = M
     reached = F.col("reached")
     pairs = reviews.groupBy(*PAIR).agg(F.count("*").alias("raw"), F.count_if(is_complete()).alias("complete"))
     pairs = pairs.withColumn("reached", F.when(F.col("complete") > 0, STAGES.index("deduplicated")).otherwise(0))
-    pairs = materialize(pairs)
+    pairs = scratch_table(pairs)
     for stage, key, minimum in (("dense_users", USER.id, min_user), ("dense_products", ITEM.id, min_product)):
         arrives = reached == STAGES.index(stage) - 1
         counted = lookup(pairs, pairs.where(arrives).groupBy(key).count(), key, "left")
         passes = arrives & (F.col("count") >= minimum)
         pairs = counted.withColumn("reached", F.when(passes, reached + 1).otherwise(reached)).drop("count")
-    pairs = materialize(pairs)
+    pairs = scratch_table(pairs)
 
     def per_stage(rows: DataFrame, name: str, weights: dict[str, Column]) -> DataFrame:
         sums = {stage: total(F.when(reached >= n, weights.get(stage, 1))) for n, stage in enumerate(STAGES)}
@@ -58,11 +58,11 @@ def threshold_sweep(pairs: DataFrame, limits: Sequence[int] = LIMITS) -> DataFra
     The filter isn't run per choice. Each product gets its count under every user limit, and a user
     stays exactly if their most rated product does.
     """
-    pairs = materialize(pairs)
+    pairs = scratch_table(pairs)
     pairs = lookup(pairs, pairs.groupBy(USER.id).agg(F.count("*").alias("user_ratings")), USER.id)
     is_dense = {limit: F.col("user_ratings") >= limit for limit in limits}
     size = {limit: f"size_{limit}" for limit in limits}
-    products = materialize(pairs.groupBy(ITEM.id).agg(*[F.count_if(is_dense[n]).alias(size[n]) for n in limits]))
+    products = scratch_table(pairs.groupBy(ITEM.id).agg(*[F.count_if(is_dense[n]).alias(size[n]) for n in limits]))
     users = (
         lookup(pairs, products, ITEM.id)
         .groupBy(USER.id)

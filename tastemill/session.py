@@ -12,7 +12,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Streams and iterative fits build the same queries again and again. These settings keep their compiled
+# code, and don't record the Python line of every expression, which would double the time to build one.
+FAST_PLANNING = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 SETTINGS = {
+    **FAST_PLANNING,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

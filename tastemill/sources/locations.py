@@ -30,6 +30,16 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def data_files(self) -> list[str]:
+        """The names of the Parquet files in the folder."""
+        return [name for name in self.names() if name.endswith(".parquet")]
+
+    def has_rows(self) -> bool:
+        """Whether a Parquet file in the folder has a row. Only footers are read, so no job is started."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        files = (status for status in self._files.listStatus(self._path) if status.getLen())
+        return any(reader.readFooter(self._files.getConf(), status).getBlocks() for status in files)
+
     def modified_at(self) -> float | None:
         """Epoch seconds of the last change, None if nothing is there."""
         found = self._files.globStatus(self._path)

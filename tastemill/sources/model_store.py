@@ -54,7 +54,7 @@ class ModelStore:
 
         def write(table: str) -> tuple[str, int]:
             conform(getattr(model, table), MODEL_TABLES[table]).write.parquet((folder / table).path)
-            return table, _count_data_files(folder / table)
+            return table, len((folder / table).data_files())
 
         files = dict(run_concurrently(self.spark, write, MODEL_TABLES))
         manifest = {"name": name or version, "files": files, "details": dict(details or {})}
@@ -98,16 +98,12 @@ class ModelStore:
         if not (folder / _MANIFEST).exists():
             raise ModelUnavailable(f"The model in {folder.path} is missing or was not saved to the end")
         manifest = json.loads((folder / _MANIFEST).read_text())
-        damaged = [table for table, files in manifest["files"].items() if _count_data_files(folder / table) != files]
+        damaged = [table for table, files in manifest["files"].items() if len((folder / table).data_files()) != files]
         if damaged:
             raise ModelUnavailable(f"The model in {folder.path} is incomplete: {', '.join(damaged)}")
         return manifest
 
 
-def _count_data_files(table: Location) -> int:
-    return sum(name.endswith(".parquet") for name in table.names())
-
-
 def read_mllib_model(spark: SparkSession, als_path: str, user_indexer_path: str, item_indexer_path: str) -> Model:
     """A model that was saved as an MLlib ``ALSModel`` and two ``StringIndexerModel`` folders."""
     als = ALSModel.load(als_path)

@@ -36,7 +36,8 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     present = dict(rows.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     # A needless cast, such as of a database's VARCHAR, would keep filters from being pushed down.
-    return rows.select([name if present.get(name) == kind else F.col(name).cast(kind) for name, kind in declared.items()])
+    columns = [name if present.get(name) == kind else f"CAST({name} AS {kind})" for name, kind in declared.items()]
+    return rows.selectExpr(*columns)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -102,11 +103,15 @@ class _Table:
                 parts.append(part)
         return parts
 
-    def _commit(self, rows: DataFrame, part: _Part) -> tuple[OwnLocation, OwnLocation]:
-        marker, data = OwnLocation(self._commits, part.name), OwnLocation(self.folder, part.name)
+    def _write(self, rows: DataFrame, part: _Part) -> OwnLocation:
+        data = OwnLocation(self.folder, part.name)
         rows.write.parquet(data.path)
+        return data
+
+    def _commit(self, part: _Part) -> OwnLocation:
+        marker = OwnLocation(self._commits, part.name)
         marker.write_text()
-        return marker, data
+        return marker
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Sorted by the key, which lets Parquet's statistics skip nearly all of a keyed read."""
@@ -119,8 +124,9 @@ class SnapshotTable(_Table):
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content, and return them as stored."""
         part = _Part.new(0, max((earlier.last + 1 for earlier in self._parts()), default=0))
-        self._commit(self._clustered(rows), part)
-        return self.spark.read.schema(rows.schema).parquet(*self._paths([part]))
+        data = self._write(self._clustered(rows), part)
+        self._commit(part)
+        return self.spark.read.schema(rows.schema).parquet(data.path)
 
     def read(self) -> DataFrame:
         paths = self.paths()
@@ -130,7 +136,7 @@ class SnapshotTable(_Table):
 
 
 class BatchTable(_Table):
-    """A table that one stream fills, batch by batch and exactly once.
+    """A table that one stream fills, batch by batch and exactly once. A batch without rows leaves nothing.
 
     With ``merge``, a function that reduces rows to one version per key in any order and grouping,
     appending is an upsert: a batch costs a write of its own keys only, and reading merges the
@@ -190,7 +196,11 @@ class BatchTable(_Table):
 
     def _store(self, rows: DataFrame, first: int, last: int) -> None:
         part = _Part.new(first, last)
-        self._written[part] = self._commit(conform(rows, self._schema), part)
+        data = self._write(conform(rows, self._schema), part)
+        if data.has_rows():
+            self._written[part] = self._commit(part), data
+        else:
+            data.remove()
 
     def _claim(self) -> None:
         writers = self.folder / "_stream"

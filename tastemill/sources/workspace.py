@@ -7,8 +7,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.sources.locations import Location, OwnLocation
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_tables: list[OwnLocation] = []
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own JVM."""
@@ -40,11 +44,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a Parquet table.
+    """Compute rows once into a Parquet table, which lasts until ``discard_scratch_tables``.
 
-    Loops use this instead of ``materialize``: Spark knows a table's true size and picks its joins
-    by it, whereas a checkpoint inherits an estimate that gets worse with every pass.
+    Tables that are joined or read column by column use this instead of ``materialize``: Spark knows
+    their true size and picks its joins by it, whereas a checkpoint inherits a rough estimate.
     """
-    path = new_workspace(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    table = OwnLocation(Location(spark, f"{shared_folder(spark)}/tastemill"), f"scratch-{uuid.uuid4().hex}")
+    _scratch_tables.append(table)
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+def discard_scratch_tables() -> None:
+    """Remove the scratch tables that this process wrote. Results that aren't stored yet may depend on them."""
+    while _scratch_tables:
+        _scratch_tables.pop().remove()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tastemill.operators.frames import cached
 from tastemill.operators.messages import decode
 from tastemill.operators.recommending import LIST_LENGTH
 from tastemill.operators.search import build_index
-from tastemill.sources.tables import BatchSink, literal_rows
+from tastemill.sources.tables import BatchSink
 from tastemill.streaming.consumer import Consumer
 
 log = logging.getLogger(__name__)
@@ -29,18 +28,6 @@ BATCH_REPORTS = (
 )
 
 
-class BatchReport(NamedTuple):
-    """A micro-batch's messages, its users with and without a vector, and the time until its lists were stored."""
-
-    batch_id: int
-    model: str
-    n_messages: int
-    n_without_user: int
-    n_served: int
-    n_skipped: int
-    inference_seconds: float
-
-
 class _ReadyModel:
     """A model prepared once for many batches: products indexed, users cached in join order."""
 
@@ -60,6 +47,7 @@ class Recommender:
 
     ``current_model``, usually ``ModelStore.load``, is called at the start and before every batch.
     When it returns another model, that one serves from the next batch on, without a restart.
+    ``reports``, if given, gets one row of ``BATCH_REPORTS`` per batch.
     """
 
     def __init__(
@@ -84,23 +72,22 @@ class Recommender:
         consumer.run(decode(messages).select(USER.id), self._serve_batch)
 
     def _serve_batch(self, senders: DataFrame, batch_id: int) -> None:
-        ready, started = self._newest_model(), time.perf_counter()
-        counted = senders.groupBy(USER.id).agg(F.count("*").alias("n_messages"))
-        has_user, has_vector = F.col(USER.id).isNotNull(), F.col("features").isNotNull()
-        with cached(counted.join(ready.users, USER.id, "left")) as active:
-            counts = active.agg(
-                total("n_messages"),
-                total(F.when(~has_user, F.col("n_messages"))),
-                F.count_if(has_vector).alias("n_served"),
-                F.count_if(has_user & ~has_vector),
-            ).first()
-            if counts["n_served"]:
-                lists = ready.products.search(active.where(has_vector), self._list_length)
-                self._results.append(serving.to_stored(lists, batch_id, ready.model.name), batch_id)
-        report = BatchReport(batch_id, ready.model.name, *counts, time.perf_counter() - started)
-        log.info("%s", report)
-        if self._reports is not None:
-            self._reports.append(literal_rows(senders.sparkSession, [report], BATCH_REPORTS), batch_id)
+        ready = self._newest_model()
+        if self._reports is None:
+            self._store_lists(senders, batch_id, ready)
+            return
+        with cached(senders):
+            seconds = self._store_lists(senders, batch_id, ready)
+            self._reports.append(_batch_report(senders, batch_id, ready, seconds), batch_id)
+
+    def _store_lists(self, senders: DataFrame, batch_id: int, ready: _ReadyModel) -> float:
+        """Store the batch's lists with a single Spark query. Returns the seconds that took."""
+        started = time.perf_counter()
+        lists = ready.products.search(_counted(senders).join(ready.users, USER.id), self._list_length)
+        self._results.append(serving.to_stored(lists, batch_id, ready.model.name), batch_id)
+        seconds = time.perf_counter() - started
+        log.info("Batch %d was served by model %s in %.2f seconds", batch_id, ready.model.name, seconds)
+        return seconds
 
     def _newest_model(self) -> _ReadyModel:
         model = self._current_model()
@@ -109,3 +96,22 @@ class Recommender:
             earlier, self._ready = self._ready, _ReadyModel(model)
             earlier.release()
         return self._ready
+
+
+def _counted(senders: DataFrame) -> DataFrame:
+    return senders.groupBy(USER.id).count().withColumnRenamed("count", "n_messages")
+
+
+def _batch_report(senders: DataFrame, batch_id: int, ready: _ReadyModel, seconds: float) -> DataFrame:
+    """A micro-batch's messages, its users with and without a vector, and the time until its lists were stored."""
+    has_user, has_vector = F.col(USER.id).isNotNull(), F.col("features").isNotNull()
+    active = _counted(senders).join(ready.users, USER.id, "left")
+    return active.agg(
+        F.lit(batch_id).alias("batch_id"),
+        F.lit(ready.model.name).alias("model"),
+        total("n_messages").alias("n_messages"),
+        total(F.when(~has_user, F.col("n_messages"))).alias("n_without_user"),
+        F.count_if(has_vector).alias("n_served"),
+        F.count_if(has_user & ~has_vector).alias("n_skipped"),
+        F.lit(seconds).alias("inference_seconds"),
+    )

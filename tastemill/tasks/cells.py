@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tastemill.operators.arrow import positions_by_label
+from tastemill.tasks.arrow import positions_by_label
 
 # Relative allowance for floating-point error, so that no bound is ever too tight.
 MARGIN = 1e-8

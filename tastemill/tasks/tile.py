@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemill.operators.arrow import positions_by_label, to_lists, to_matrix
-from tastemill.operators.cells import MARGIN, Cells, Measure
+from tastemill.tasks.arrow import positions_by_label, to_lists, to_matrix
+from tastemill.tasks.cells import MARGIN, Cells, Measure
 
 _BLOCK_ROWS = 512
 _QUERIES_PER_PASS = 2048

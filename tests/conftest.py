@@ -3,12 +3,14 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tastemill.session import FAST_PLANNING
 from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **FAST_PLANNING,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",

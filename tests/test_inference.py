@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tastemill.jobs import daily
-from tastemill.operators.factorisation import AlsSettings
+from tastemill.model import AlsSettings
 from tastemill.operators.vocabulary import model_from_vectors
 from tastemill.plans import recommending
 from tastemill.plans.dataset import Dataset, Output

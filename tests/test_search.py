@@ -4,10 +4,10 @@ import pytest
 
 from tastemill.model import Vectors
 from tastemill.operators import recommending
-from tastemill.operators.arrow import from_matrix
-from tastemill.operators.cells import Cells, Cosine, DotProduct
+from tastemill.tasks.arrow import from_matrix
+from tastemill.tasks.cells import Cells, Cosine, DotProduct
 from tastemill.operators.search import build_index, ranked_rows
-from tastemill.operators.tile import Tile
+from tastemill.tasks.tile import Tile
 from tastemill.plans import dataset_sql
 from tastemill.plans.recommending import approximate_top_five, stream_fold_in_top_five
 from tests.support import assert_same_rows, executed_plan, ridge, select, served_vectors, top_rows

@@ -1,11 +1,14 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tastemill.jobs.training import retrain_if_drifted, train_and_save
-from tastemill.model import ITEM, USER
+from tastemill.model import ITEM, USER, AlsSettings, vector_parts
 from tastemill.operators import evaluation, factorisation, tuning
-from tastemill.operators.factorisation import AlsSettings, TrainingSet
+from tastemill.operators.factorisation import TrainingSet
+from tastemill.operators.least_squares import RidgeSolver
 from tastemill.operators.preparation import is_train, training_ratings, with_split
 from tastemill.plans import dataset_sql, preparation, training
 from tastemill.plans.dataset import Dataset
@@ -60,6 +63,45 @@ def test_fit_recovers_a_planted_matrix(planted, max_group):
     assert evaluation.rmse(planted.ratings.where(~is_train()), model.vectors()) < 0.1
 
 
+def plain_fit(ratings, items, settings):
+    for _ in range(settings.iterations):
+        users = ridge(ratings, items, settings.reg_param)
+        items = ridge([(p, u, score) for u, p, score in ratings], users, settings.reg_param)
+    return users, items
+
+
+@pytest.mark.parametrize("max_group_rows", [10**6, 25], ids=["whole groups", "sharded groups"])
+def test_settings_fitted_together_equal_plain_fits_of_each(planted, monkeypatch, max_group_rows):
+    monkeypatch.setattr(factorisation, "RidgeSolver", partial(RidgeSolver, max_group_rows=max_group_rows))
+    grid = [AlsSettings(2, 0.1, 2), AlsSettings(70, 0.01, 2), AlsSettings(30, 1.0, 2, seed=7)]
+    ratings = planted.ratings.select(USER.index, ITEM.index, "score").collect()
+    fitted = factorisation.fit_together(planted.ratings, grid).items.collect()
+    for settings, part in zip(grid, vector_parts(grid)):
+        start = dict(factorisation.seeded_start(planted.ratings, ITEM.index, [settings]).collect())
+        _, expected = plain_fit(ratings, start, settings)
+        assert len(fitted) == len(expected)
+        for index, features in fitted:
+            assert features[part] == pytest.approx(expected[index], abs=1e-5)
+
+
+def test_settings_fitted_together_must_share_their_passes(planted):
+    with pytest.raises(ValueError, match="agree in iterations"):
+        factorisation.fit_together(planted.ratings, [AlsSettings(iterations=2), AlsSettings(iterations=3)])
+
+
+@pytest.mark.parametrize("values_per_core", [10**9, 1], ids=["in one go", "setting by setting"])
+def test_cross_validation_equals_a_plain_fit_per_setting_and_fold(spark, planted, monkeypatch, values_per_core):
+    monkeypatch.setattr(tuning, "_VALUES_PER_CORE", values_per_core)
+    rows = planted.ratings.where(is_train()).select(USER.index, ITEM.index, "score", "fold").collect()
+    for settings, trial in zip(QUICK_GRID, tuning.cross_validate(planted, QUICK_GRID), strict=True):
+        starts = dict(factorisation.seeded_start(spark.range(3 * 60), "id", [settings]).collect())
+        for fold in range(3):
+            start = {item: starts[3 * item + fold] for item in range(60)}
+            users, items = plain_fit([row[:3] for row in rows if row.fold != fold], start, settings)
+            error = rms(users[user] @ items[item] - score for user, item, score, its_fold in rows if its_fold == fold)
+            assert trial.fold_rmse[fold] == pytest.approx(error, rel=1e-5)
+
+
 def test_cross_validation_never_sees_test_rows(planted):
     spoiled = planted.ratings.withColumn("score", F.when(is_train(), F.col("score")).otherwise(1000).cast("float"))
     trials = tuning.cross_validate(TrainingSet.of(spoiled.drop(USER.index, ITEM.index)), QUICK_GRID)
@@ -139,7 +181,7 @@ def test_loss_falls_with_every_iteration(spark, sample_dir):
 def test_loss_curve_equals_a_plain_fit_from_the_same_start(spark, odd_dir):
     settings, ratings = AlsSettings(rank=3, iterations=3), kept_ratings(odd_dir)
     kept = training_ratings(Dataset(spark, odd_dir).reviews())
-    items = dict(factorisation.seeded_start(kept.select(ITEM.id).distinct(), ITEM.id, settings).collect())
+    items = dict(factorisation.seeded_start(kept, ITEM.id, [settings]).collect())
     expected = []
     for iteration in (1, 2, 3):
         users = ridge(ratings, items)
@@ -155,9 +197,7 @@ def test_warm_start_equals_a_plain_fit(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
     _, items = served_vectors(data_dir)
     ratings = [row for row in kept_ratings(data_dir) if row[1] in items]
-    for _ in range(10):
-        users = ridge(ratings, items)
-        items = ridge([(p, u, score) for u, p, score in ratings], users)
+    users, items = plain_fit(ratings, items, AlsSettings(reg_param=0.1, iterations=10))
     expected = [(u, p, score, float(users[u] @ items[p])) for u, p, score in ratings]
     assert_same_rows(training.warm_start_refit(spark, data_dir, tmp_path).collect(), expected)
     assert ModelStore(spark, f"{tmp_path}/model").load().vectors().items.count() == len(items)
