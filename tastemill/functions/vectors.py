@@ -16,6 +16,12 @@ def squared_length(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x)
 
 
+def unit_length(vector: Column | str) -> Column:
+    """A non-zero vector scaled to length 1."""
+    lengths = F.array_repeat(F.sqrt(squared_length(vector)), F.array_size(vector))
+    return F.zip_with(vector, lengths, lambda x, length: x / length)
+
+
 def is_zero(vector: Column | str) -> Column:
     return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
 

@@ -11,21 +11,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.numbers import uniform_draw
-from tastemill.functions.vectors import blend
+from tastemill.functions.numbers import root_mean_square, uniform_draw
+from tastemill.functions.vectors import blend, dot
 from tastemill.model import ITEM, PAIR, USER, Vectors
 from tastemill.operators import recommending
-from tastemill.tasks.arrow import from_matrix, to_matrix
+from tastemill.operators.evaluation import error
 from tastemill.operators.factorisation import fold_in
 from tastemill.operators.frames import stack
 from tastemill.operators.least_squares import gram_matrix
-from tastemill.operators.preparation import MIN_RATINGS, TEST_SHARE, current_ratings, is_train
-from tastemill.operators.review_text import distinct_texts, term_counts
+from tastemill.operators.preparation import MIN_RATINGS, TEST_SHARE, complete_ratings, current_ratings, is_train
+from tastemill.operators.review_text import distinct_texts, review_counts, term_counts
 from tastemill.operators.skew import lookup
-from tastemill.sources.workspace import materialize
+from tastemill.sources.workspace import scratch_table
+from tastemill.tasks.arrow import from_matrix, to_matrix
 
 FEATURE_TERMS = 512
 TEXT_PENALTY = 1.0
+SOURCES = ["user_source", "product_source"]
 
 
 def vectors_from_text(
@@ -41,12 +43,12 @@ def vectors_from_text(
     of the shares that the teachers' ``n_terms`` most widespread words have in a product's text, so
     texts of any length are on one scale.
     """
-    counts = materialize(counts)
+    counts = scratch_table(counts)
     spread = lookup(counts, teachers, ITEM.id, "left_semi").groupBy("term").count()
     common = spread.orderBy(F.desc("count"), "term").limit(n_terms)
     slots = common.agg(F.sort_array(F.collect_list("term")).alias("terms")).select(F.posexplode("terms"))
     bags = counts.join(F.broadcast(slots.toDF("slot", "term")), "term").groupBy(ITEM.id)
-    bags = materialize(bags.agg(F.collect_list(F.struct("slot", "term_count")).alias("bag")))
+    bags = scratch_table(bags.agg(F.collect_list(F.struct("slot", "term_count")).alias("bag")))
 
     def inputs_and_targets(batch: pa.RecordBatch) -> np.ndarray:
         return np.hstack([_inputs(batch["bag"], n_terms), to_matrix(batch["features"])])
@@ -82,11 +84,10 @@ def held_out_text_vectors(reviews: DataFrame, saved: DataFrame, test_share: floa
 
     Only 'train' products teach. 'test' products have a saved vector to compare with; 'cold' ones don't.
     """
-    texts = materialize(distinct_texts(reviews))
+    texts = distinct_texts(reviews)
     side = F.when(uniform_draw("text split", ITEM.id) < test_share, "test").otherwise("train")
-    products = texts.groupBy(ITEM.id).agg(F.count("*").alias("n_reviews"))
-    products = products.join(saved.select(ITEM.id, side.alias("split"), "features"), ITEM.id, "left")
-    products = materialize(products.fillna("cold", ["split"]))
+    products = review_counts(reviews).join(saved.select(ITEM.id, side.alias("split"), "features"), ITEM.id, "left")
+    products = scratch_table(products.fillna("cold", ["split"]))
     return vectors_from_text(products.drop("features"), term_counts(texts), products.where(is_train()))
 
 
@@ -97,7 +98,7 @@ def blended_products(reviews: DataFrame, ratings: DataFrame, saved: DataFrame, p
     thinly rated products and fades for the others.
     """
     texts = distinct_texts(reviews)
-    reviewed = materialize(reviews.dropna(subset=[ITEM.id, "review_text"]).select(ITEM.id).distinct())
+    reviewed = scratch_table(reviews.dropna(subset=[ITEM.id, "review_text"]).select(ITEM.id).distinct())
     saved = saved.select(ITEM.id, "features")
     from_text = vectors_from_text(reviewed, term_counts(texts), saved.join(reviewed, ITEM.id, "left_semi"))
     both = saved.join(from_text.dropna().withColumnRenamed("features", "read"), ITEM.id, "full")
@@ -126,10 +127,27 @@ def completed_users(reviews: DataFrame, ratings: DataFrame, saved: DataFrame, pr
     return users.where(F.array_size("features") > 0)
 
 
+def hybrid_vectors(reviews: DataFrame, saved: Vectors) -> Vectors:
+    """The saved vectors, completed from review texts and ratings and marked with their source."""
+    ratings = scratch_table(current_ratings(reviews))
+    products = scratch_table(blended_products(reviews, ratings, saved.items))
+    return Vectors(completed_users(reviews, ratings, saved.users, products), products)
+
+
 def hybrid_top_products(reviews: DataFrame, saved: Vectors, count: int = recommending.LIST_LENGTH) -> DataFrame:
     """Every user's best products among those they haven't reviewed, from factors and text together."""
-    ratings = materialize(current_ratings(reviews))
-    products = materialize(blended_products(reviews, ratings, saved.items))
-    users = completed_users(reviews, ratings, saved.users, products)
-    lists = recommending.top_products(Vectors(users, products), count, seen=reviews.select(*PAIR).dropna())
-    return recommending.as_rows(lists).select(USER.id, "rec_rank", ITEM.id, "rating", "user_source", "product_source")
+    lists = recommending.top_products(hybrid_vectors(reviews, saved), count, seen=reviews.select(*PAIR).dropna())
+    return recommending.as_rows(lists).select(USER.id, "rec_rank", ITEM.id, "rating", *SOURCES)
+
+
+def hybrid_errors(reviews: DataFrame, saved: Vectors, events: DataFrame) -> DataFrame:
+    """Per source of user and product vector: the RMSE on later events, beside that of the history's mean score."""
+    vectors = hybrid_vectors(reviews, saved)
+    mean_score = F.lit(complete_ratings(reviews).agg(F.avg("score")).first()[0]).cast("double")
+    users = vectors.users.withColumnRenamed("features", "taste")
+    scored = lookup(lookup(events, users, USER.id), vectors.items, ITEM.id)
+    return scored.select(*SOURCES, "score", dot("taste", "features").alias("prediction")).groupBy(*SOURCES).agg(
+        F.count("*").alias("n_events"),
+        root_mean_square(error()).alias("rmse"),
+        root_mean_square(error(mean_score)).alias("rmse_of_mean"),
+    )

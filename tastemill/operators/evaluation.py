@@ -15,6 +15,7 @@ from tastemill.functions.numbers import root_mean_square
 from tastemill.functions.vectors import dot
 from tastemill.model import ITEM, PAIR, USER, Vectors
 from tastemill.operators.frames import summary_rows, with_costly_column
+from tastemill.operators.preparation import is_like
 from tastemill.operators.recommending import LIST_LENGTH, top_products
 from tastemill.operators.skew import lookup
 from tastemill.sources.workspace import materialize
@@ -74,6 +75,16 @@ def error_report(events: DataFrame, vectors: Vectors) -> DataFrame:
     return report.withColumn("estimated_precision", 1 - F.col("rmse") / TOP_SCORE)
 
 
+def calibration(events: DataFrame, vectors: Vectors) -> DataFrame:
+    """Per half star of prediction, from ``band`` upwards: what users really gave, and how often they liked it."""
+    return predict(events, vectors).groupBy((F.floor(F.col("prediction") * 2) / 2).alias("band")).agg(
+        F.count("*").alias("n_events"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg("score").alias("mean_score"),
+        F.avg(is_like().cast("double")).alias("like_share"),
+    )
+
+
 def compare_models(events: DataFrame, models: Mapping[str, Vectors]) -> DataFrame:
     """Per model: the events it can score, and its RMSE on those that all models can score."""
     predictions = {name: f"prediction_{number}" for number, name in enumerate(models)}

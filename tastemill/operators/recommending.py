@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import total, uniform_draw
-from tastemill.functions.vectors import is_zero
+from tastemill.functions.vectors import dot, is_zero, unit_length
 from tastemill.model import ITEM, USER, Vectors
-from tastemill.tasks.cells import Cosine
 from tastemill.operators.preparation import is_like
 from tastemill.operators.search import build_index, ranked_rows
 from tastemill.operators.skew import lookup, number_rows, top_per_group
 from tastemill.sources.workspace import materialize
+from tastemill.tasks.cells import Cosine
 
 LIST_LENGTH = 5
 
@@ -43,6 +43,23 @@ def nearest_products(products: DataFrame, count: int = LIST_LENGTH) -> DataFrame
     return ranked_rows(answers.withColumn("best", F.slice(others, 1, count)), "neighbour_rank", "similarity")
 
 
+def with_reasons(offers: DataFrame, ratings: DataFrame, products: DataFrame) -> DataFrame:
+    """For rows of user, ``rec_rank`` and product: ``liked_id``, the most similar product that the user likes.
+
+    Offers without such a product are left out. A user's few offers travel as one row, so the work grows
+    with the likes, and those of a very active user can be split.
+    """
+    products = products.where(~is_zero("features")).select(ITEM.id, unit_length("features").alias("features"))
+    offer = F.struct("rec_rank", ITEM.id, "features")
+    lists = lookup(offers, products, ITEM.id).groupBy(USER.id).agg(F.collect_list(offer).alias("offers"))
+    likes = ratings.where(is_like()).select(USER.id, F.col(ITEM.id).alias("liked_id"))
+    likes = lookup(likes, products.toDF("liked_id", "liked"), "liked_id")
+    links = lookup(likes, lists, USER.id).select(*likes.columns, F.inline("offers"))
+    similarity = F.round(dot("liked", "features"), 9).alias("similarity")
+    links = links.select(USER.id, "rec_rank", ITEM.id, "liked_id", similarity)
+    return top_per_group(links, [USER.id, "rec_rank"], [F.desc("similarity"), "liked_id"], 1).drop("rank")
+
+
 def near_top_products(
     vectors: Vectors, count: int = LIST_LENGTH, miss_rate: float = 0.03, panel_size: int = 1024
 ) -> DataFrame:

@@ -1,24 +1,16 @@
-"""Products described by the words of their reviews, and products whose reviews read alike."""
+"""Products described by the words of their reviews."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.text import words
 from tastemill.model import ITEM
-from tastemill.operators.frames import stack
-from tastemill.operators.skew import lookup, over_earlier_rows, top_per_group
-from tastemill.sources.workspace import materialize
+from tastemill.operators.skew import lookup, top_per_group
+from tastemill.sources.workspace import scratch_table
 
 PROFILE_TERMS = 10
-NEIGHBOURS = 5
-
-_LINK = [ITEM.id, "neighbour_id"]
-_PROBE_TERMS = 6
-_LEADERS_PER_NEIGHBOUR = 2
-_REACH_LEVELS = 32
-_POSTINGS_PER_PAGE = 1024
 
 
 def distinct_texts(reviews: DataFrame) -> DataFrame:
@@ -26,6 +18,12 @@ def distinct_texts(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", ITEM.id, "review_text").dropna().distinct().drop("review_id")
 
 
+def review_counts(reviews: DataFrame) -> DataFrame:
+    """Each product's ``n_reviews`` with a text, counted without shuffling the texts."""
+    once = reviews.dropna(subset=[ITEM.id, "review_text"]).select("review_id", ITEM.id).distinct()
+    return once.groupBy(ITEM.id).agg(F.count("*").alias("n_reviews"))
+
+
 def term_counts(texts: DataFrame) -> DataFrame:
     """How often each lower-cased word stands in each product's reviews. Texts are never concatenated."""
     occurrences = texts.select(ITEM.id, F.explode(words(F.col("review_text"))).alias("word"))
@@ -34,7 +32,7 @@ def term_counts(texts: DataFrame) -> DataFrame:
 
 def weighted_terms(counts: DataFrame) -> DataFrame:
     """Add ``n_products``, how many products have the term, and its TF-IDF ``weight``."""
-    counts = materialize(counts)
+    counts = scratch_table(counts)
     all_products = counts.select(ITEM.id).distinct().count()
     spread = lookup(counts, counts.groupBy("term").agg(F.count("*").alias("n_products")), "term")
     return spread.withColumn("weight", F.col("term_count") * F.log(all_products / F.col("n_products")))
@@ -44,93 +42,3 @@ def telling_terms(weights: DataFrame, count: int = PROFILE_TERMS) -> DataFrame:
     """Each product's terms of the greatest weight, with ``term_rank``."""
     top = top_per_group(weights, [ITEM.id], [F.round("weight", 9).desc(), "term"], count, "term_rank")
     return top.select(ITEM.id, "term_rank", "term", "term_count", "weight")
-
-
-def text_neighbours(weights: DataFrame, known: DataFrame, count: int = NEIGHBOURS, quality: float = 0.9) -> DataFrame:
-    """For each product outside ``known``, the known ones with the most similar term weights.
-
-    Every similarity is the true cosine, and at least ``quality`` times the best possible at its rank;
-    with 1 the search is exact. A first guess compares each product with the leaders of its strongest
-    terms. A second pass then checks every pair that a bound can't show to be within that guarantee.
-    """
-    terms = _unit_terms(weights, known)
-    cold = terms.where(~F.col("known")).select(ITEM.id, "term", "share", "reach", "n_known")
-    postings = terms.where("known").select(
-        F.col(ITEM.id).alias("neighbour_id"), "term", F.col("share").alias("its_share"), F.col("reach").alias("its_reach")
-    )
-    guesses = materialize(stack([_leaders(cold, postings, count), _fillers(cold, postings, count)]).distinct())
-    guessed = materialize(_best(_cosines(guesses, cold, postings), count))
-    bars = guessed.where(F.col("neighbour_rank") == count).select(ITEM.id, (F.col("similarity") / quality).alias("bar"))
-    rivals = materialize(_rivals(lookup(cold, bars, ITEM.id), postings).join(guesses, _LINK, "left_anti"))
-    return _best(stack([guessed.drop("neighbour_rank"), _cosines(rivals, cold, postings)]), count)
-
-
-def _unit_terms(weights: DataFrame, known: DataFrame) -> DataFrame:
-    """Weights scaled to unit length (``share``), and the length of a term with all commoner ones (``reach``)."""
-    weights = weights.where(F.col("weight") > 0)
-    lengths = weights.groupBy(ITEM.id).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    products = lengths.join(known.select(ITEM.id, F.lit(True).alias("known")), ITEM.id, "left").fillna(False)
-    share = (F.col("weight") / F.col("length")).alias("share")
-    terms = materialize(lookup(weights, products, ITEM.id).select(ITEM.id, "known", "term", "n_products", share))
-    square = F.col("share") ** 2
-    summed = over_earlier_rows(terms, [ITEM.id], [F.desc("n_products"), "term"], F.sum, square, "commoner")
-    summed = summed.withColumn("reach", F.sqrt(F.coalesce("commoner", F.lit(0.0)) + square))
-    holders = terms.groupBy("term").agg(F.count_if("known").alias("n_known"))
-    return materialize(lookup(summed, holders, "term").drop("commoner", "n_products"))
-
-
-def _leaders(cold: DataFrame, postings: DataFrame, count: int) -> DataFrame:
-    """Links to the products that weigh a cold product's rare and strongest terms highest."""
-    is_rare = F.col("n_known") < count
-    strongest = top_per_group(cold.where(~is_rare), [ITEM.id], [F.desc("share"), "term"], _PROBE_TERMS)
-    leading = top_per_group(postings, ["term"], [F.desc("its_share"), "neighbour_id"], _LEADERS_PER_NEIGHBOUR * count)
-    leaders = leading.groupBy("term").agg(F.collect_list("neighbour_id").alias("leaders"))
-    probes = lookup(stack([strongest, cold.where(is_rare)]), leaders, "term")
-    return probes.select(ITEM.id, F.explode("leaders").alias("neighbour_id"))
-
-
-def _fillers(cold: DataFrame, postings: DataFrame, count: int) -> DataFrame:
-    """Links that complete the lists of products which share words with too few others."""
-    first_ids = postings.select("neighbour_id").distinct().orderBy("neighbour_id").take(count)
-    ids = F.array(*[F.lit(row[0]) for row in first_ids]).cast("array<string>")
-    needy = cold.groupBy(ITEM.id).agg(F.max("n_known").alias("n_known")).where(F.col("n_known") < count)
-    return needy.select(ITEM.id, F.explode(ids).alias("neighbour_id"))
-
-
-def _rivals(cold: DataFrame, postings: DataFrame) -> DataFrame:
-    """The links whose cosine could exceed the cold product's ``bar``.
-
-    Beyond their rarest shared term, two products have only commoner terms in common, so the product
-    of their reaches at that term bounds the cosine. Postings are joined by term and level of reach,
-    which leaves most of them, and nearly all of the everyday words, untouched.
-    """
-
-    def level(reach: Column) -> Column:
-        return F.least(F.floor(reach * _REACH_LEVELS), F.lit(_REACH_LEVELS - 1))
-
-    def rest(reach: str, share: str) -> Column:
-        return F.sqrt(F.greatest(F.col(reach) ** 2 - F.col(share) ** 2, F.lit(0.0)))
-
-    # Long shelves are cut into pages, so that a probe row meets a bounded number of postings.
-    shelf, bar = ["term", "level"], F.col("bar")
-    postings = postings.withColumn("level", level(F.col("its_reach")))
-    shelves = materialize(postings.groupBy(*shelf).agg(F.ceil(F.count("*") / _POSTINGS_PER_PAGE).alias("pages")))
-    postings = lookup(postings, shelves, shelf).withColumn("page", F.pmod(F.xxhash64("neighbour_id"), "pages"))
-    levels = F.sequence(level(bar / F.col("reach")), F.lit(_REACH_LEVELS - 1))
-    probes = lookup(cold.where(F.col("reach") > bar).withColumn("level", F.explode(levels)), shelves, shelf)
-    probes = probes.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1))).drop("pages")
-    ceiling = F.col("share") * F.col("its_share") + rest("reach", "share") * rest("its_reach", "its_share")
-    return probes.join(postings, [*shelf, "page"]).where(ceiling > bar).select(*_LINK).distinct()
-
-
-def _cosines(links: DataFrame, cold: DataFrame, postings: DataFrame) -> DataFrame:
-    """The true ``similarity`` of distinct links; 0 for products without a word in common."""
-    terms = links.join(cold.select(ITEM.id, "term", "share"), ITEM.id)
-    matched = terms.join(postings.drop("its_reach"), ["neighbour_id", "term"], "left")
-    similarity = F.coalesce(F.sum(F.col("share") * F.col("its_share")), F.lit(0.0))
-    return matched.groupBy(*_LINK).agg(similarity.alias("similarity"))
-
-
-def _best(links: DataFrame, count: int) -> DataFrame:
-    top = top_per_group(links, [ITEM.id], [F.desc("similarity"), "neighbour_id"], count, "neighbour_rank")
-    return top.select(ITEM.id, "neighbour_rank", "neighbour_id", "similarity")

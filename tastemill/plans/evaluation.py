@@ -24,6 +24,12 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_report(data.events(), data.served_vectors())
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare predicted with given scores per half star, to tell whether a displayed rating can be trusted."""
+    data = Dataset(spark, data_dir)
+    return evaluation.calibration(data.events(), data.served_vectors())
+
+
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the error of simple means on the streamed ratings, which a model has to beat."""
     data = Dataset(spark, data_dir)

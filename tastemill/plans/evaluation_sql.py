@@ -23,6 +23,14 @@ SELECT count(*) AS n_events, count(*) - count(taste) AS n_cold_user, count(taste
 FROM scored_events
 """
 
+CALIBRATION = f"""
+WITH {SCORED_EVENTS},
+predicted AS (SELECT score, list_dot_product(taste, traits) AS prediction FROM scored_events WHERE miss IS NOT NULL)
+SELECT floor(prediction * 2) / 2 + 0 AS band, count(*) AS n_events, avg(prediction) AS mean_prediction,
+    avg(score) AS mean_score, avg((score >= 4)::DOUBLE) AS like_share
+FROM predicted GROUP BY ALL
+"""
+
 BASELINE_ERRORS = f"""
 WITH {RATINGS}, {EVENTS},
 means AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.model import ITEM
-from tastemill.operators import cold_start, profiles, review_text
+from tastemill.operators import cold_start, profiles, review_text, text_search
 from tastemill.operators.preparation import current_ratings
 from tastemill.plans.dataset import Dataset, Output
 from tastemill.sources.workspace import materialize
@@ -37,7 +37,7 @@ def product_text_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_product_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each product that the model lacks to five known products whose reviews read most alike."""
     data = Dataset(spark, data_dir)
-    return review_text.text_neighbours(_term_weights(data), data.served_side(ITEM))
+    return text_search.text_neighbours(_term_weights(data), data.served_side(ITEM))
 
 
 def cold_product_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,3 +53,9 @@ def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user five unreviewed products from factors and text together, saying where each vector came from."""
     data = Dataset(spark, data_dir)
     return cold_start.hybrid_top_products(data.reviews(), data.served_vectors())
+
+
+def evaluate_hybrid_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the hybrid's error on the streamed ratings, separately for each way in which vectors were obtained."""
+    data = Dataset(spark, data_dir)
+    return cold_start.hybrid_errors(data.reviews(), data.served_vectors(), data.events())

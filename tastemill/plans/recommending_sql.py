@@ -11,6 +11,7 @@ from tastemill.plans.dataset_sql import (
 from tastemill.plans.serving_sql import REQUESTS
 
 _SEEN = "seen AS (SELECT user_id, product_id FROM reviews UNION SELECT user_id, product_id FROM messages)"
+_DIRECTED = "directed AS (SELECT *, sqrt(list_dot_product(traits, traits)) AS norm FROM served_products WHERE norm > 0)"
 
 ALL_USERS_TOP_FIVE = f"WITH {SERVED_TOP_FIVE} SELECT user_id, rec_rank, item_index, product_id, rating FROM served_top"
 
@@ -42,6 +43,16 @@ ranked AS (
 SELECT user_id, rec_rank, product_id, rating FROM ranked
 """
 
+NEAREST_LIKED_PRODUCTS = f"""
+WITH {RATINGS}, {SERVED_VECTORS}, {_DIRECTED},
+likes AS (SELECT user_id, directed.* FROM ratings JOIN directed USING (product_id) WHERE score >= 4),
+offers AS (SELECT user_id, rec_rank, directed.* FROM ({UNRATED_TOP_FIVE}) JOIN directed USING (product_id))
+SELECT user_id, rec_rank, offers.product_id, likes.product_id AS liked_id,
+    round(list_dot_product(offers.traits, likes.traits) / (offers.norm * likes.norm), 9) AS similarity
+FROM offers JOIN likes USING (user_id)
+QUALIFY row_number() OVER (PARTITION BY user_id, rec_rank ORDER BY similarity DESC, liked_id) = 1
+"""
+
 MOST_LIKED_UNSEEN = f"""
 WITH {MESSAGES}, {RATINGS}, {SERVED_VECTORS}, {_SEEN},
 liked AS (SELECT product_id, count(*) AS n_likes FROM ratings WHERE score >= 4 GROUP BY ALL),
@@ -61,8 +72,7 @@ FROM scored QUALIFY user_rank <= 5
 """
 
 NEAREST_PRODUCTS = f"""
-WITH {SERVED_VECTORS},
-directed AS (SELECT *, sqrt(list_dot_product(traits, traits)) AS norm FROM served_products WHERE norm > 0),
+WITH {SERVED_VECTORS}, {_DIRECTED},
 pairs AS (
     SELECT a.product_id, b.product_id AS neighbour_id,
         round(list_dot_product(a.traits, b.traits) / (a.norm * b.norm), 9) AS similarity

@@ -91,6 +91,12 @@ def serving_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving_reports.serving_delays(data.user_messages(), data.stored_lists())
 
 
+def stale_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users whom lookups still show an earlier model's list, with the products they should get now."""
+    data = Dataset(spark, data_dir)
+    return serving_reports.stale_lists(data.stored_lists(), data.served_model())
+
+
 def catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which products dominate the current lists and which are never recommended."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the exact queries in ``serving`` return, in DuckDB's SQL."""
 
-from tastemill.plans.dataset_sql import EVENTS, MESSAGES, SERVED_VECTORS
+from tastemill.plans.dataset_sql import EVENTS, MESSAGES, SERVED_TOP_FIVE, SERVED_VECTORS
 
 _SPACES = r"[\s\v\p{Z}\x{85}\x{FEFF}]+"
 
@@ -99,6 +99,18 @@ WHERE user_id IS NOT NULL
     AND NOT EXISTS (FROM user_recommendations WHERE user_id = r.user_id AND written_at <= requested_at)
 """
 
+STALE_LISTS = f"""
+WITH {_CURRENT_LISTS}, {_ENTRIES}, {SERVED_TOP_FIVE},
+stored AS (SELECT user_id, list(product_id ORDER BY rec_rank) AS ids FROM entries WHERE rec_rank <= 5 GROUP BY ALL),
+compared AS (
+    SELECT user_id, epoch_id, coalesce(ids, []) AS old, coalesce(product_ids, []) AS fresh
+    FROM lists SEMI JOIN served_users USING (user_id)
+    LEFT JOIN stored USING (user_id) LEFT JOIN served_lists USING (user_id)
+)
+SELECT user_id, epoch_id, len(list_intersect(fresh, old))::INT AS n_kept, fresh AS product_ids
+FROM compared WHERE fresh IS DISTINCT FROM old
+"""
+
 PRODUCT_EXPOSURE = f"""
 WITH {_CURRENT_LISTS}, {_ENTRIES},
 counts AS (

@@ -34,3 +34,14 @@ def packed(matrix: np.ndarray) -> pa.BinaryArray:
 def positions_by_label(labels: np.ndarray, n_labels: int) -> list[np.ndarray]:
     """For each label from 0, the ascending positions that have it."""
     return np.split(np.argsort(labels, kind="stable"), np.cumsum(np.bincount(labels, minlength=n_labels))[:-1])
+
+
+def sparse_dots(shorter: pa.Array, longer: pa.Array) -> pa.Array:
+    """Row by row, the dot product of two sparse vectors, each a struct of the arrays ``keys`` and ``values``."""
+
+    def entries(vectors: pa.StructArray, name: str) -> pa.Table:
+        keys, values = vectors.flatten()
+        return pa.table({"row": pc.list_parent_indices(keys), "key": keys.flatten(), name: values.flatten()})
+
+    shared = entries(longer, "x").join(entries(shorter, "y"), ["row", "key"], join_type="inner", use_threads=False)
+    return pa.array(np.bincount(shared["row"], pc.multiply(shared["x"], shared["y"]), len(shorter)), pa.float64())

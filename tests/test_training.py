@@ -170,6 +170,20 @@ def test_implicit_feedback_finds_held_out_products_far_above_chance(spark, sampl
     assert best.hit_rate == max(row.hit_rate for row in rows) > 15 / split.product_id.nunique()
 
 
+def test_the_backtest_fits_on_the_past_only_and_beats_the_mean(spark, sample_dir):
+    rows = training.model_ageing_backtest(spark, sample_dir).collect()
+    (cutoff,) = {row.cutoff for row in rows}
+    past = dataset_sql.KEPT_RATINGS.replace("FROM reviews WHERE", f"FROM reviews WHERE rated_at < {cutoff} AND")
+    counts = f"""WITH {dataset_sql.RATINGS}, trained AS (WITH {past} FROM kept)
+        SELECT (rated_at - {cutoff}) // (30 * 86400) * 30, count(*),
+            count_if(user_id IN (SELECT user_id FROM trained) AND product_id IN (SELECT product_id FROM trained))
+        FROM ratings WHERE rated_at >= {cutoff} GROUP BY 1"""
+    assert_same_rows([(row.age_days, row.n_ratings, row.n_scored) for row in rows], select(sample_dir, counts))
+    ((later_share,),) = select(sample_dir, f"SELECT avg((rated_at >= {cutoff})::INT) FROM reviews")
+    assert later_share == pytest.approx(0.2, abs=0.01)
+    assert all(row.rmse < row.rmse_of_mean for row in rows if row.n_scored > 30)
+
+
 def test_loss_falls_with_every_iteration(spark, sample_dir):
     rows = sorted(training.als_loss_curve(spark, sample_dir).collect())
     scores = [score for _, _, score in kept_ratings(sample_dir)]
@@ -251,6 +265,7 @@ def test_failed_training_leaves_the_earlier_model_in_service(spark, odd_dir, tmp
         (training.als_holdout_rmse, 0),
         (training.als_grid_search, 9),
         (training.implicit_alpha_search, 3),
+        (training.model_ageing_backtest, 0),
         (training.als_loss_curve, 10),
         (training.warm_start_refit, 0),
         (training.fold_in_new_users, 0),
