@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tastemill.functions.numbers import total, uniform_draw
+from tastemill.functions.vectors import is_zero
+from tastemill.operators.skew import lookup, top_per_group
+from tastemill.sources.workspace import materialize, scratch_table
 from tastemill.tasks.arrow import to_lists, to_matrix
 from tastemill.tasks.cells import Cells, DotProduct, Measure
-from tastemill.operators.skew import lookup, top_per_group
 from tastemill.tasks.tile import Tile
-from tastemill.sources.workspace import materialize
 
 TILE_BYTES = 64 * 2**20
 QUERIES_PER_TASK = 100_000
 
 _MAX_DEPTH = 14
+_LEADING_TIES = 32
 _SAMPLE_PER_CELL = 32
 _SAMPLE_BYTES = 128 * 2**20
 _BOUNDS_PER_CALL = 4_000_000
@@ -114,8 +116,9 @@ class _BroadcastIndex(VectorIndex):
             queries = queries.join(sets, query_id, "left")
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = pickle.loads(pickled.value)
+            tile = None
             for batch in filter(len, batches):
+                tile = tile or pickle.loads(pickled.value)
                 yield from tile.answer(pa.table(batch), count).to_batches()
 
         return queries.mapInArrow(answer, answer_type)
@@ -128,7 +131,11 @@ class _CellIndex(VectorIndex):
     """Candidates by cell. Crowded cells are split into parts, and much-visited ones into lanes.
 
     A task gets one part and one lane, so both of its inputs are bounded. Only tables with one
-    row per cell are broadcast, and there are at most 2 ** _MAX_DEPTH cells.
+    row per cell are broadcast or collected, and ``_MAX_DEPTH`` limits the cells.
+
+    No bound separates ties, but they go to the smallest ids. So of equal vectors only the
+    ``_LEADING_TIES`` are in their cell; the rest are in a spare cell, for the queries that use those up.
+    A zero query ties on everything, and finds the smallest ids of all in cell 0, where it starts.
     """
 
     def __init__(
@@ -146,27 +153,50 @@ class _CellIndex(VectorIndex):
         depth = min(_MAX_DEPTH, (n_rows // tile_rows).bit_length())
         sample_rows = min(max(4096, _SAMPLE_PER_CELL * 2**depth), math.ceil(_SAMPLE_BYTES / row_bytes))
         sample = candidates.where(uniform_draw("cells", self._id) < sample_rows / n_rows).select("features").toArrow()
-        self._cells = cells = Cells(measure, measure.prepare(to_matrix(sample["features"])), depth)
-
-        def locate(features: pa.Array) -> pa.Array:
-            return pa.array(cells.locate(measure.prepare(to_matrix(features))))
-
-        placed = materialize(candidates.withColumn("cell", F.arrow_udf(locate, "bigint")("features")))
+        self._cells = Cells(measure, measure.prepare(to_matrix(sample["features"])), depth)
+        self._smallest_ids = [row[0] for row in candidates.select(self._id).orderBy(self._id).take(_LEADING_TIES)]
+        # Stored by cell, so that a search reads only the cells it visits.
+        placed = scratch_table(self._with_cell(candidates).hint("rebalance", "cell").sortWithinPartitions("cell"))
         self._parts = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts")))
         part = F.pmod(F.xxhash64(self._id), "parts")
         self._tiles = placed.join(F.broadcast(self._parts), "cell").withColumn("part", part)
 
     def search(self, queries: DataFrame, count: int, hidden: DataFrame | None = None) -> DataFrame:
-        query_id = queries.columns[0]
+        query_id, starts = queries.columns[0], queries.withColumn("hidden_ties", F.lit(0))
         if hidden is not None:
-            places = lookup(hidden, self._tiles.select(self._id, "cell", "part"), self._id)
-            hidden = materialize(places.groupBy(query_id, "cell", "part").agg(F.collect_set(self._id).alias("hidden")))
-        starts = materialize(queries.withColumn("cell", self._most_promising_cell()))
+            hidden = materialize(lookup(hidden, self._tiles.select(self._id, "cell", "part", "tie_no"), self._id))
+            ties = hidden.groupBy(query_id).agg(F.count_distinct("tie_no").alias("hidden_ties"))
+            starts = queries.join(ties, query_id, "left").fillna(0, ["hidden_ties"])
+            hidden = hidden.groupBy(query_id, "cell", "part").agg(F.collect_set(self._id).alias("hidden"))
+        starts = materialize(starts.withColumn("cell", self._most_promising_cell()))
         first = self._with_best(starts, self._visit(starts, hidden, count), count)
-        first = materialize(first.withColumn("open_cells", F.array_remove(self._open_cells(count), F.col("cell"))))
-        later = self._visit(first.select(query_id, "features", F.explode("open_cells").alias("cell")), hidden, count)
-        asked = first.select(*queries.columns).drop("features")
-        return self._with_best(asked, later.unionByName(first.select(query_id, "best")), count)
+        first = materialize(first.withColumn("open_cells", self._open_cells(count)))
+        visits = first.select(query_id, "features", F.explode(self._cells_left(count)).alias("cell"))
+        found = self._visit(visits, hidden, count).unionByName(first.select(query_id, "best"))
+        return self._with_best(first.select(*queries.columns).drop("features"), found, count)
+
+    def _with_cell(self, candidates: DataFrame) -> DataFrame:
+        """Add ``cell``, and ``tie_no``, the place among equal vectors, which is null for spare ones."""
+        cells = self._cells
+
+        def locate(features: pa.Array) -> pa.Array:
+            return pa.array(cells.locate(cells.measure.prepare(to_matrix(features))))
+
+        leading = top_per_group(candidates, ["features"], [self._id], _LEADING_TIES, "tie_no")
+        located = candidates.withColumn("cell", F.arrow_udf(locate, "bigint")("features"))
+        cell = F.when(F.col("tie_no").isNull(), F.col("cell") + len(cells))
+        if self._measure is DotProduct:
+            cell = cell.when(F.col(self._id).isin(self._smallest_ids), 0)
+        numbered = located.join(leading.select(self._id, "tie_no"), self._id, "left")
+        return numbered.withColumn("cell", cell.otherwise(F.col("cell")))
+
+    def _cells_left(self, count: int) -> Column:
+        """The cells that a query must still visit after its first one; null if there are none."""
+        is_settled = is_zero("features") & F.get("best", count - 1)[self._id].isin(self._smallest_ids)
+        others = F.array_remove("open_cells", F.col("cell"))
+        spares = F.transform("open_cells", lambda cell: cell + len(self._cells))
+        needs_spares = F.col("hidden_ties") + count > _LEADING_TIES
+        return F.when(is_settled, None).when(needs_spares, F.concat(others, spares)).otherwise(others)
 
     def _most_promising_cell(self) -> Column:
         cells = self._cells
@@ -198,9 +228,10 @@ class _CellIndex(VectorIndex):
 
         asking = visits.join(F.broadcast(lanes), "cell").withColumn("part", every("parts"))
         asking = asking.withColumn("lane", F.pmod(F.xxhash64(query_id), "lanes")).select(*task, query_id, "features")
+        is_visited = F.col("cell").isin([row["cell"] for row in lanes.collect()])
         if hidden is not None:
-            asking = asking.join(hidden, [query_id, "cell", "part"], "left")
-        tiles = self._tiles.join(F.broadcast(lanes.drop("parts")), "cell").withColumn("lane", every("lanes"))
+            asking = asking.join(hidden.where(is_visited), [query_id, "cell", "part"], "left")
+        tiles = self._tiles.where(is_visited).join(F.broadcast(lanes), "cell").withColumn("lane", every("lanes"))
         tiles = tiles.select(*[F.col(name).alias(name) for name in (*task, *self._candidates.columns)])
 
         def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:

@@ -159,7 +159,8 @@ class BatchTable(_Table):
         self._merge = merge or (lambda rows: rows)
         self._fold = fold
         self._reader_grace_seconds = reader_grace_seconds
-        self._written: dict[_Part, tuple[OwnLocation, OwnLocation]] = {}
+        self._own_data: dict[_Part, OwnLocation] = {}
+        self._own_markers: dict[_Part, OwnLocation] = {}
         self._folded_at: dict[_Part, float] = {}
 
     def seed(self, rows: DataFrame) -> None:
@@ -198,7 +199,7 @@ class BatchTable(_Table):
         part = _Part.new(first, last)
         data = self._write(conform(rows, self._schema), part)
         if data.has_rows():
-            self._written[part] = self._commit(part), data
+            self._own_data[part], self._own_markers[part] = data, self._commit(part)
         else:
             data.remove()
 
@@ -223,14 +224,19 @@ class BatchTable(_Table):
             self._retire(run)
 
     def _retire(self, folded: list[_Part]) -> None:
-        """Remove parts that this object wrote and folded, once their readers have had time to finish."""
+        """Remove parts that this object wrote and folded, once their readers have had time to finish.
+
+        Their markers go with the next fold already, so that listing the commits stays quick.
+        """
         now = time.monotonic()
-        self._folded_at.update({part: now for part in folded if part in self._written})
+        self._folded_at.update({part: now for part in folded if part in self._own_data})
         for part, folded_at in list(self._folded_at.items()):
-            if now - folded_at >= self._reader_grace_seconds:
+            has_expired = now - folded_at >= self._reader_grace_seconds
+            if part in self._own_markers and (has_expired or part not in folded):
+                self._own_markers.pop(part).remove()
+            if has_expired:
                 del self._folded_at[part]
-                for own in self._written.pop(part):
-                    own.remove()
+                self._own_data.pop(part).remove()
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -3,13 +3,13 @@ import pyarrow as pa
 import pytest
 
 from tastemill.model import Vectors
-from tastemill.operators import recommending
-from tastemill.tasks.arrow import from_matrix
-from tastemill.tasks.cells import Cells, Cosine, DotProduct
+from tastemill.operators import recommending, search
 from tastemill.operators.search import build_index, ranked_rows
-from tastemill.tasks.tile import Tile
 from tastemill.plans import dataset_sql
 from tastemill.plans.recommending import approximate_top_five, stream_fold_in_top_five
+from tastemill.tasks.arrow import from_matrix
+from tastemill.tasks.cells import Cells, Cosine, DotProduct
+from tastemill.tasks.tile import Tile
 from tests.support import assert_same_rows, executed_plan, ridge, select, served_vectors, top_rows
 
 both_layouts = pytest.mark.parametrize(
@@ -66,6 +66,29 @@ def test_cosine_search_among_the_candidates_themselves(spark, space, limits):
     assert_same_rows(ranked_rows(answers, "rank", "score").collect(), top_rows(products, products, 4, score=cosine))
 
 
+@both_layouts
+def test_a_list_may_be_longer_than_the_leading_ties(spark, space, limits):
+    users, products = {**space[0], "zero": np.zeros(5)}, space[1]
+    answers = build_index(frame(spark, products, "product_id"), **limits).search(frame(spark, users, "user_id"), 60)
+    assert_same_rows(ranked_rows(answers, "rank", "score").collect(), top_rows(users, products, 60))
+
+
+def test_ties_do_not_send_queries_through_all_copies_or_all_cells(spark, space, monkeypatch):
+    products = {**space[1], **{f"copy{n:04}": np.full(5, 9.0) for n in range(3000)}}
+    users = {"fan": np.ones(5), "zero": np.zeros(5)}
+    index, compared = build_index(frame(spark, products, "product_id"), tile_bytes=20_000), []
+    visit = search._CellIndex._visit
+
+    def counting_visit(self, visits, hidden, count):
+        compared.extend(row.user_id for row in visits.join(self._tiles, "cell").select("user_id").collect())
+        return visit(self, visits, hidden, count)
+
+    monkeypatch.setattr(search._CellIndex, "_visit", counting_visit)
+    answers = index.search(frame(spark, users, "user_id"), 5)
+    assert_same_rows(ranked_rows(answers, "rank", "score").collect(), top_rows(users, products))
+    assert max(map(compared.count, users)) < len(products) / 10
+
+
 @both_layouts
 def test_empty_sides(spark, space, limits):
     users, products = frame(spark, space[0], "user_id"), frame(spark, space[1], "product_id")

@@ -61,6 +61,22 @@ class TestTables:
         assert earlier < set(tmp_path.glob("part_*"))
         assert patient.read().collect() == [("all", 4)]
 
+    def test_markers_of_folded_parts_go_while_their_data_waits_for_readers(self, spark, tmp_path):
+        table, one = BatchTable(spark, tmp_path, COUNTS, add_counts, fold=2), literal_rows(spark, [("all", 1)], COUNTS)
+        table.append(one, 0)
+        slow_reader = table.read()
+        for batch_id in range(1, 7):
+            table.append(one, batch_id)
+        assert (len(list(tmp_path.glob("_commits/part_*"))), len(list(tmp_path.glob("part_*")))) == (5, 10)
+        assert (slow_reader.collect(), table.read().collect()) == ([("all", 1)], [("all", 7)])
+
+    def test_a_batch_without_rows_leaves_nothing(self, spark, tmp_path):
+        table = BatchTable(spark, tmp_path, "id bigint")
+        table.append(spark.range(8).where("id < 0"), 0)
+        assert not list(tmp_path.rglob("part*"))
+        table.append(spark.range(8, numPartitions=4).where("id = 7"), 1)
+        assert table.read().collect() == [(7,)]
+
     @pytest.mark.parametrize("max_pushed", [10, 1])
     def test_reading_by_keys(self, spark, tmp_path, monkeypatch, max_pushed):
         monkeypatch.setattr(tables, "MAX_PUSHED_KEYS", max_pushed)
