@@ -18,6 +18,7 @@ from tastemill.operators.recommending import LIST_LENGTH
 from tastemill.operators.search import build_index
 from tastemill.sources.tables import BatchSink
 from tastemill.streaming.consumer import Consumer
+from tastemill.streaming.static import StaticTable
 
 log = logging.getLogger(__name__)
 
@@ -29,16 +30,16 @@ BATCH_REPORTS = (
 
 
 class _ReadyModel:
-    """A model prepared once for many batches: products indexed, users cached in join order."""
+    """A model prepared once for many batches: products indexed and users cached."""
 
     def __init__(self, model: Model):
         vectors = model.vectors()
         self.model = model
         self.products = build_index(vectors.items)
-        self.users = vectors.users.repartition(USER.id).sortWithinPartitions(USER.id).persist()
+        self.users = StaticTable(vectors.users, USER.id)
 
     def release(self) -> None:
-        self.users.unpersist()
+        self.users.release()
         self.products.release()
 
 
@@ -83,7 +84,7 @@ class Recommender:
     def _store_lists(self, senders: DataFrame, batch_id: int, ready: _ReadyModel) -> float:
         """Store the batch's lists with a single Spark query. Returns the seconds that took."""
         started = time.perf_counter()
-        lists = ready.products.search(_counted(senders).join(ready.users, USER.id), self._list_length)
+        lists = ready.products.search(_counted(senders).join(ready.users.rows, USER.id), self._list_length)
         self._results.append(serving.to_stored(lists, batch_id, ready.model.name), batch_id)
         seconds = time.perf_counter() - started
         log.info("Batch %d was served by model %s in %.2f seconds", batch_id, ready.model.name, seconds)
@@ -105,7 +106,7 @@ def _counted(senders: DataFrame) -> DataFrame:
 def _batch_report(senders: DataFrame, batch_id: int, ready: _ReadyModel, seconds: float) -> DataFrame:
     """A micro-batch's messages, its users with and without a vector, and the time until its lists were stored."""
     has_user, has_vector = F.col(USER.id).isNotNull(), F.col("features").isNotNull()
-    active = _counted(senders).join(ready.users, USER.id, "left")
+    active = _counted(senders).join(ready.users.rows, USER.id, "left")
     return active.agg(
         F.lit(batch_id).alias("batch_id"),
         F.lit(ready.model.name).alias("model"),

@@ -64,6 +64,14 @@ def test_failures_are_not_swallowed(run, tmp_path):
         run(f"train --input {tmp_path}/absent --model {tmp_path}/model")
 
 
+def test_single_lookups_agree_with_the_bulk_answers(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    answers = serving.answer_requests(data.requests(), data.stored_lists()).where("user_id IS NOT NULL")
+    for user_id, status, n_entries in answers.select("user_id", "status", "n_entries").distinct().collect():
+        response = serving.response_for(data.stored_lists(), user_id)
+        assert (response["status"], len(response["data"])) == (status, n_entries)
+
+
 def test_a_single_lookup_rejects_blank_ids_and_filters_in_the_scan(spark, odd_dir):
     lists = Dataset(spark, odd_dir).stored_lists()
     for blank in (None, "", " \t\N{NO-BREAK SPACE}"):
