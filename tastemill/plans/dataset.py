@@ -12,13 +12,14 @@ from tastemill.sources import review_files
 from tastemill.sources.locations import Location
 from tastemill.sources.model_store import ModelStore
 from tastemill.sources.tables import BatchTable, SnapshotTable
-from tastemill.sources.topics import MAX_BYTES_PER_BATCH, FolderTopic
+from tastemill.sources.topics import FolderTopic
 from tastemill.sources.workspace import new_workspace
 from tastemill.streaming.consumer import Consumer
 from tastemill.streaming.inference import RESULTS
 
 # Between these sizes a table is worth parsing on all cores, yet may be a single Parquet row group.
 _SPREAD_BYTES = range(512 * 2**10, 256 * 2**20)
+_BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 class Dataset:
@@ -32,9 +33,11 @@ class Dataset:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._location(name).path)
 
     def stream(self, name: str) -> DataFrame:
-        """The table's files as they arrive."""
+        """The table's files as they arrive, however old they are, in batches that suit the cluster's size."""
         self._location(name)
-        reader = self.spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
         # As a pattern the path may also name a single file, which the file source otherwise refuses.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions import csv_text
-from tastemill.operators.frames import with_costly_column
-from tastemill.operators.skew import lookup, over_earlier_rows
+from tastemill.operators.frames import stack, with_costly_column
+from tastemill.operators.skew import lookup
 from tastemill.sources.locations import Location
-from tastemill.sources.workspace import materialize
+from tastemill.sources.workspace import scratch_table
 
 WHOLE_FILE_BYTES = 64 * 2**20
 
+_BLOCK = ["file_name", "block"]
+
 
 class CsvFiles(NamedTuple):
     """``headers``: file_name and header, the column names, of every file.
@@ -37,39 +39,62 @@ def from_texts(files: DataFrame) -> CsvFiles:
 def read_csv_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> CsvFiles:
     """Read one CSV file or a folder of them.
 
-    If no file exceeds ``whole_file_bytes``, each is cut by the task that reads it. Otherwise they are
-    read as lines by many tasks, so that a huge export needs neither one task nor its size in memory.
+    A file of up to ``whole_file_bytes`` is cut by the task that reads it. Larger ones are read as lines
+    by many tasks, so that a huge export needs neither one task nor its size in memory.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"The review input {path} does not exist")
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    largest = listed.agg(F.max("length")).first()[0]
+    name, size = F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_size")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    largest = spark.read.load(path, "binaryFile", recursiveFileLookup=True).agg(F.max("length")).first()[0]
     if largest is None:
         raise FileNotFoundError(f"The review input {path} holds no data")
-    files = listed.select(F.col("_metadata.file_path").alias("file_name"), "content")
+    small = from_texts(files.where(size <= whole_file_bytes).select(name, F.col("value").alias("csv_text")))
     if largest <= whole_file_bytes:
-        return from_texts(files.select("file_name", F.col("content").cast("string").alias("csv_text")))
-    records = materialize(_records_of_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
-    first = files.select("file_name").join(records.where(F.col("record_no") == 0), "file_name", "left")
-    headers = first.select("file_name", csv_text.column_names(F.col("record")).alias("header"))
-    return CsvFiles(headers, lookup(records.where(F.col("record_no") > 0), headers, "file_name"))
+        return small
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(size > whole_file_bytes)
+    place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line_no")
+    large = _from_lines(lines.select(name, *place, F.col("value").alias("line")))
+    return CsvFiles(stack([small.headers, large.headers]), stack([small.records, large.records]))
 
 
-def _records_of_lines(text_lines: DataFrame) -> DataFrame:
+def _from_lines(lines: DataFrame) -> CsvFiles:
     """Join lines into records: a line starts one if an even number of quotes precedes it in its file."""
-    lines = text_lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("line"),
-    )
-    file, line = ["file_name"], F.col("line")
-    lines = over_earlier_rows(lines, file, ["place"], F.sum, F.regexp_count(line, F.lit('"')), "quotes")
-    is_first, starts = F.col("quotes").isNull(), F.coalesce("quotes", F.lit(0)) % 2 == 0
-    lines = lines.withColumn("line", F.when(is_first, csv_text.without_byte_order_mark(line)).otherwise(line))
-    lines = lines.where(~(starts & line.isin("", "\r")))
-    lines = over_earlier_rows(lines, file, ["place"], F.sum, starts.cast("bigint"), "started")
-    record_no = F.coalesce("started", F.lit(0)) - (~starts).cast("bigint")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
-    return lines.groupBy("file_name", record_no.alias("record_no")).agg(
-        F.regexp_replace(joined, r"\r\z", "").alias("record")
+    lines = scratch_table(_counted_in_blocks(lines))
+    blocks = scratch_table(_block_starts(lines))
+    record_no = F.col("records_before") + F.col("records")[F.col("block_parity")] - 1
+    lines = lookup(lines, blocks, _BLOCK).withColumn("record_no", record_no)
+    is_whole = (F.col("parity") == F.col("block_parity")) & (F.col("quotes") % 2 == 0)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
+    records = lines.where(is_whole & ~F.col("is_blank")).select("file_name", "record_no", "line")
+    records = records.union(lines.where(~is_whole).groupBy("file_name", "record_no").agg(joined))
+    records = records.select("file_name", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record"))
+    first = blocks.select("file_name").distinct().join(records.where("record_no = 0"), "file_name", "left")
+    headers = scratch_table(first.select("file_name", csv_text.column_names(F.col("record")).alias("header")))
+    return CsvFiles(headers, lookup(records.where("record_no > 0"), headers, "file_name"))
+
+
+def _counted_in_blocks(lines: DataFrame) -> DataFrame:
+    """Add the ``parity`` of the quotes before each line in its block, and the ``records`` begun up to it.
+
+    It isn't known yet whether a block starts outside or inside quotes, so records are counted for both cases.
+    """
+    so_far, line = Window.partitionBy(_BLOCK).orderBy("line_no"), F.col("line")
+    opens_file = (F.col("block") == 0) & (F.row_number().over(so_far) == 1)
+    begun = [F.count_if((F.col("parity") == parity) & ~F.col("is_blank")).over(so_far) for parity in (0, 1)]
+    lines = lines.withColumn("quotes", F.regexp_count(line, F.lit('"'))).withColumns(
+        {
+            "line": F.when(opens_file, csv_text.without_byte_order_mark(line)).otherwise(line),
+            "parity": (F.sum("quotes").over(so_far) - F.col("quotes")) % 2,
+        }
     )
+    return lines.withColumn("is_blank", line.isin("", "\r")).withColumn("records", F.array(*begun))
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: the parity of the quotes, and the number of records, in its file's earlier blocks."""
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(_BLOCK).agg(F.sum("quotes").alias("quotes"), F.max("records").alias("records"))
+    blocks = blocks.withColumn("block_parity", F.coalesce(F.sum("quotes").over(earlier) % 2, F.lit(0)))
+    before = F.coalesce(F.sum(F.col("records")[F.col("block_parity")]).over(earlier), F.lit(0))
+    return blocks.select(*_BLOCK, "block_parity", before.alias("records_before"))

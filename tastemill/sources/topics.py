@@ -19,7 +19,9 @@ from tastemill.sources.locations import Location
 from tastemill.sources.tables import conform
 
 DEFAULT_TOPIC = "user-ratings"
-MAX_BYTES_PER_BATCH = 16 * 2**30
+
+# A very active user fills one Kafka partition, which is then read by several tasks.
+_MESSAGES_PER_TASK = 1_000_000
 
 
 class Topic(Protocol):
@@ -53,8 +55,8 @@ class KafkaTopic:
         return self._stream("latest")
 
     def _stream(self, start: str) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": start, **self.options}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        defaults = {"subscribe": self.name, "startingOffsets": start, "maxRecordsPerPartition": _MESSAGES_PER_TASK}
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**defaults | self.options).load())
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -114,8 +116,8 @@ class FolderTopic:
         return self._stream_after(int(start.names()[0]))
 
     def _stream_after(self, segment: int) -> DataFrame:
-        reader = self.spark.readStream.schema(f"{MESSAGES}, segment int")
-        messages = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(self.folder.path)
+        # Batches have no size limit: one that took only some of a segment's files would break the order of offsets.
+        messages = self.spark.readStream.schema(f"{MESSAGES}, segment int").parquet(self.folder.path)
         return messages.where(F.col("segment") > segment).drop("segment")
 
     def _segment(self, number: int) -> Location:

@@ -36,7 +36,9 @@ CSV_FILES = {
         "4,P1,U1,,1,9,,older rating that comes later\n"
         "5,P3,U2,,2,13,,last line without an ending"
     ),
-    "reordered.csv": "\N{BYTE ORDER MARK}\r\nTime,Score,UserId,ProductId\r\n\r\n10,2,U1,P1\r\n,4,é,p1\r\n5, -1 ,U1 ,42\r\n",
+    "reordered.csv": (
+        "\N{BYTE ORDER MARK}\r\nTime,Score,UserId,ProductId\r\n\r\n10,2,U1,P1\r\n,4,é,p1\r\n5, -1 ,U1 ,42\r\n"
+    ),
     "bad_records.csv": (
         '"UserId","ProductId","Score","Time"\n'
         'U3,P1,5\nU3,P1,5,1,extra\n,P1,5,1\nU3,"",5,1\n,,,\n""\n'
@@ -131,7 +133,8 @@ def build():
     lists += [(user, 9, day(), body) for user, body in zip(USERS[2:], ODD_LISTS)]
     lists += [("7", 9, START, None), ("7", 9, START, "[]"), ("007", 9, START, "[]"), ("007", 1, datetime.max, "[{}]")]
 
-    typed = [*USERS, *USERS, None, " ", "\tU5\n", "\N{NO-BREAK SPACE}U5\N{IDEOGRAPHIC SPACE}", "U%", "U5' OR ''='", "U 5"]
+    padded = ["\tU5\n", "\N{NO-BREAK SPACE}U5\N{IDEOGRAPHIC SPACE}"]
+    typed = [*USERS, *USERS, None, " ", *padded, "U%", "U5' OR ''='", "U 5"]
     same = vector(3)
     return {
         "reviews": reviews + reviews[::11],

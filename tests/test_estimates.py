@@ -23,7 +23,7 @@ def assert_near_position(value, ascending, share, slack):
 def test_activity_quantiles(spark, data_dir):
     rows = preparation.activity_quantiles(spark, data_dir).collect()
     for side, key in (("user", "user_id"), ("item", "product_id")):
-        counts = [n for (n,) in select(data_dir, f"WITH {RATINGS} SELECT count(*) FROM ratings GROUP BY {key} ORDER BY 1")]
+        counts = sorted(n for (n,) in select(data_dir, f"WITH {RATINGS} SELECT count(*) FROM ratings GROUP BY {key}"))
         own = sorted(row for row in rows if row.side == side)
         assert [row.pct for row in own] == ([25, 50, 75, 90, 99] if counts else [])
         for row in own:
@@ -35,7 +35,8 @@ def test_serving_delays(spark, data_dir, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     statement = f"""WITH {MESSAGES}
         SELECT received_at::DATE, count(*), list((epoch_us(written_at) - epoch_us(received_at)) / 1e6)
-        FROM messages AS m ASOF LEFT JOIN user_recommendations AS r ON m.user_id = r.user_id AND received_at <= written_at
+        FROM messages AS m
+        ASOF LEFT JOIN user_recommendations AS r ON m.user_id = r.user_id AND received_at <= written_at
         WHERE m.user_id IS NOT NULL GROUP BY 1 ORDER BY 1"""
     rows = sorted(serving.serving_delay_quantiles(spark, data_dir).collect())
     for row, (day, n_messages, waits) in zip(rows, select(data_dir, statement), strict=True):

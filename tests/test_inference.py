@@ -30,7 +30,8 @@ def data(spark, odd_dir):
 
 
 def send(out, *payloads):
-    out.topic().publish(out.spark.createDataFrame([(None, body) for body in payloads], "msg_key binary, payload binary"))
+    messages = [(None, body) for body in payloads]
+    out.topic().publish(out.spark.createDataFrame(messages, "msg_key binary, payload binary"))
 
 
 def wait_until(condition, seconds=120):

@@ -44,7 +44,7 @@ def test_a_huge_field_stays_whole(spark):
     assert review_records.to_reviews(from_texts(files).records).first().review_text == body
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole", "by lines"])
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0, 100], ids=["whole", "by lines", "mixed"])
 def test_files_on_disk_are_cut_like_texts(spark, tmp_path, settings, whole_file_bytes):
     settings({"spark.sql.files.maxPartitionBytes": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = {name: text for name, text in CSV_FILES.items() if text}
@@ -89,7 +89,8 @@ def test_replayed_offsets_rise_with_time_across_slices(spark, odd_dir, tmp_path)
 def test_kafka_addresses_and_records(spark, settings):
     settings({"spark.sql.session.timeZone": "America/New_York"})
     topic = topics.open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092")
-    assert (topic.name, topic.options) == ("user-ratings", {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092"})
+    assert topic.name == "user-ratings"
+    assert topic.options == {"kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092"}
     # New York's clocks show 01:30 twice on this night.
     arrival = datetime(2025, 11, 2, 6, 30, tzinfo=UTC)
     columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"

@@ -42,7 +42,8 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, settings,
 def test_lookup_never_matches_null_keys(spark):
     rows = spark.createDataFrame([(None, 1), ("a", 2), ("a ", 3)], "key string, n int")
     table = spark.createDataFrame([(None, "null"), ("a", "found")], "key string, label string")
-    assert_same_rows(lookup(rows, table, "key", "left").collect(), [(None, 1, None), ("a", 2, "found"), ("a ", 3, None)])
+    joined = lookup(rows, table, "key", "left")
+    assert_same_rows(joined.collect(), [(None, 1, None), ("a", 2, "found"), ("a ", 3, None)])
 
 
 def test_top_per_group_is_limited_before_the_shuffle(spark):

@@ -35,7 +35,8 @@ def errors_by_split(rows):
         assert (row.prediction is not None) == (row.user_id in users and row.product_id in products)
     test = [row for row in rows if row.split == "test" and row.prediction is not None]
     mean = np.mean([row.score for row in train])
-    return [rms(row.prediction - row.score for row in side) for side in (train, test)], rms(mean - r.score for r in test)
+    of_model = [rms(row.prediction - row.score for row in side) for side in (train, test)]
+    return of_model, rms(mean - row.score for row in test)
 
 
 def test_split_has_the_right_shares_even_within_a_hot_product(spark, sample_dir):
@@ -235,7 +236,8 @@ def test_drift_leads_to_a_better_saved_model(spark, sample_dir, tmp_path):
         WHERE received_at::DATE >= (SELECT max(received_at)::DATE - 6 FROM rating_events)"""
     assert_same_rows([row[:2]], select(sample_dir, f"WITH {dataset_sql.SCORED_EVENTS} {recent}"))
     assert row.retrained and row.new_rmse < row.old_rmse
-    assert row.n_ratings == ModelStore(spark, f"{tmp_path}/model").details()["n_ratings"] > len(kept_ratings(sample_dir))
+    details = ModelStore(spark, f"{tmp_path}/model").details()
+    assert row.n_ratings == details["n_ratings"] > len(kept_ratings(sample_dir))
 
 
 def test_nothing_is_trained_within_the_limit(spark, odd_dir, tmp_path):
