@@ -52,14 +52,14 @@ def _ratings(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _results(spark: SparkSession, args: Arguments) -> BatchSink:
     if args.results.startswith("jdbc:"):
-        return DatabaseTable(spark, args.results, args.table, args.database_options)
+        return DatabaseTable(spark, args.results, args.table, args.database_options, RESULTS)
     return BatchTable(spark, args.results, RESULTS, cluster_by=[USER.id])
 
 
 def _stored_lists(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.results.startswith("jdbc:"):
         return _results(spark, args).read()
-    return read_table(spark, args.results, schemas.STORED_LISTS)
+    return read_table(spark, args.results, serving.OWN_LISTS)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:

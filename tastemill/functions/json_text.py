@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,13 +13,26 @@ _NUMBER = r"^(BIGINT|DOUBLE|DECIMAL)"
 
 
 def parse_strictly(text: Column, value_type: str, allow_nan: bool = False) -> Column:
-    """Parse a text that should be one JSON value. Read the outcome with ``is_valid`` and ``value_of``.
+    """The one JSON value in a text; null if the text is invalid, of another shape or the JSON ``null``."""
+
+    def value(envelope: Column) -> Column:
+        return F.when(_is_intact(envelope), F.get(envelope["found"], 0))
+
+    return _read_envelope(text, value_type, allow_nan, value)
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, of any type."""
+    return _read_envelope(text, "string", False, _is_intact)
+
+
+def _read_envelope(text: Column, value_type: str, allow_nan: bool, read: Callable[[Column], Column]) -> Column:
+    """Parse the text inside an envelope, and apply ``read`` to that.
 
     ``from_json`` ignores whatever follows the first value and lets objects and arrays stand
     in for each other. Inside an envelope, both become errors that the parser reports.
-    The type ``string`` accepts any JSON value.
     """
-    return F.from_json(
+    envelope = F.from_json(
         F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
         f"found array<{value_type}>, closed boolean, error string",
         {
@@ -26,15 +41,12 @@ def parse_strictly(text: Column, value_type: str, allow_nan: bool = False) -> Co
             "columnNameOfCorruptRecord": "error",
         },
     )
+    # As a lambda's argument it is parsed once, however often ``read`` refers to it.
+    return F.transform(F.array(envelope), read)[0]
 
 
-def is_valid(parsed: Column) -> Column:
-    return (parsed["closed"] & parsed["error"].isNull() & (F.array_size(parsed["found"]) == 1)).eqNullSafe(True)
-
-
-def value_of(parsed: Column) -> Column:
-    """The parsed value; null if the text was invalid, of another shape or the JSON ``null``."""
-    return F.when(is_valid(parsed), F.get(parsed["found"], 0))
+def _is_intact(envelope: Column) -> Column:
+    return (envelope["closed"] & envelope["error"].isNull() & (F.array_size(envelope["found"]) == 1)).eqNullSafe(True)
 
 
 def as_id(variant: Column) -> Column:

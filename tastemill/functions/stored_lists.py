@@ -21,8 +21,4 @@ def to_text(best: Column) -> Column:
 
 def entries(text: Column) -> Column:
     """The entries of a stored list; null unless the text is a valid JSON array."""
-    return json_text.value_of(json_text.parse_strictly(text, _ENTRIES))
-
-
-def is_json(text: Column) -> Column:
-    return json_text.is_valid(json_text.parse_strictly(text, "string"))
+    return json_text.parse_strictly(text, _ENTRIES)

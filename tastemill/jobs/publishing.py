@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tastemill.operators import messages, review_records
 from tastemill.operators.preparation import RATING_COLUMNS, is_complete
 from tastemill.operators.skew import number_rows
+from tastemill.session import run_concurrently
 from tastemill.sources.review_files import CsvFiles
 from tastemill.sources.tables import SnapshotTable
 from tastemill.sources.topics import Topic
-from tastemill.sources.workspace import materialize, scratch_table
+from tastemill.sources.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +30,17 @@ def publish_files(files: CsvFiles, topic: Topic, rejects_folder: str) -> None:
     and why. They are written first, so a run that fails on them hasn't sent anything yet.
     """
     spark = files.records.sparkSession
-    screened = materialize(review_records.screen_records(files.records))
+    screened = scratch_table(review_records.screen_records(files.records))
     left_out = {
         "refused_files": review_records.refused_files(files.headers),
         "rejected_records": review_records.rejected_records(screened),
     }
-    for name, rows in left_out.items():
-        count = SnapshotTable(spark, f"{rejects_folder}/{name}").replace(rows).count()
-        log.info("%s/%s lists %d", rejects_folder, name, count)
+
+    def store(name: str) -> None:
+        count = SnapshotTable(spark, f"{rejects_folder}/{name}").replace(left_out[name]).count()
+        log.info("The table %s in %s lists %d", name, rejects_folder, count)
+
+    run_concurrently(spark, store, left_out)
     topic.publish(messages.encode(screened.where(F.col("reason").isNull())))
 
 

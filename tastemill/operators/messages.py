@@ -63,7 +63,7 @@ def _decoded() -> Column:
     fields = ", ".join(f"{field}: variant" for field, _, _ in EVENT_SCHEMA)
     parsed = F.array(json_text.parse_strictly(text, f"struct<{fields}>", allow_nan=True))
     plain = F.when(text.rlike(_PLAIN_MESSAGE), F.transform(F.array(F.split(text, '"')), from_pieces))
-    return plain.otherwise(F.transform(F.transform(parsed, json_text.value_of), from_object))
+    return plain.otherwise(F.transform(parsed, from_object))
 
 
 def user_messages(messages: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tastemill.functions.numbers import total, uniform_draw
 from tastemill.functions.vectors import is_zero
-from tastemill.operators.skew import lookup, top_per_group
+from tastemill.operators.skew import by_number, lookup, top_per_group
 from tastemill.sources.workspace import materialize, scratch_table
 from tastemill.tasks.arrow import to_lists, to_matrix
 from tastemill.tasks.cells import Cells, DotProduct, Measure
@@ -35,6 +35,7 @@ _SAMPLE_PER_CELL = 32
 _SAMPLE_BYTES = 128 * 2**20
 _BOUNDS_PER_CALL = 4_000_000
 _MIN_CANDIDATES_TO_SPREAD = 2048
+_MIN_QUERIES_PER_TASK = 20_000
 
 
 class VectorIndex(ABC):
@@ -168,10 +169,11 @@ class _CellIndex(VectorIndex):
             ties = hidden.groupBy(query_id).agg(F.count_distinct("tie_no").alias("hidden_ties"))
             starts = queries.join(ties, query_id, "left").fillna(0, ["hidden_ties"])
             hidden = hidden.groupBy(query_id, "cell", "part").agg(F.collect_set(self._id).alias("hidden"))
-        starts = materialize(starts.withColumn("cell", self._most_promising_cell()))
+        starts = materialize(starts.withColumns({"cell": self._most_promising_cell(), "floor": F.lit(-math.inf)}))
         first = self._with_best(starts, self._visit(starts, hidden, count), count)
-        first = materialize(first.withColumn("open_cells", self._open_cells(count)))
-        visits = first.select(query_id, "features", F.explode(self._cells_left(count)).alias("cell"))
+        first = first.withColumn("floor", F.coalesce(F.get("best", count - 1)["score"], "floor"))
+        first = materialize(first.withColumn("open_cells", self._open_cells()))
+        visits = first.select(query_id, "features", "floor", F.explode(self._cells_left(count)).alias("cell"))
         found = self._visit(visits, hidden, count).unionByName(first.select(query_id, "best"))
         return self._with_best(first.select(*queries.columns).drop("features"), found, count)
 
@@ -206,41 +208,54 @@ class _CellIndex(VectorIndex):
 
         return F.arrow_udf(choose, "bigint")("features")
 
-    def _open_cells(self, count: int) -> Column:
-        """The cells that could hold something at least as good as the last of a query's ``best``."""
+    def _open_cells(self) -> Column:
+        """The cells that could hold something that reaches a query's ``floor``."""
         cells = self._cells
 
         def choose(features: pa.Array, floors: pa.Array) -> pa.Array:
             masks = (bounds >= floors.to_numpy()[rows, None] for rows, bounds in _ceilings(cells, features))
             return pa.concat_arrays([to_lists(mask.nonzero()[1], mask.sum(axis=1)) for mask in masks])
 
-        floor = F.coalesce(F.get("best", count - 1)["score"], F.lit(-math.inf))
-        return F.arrow_udf(choose, "array<bigint>")("features", floor)
+        return F.arrow_udf(choose, "array<bigint>")("features", "floor")
 
     def _visit(self, visits: DataFrame, hidden: DataFrame | None, count: int) -> DataFrame:
-        """For rows of query id, ``features`` and ``cell``: the query's ``best`` in each part of that cell."""
-        query_id, task, measure = visits.columns[0], ["cell", "part", "lane"], self._measure
-        lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / self._queries_per_task).alias("lanes"))
-        lanes = materialize(lanes.join(self._parts, "cell"))
+        """For rows of query id, ``features``, ``floor`` and ``cell``: the ``best`` in each part of that cell."""
+        query_id, measure, spark = visits.columns[0], self._measure, visits.sparkSession
+        cells, n_groups = self._divide(visits)
+        layout = F.broadcast(spark.createDataFrame(cells))
+        is_visited = F.col("cell").isin(cells["cell"].to_pylist())
 
         def every(limit: str) -> Column:
             return F.explode(F.sequence(F.lit(0), F.col(limit) - 1))
 
-        asking = visits.join(F.broadcast(lanes), "cell").withColumn("part", every("parts"))
-        asking = asking.withColumn("lane", F.pmod(F.xxhash64(query_id), "lanes")).select(*task, query_id, "features")
-        is_visited = F.col("cell").isin([row["cell"] for row in lanes.collect()])
-        if hidden is not None:
-            asking = asking.join(hidden.where(is_visited), [query_id, "cell", "part"], "left")
-        tiles = self._tiles.where(is_visited).join(F.broadcast(lanes), "cell").withColumn("lane", every("lanes"))
-        tiles = tiles.select(*[F.col(name).alias(name) for name in (*task, *self._candidates.columns)])
+        def grouped(rows: DataFrame, columns: list[str]) -> GroupedData:
+            group = (F.col("first_group") + F.col("part") * F.col("lanes") + F.col("lane")).cast("int")
+            rows = rows.select(*[F.col(name).alias(name) for name in columns], group.alias("group"))
+            return by_number(rows, "group", n_groups)
 
         def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             if not queries.num_rows or not candidates.num_rows:
                 return pa.table({})
-            return Tile(candidates.drop_columns(task), measure).answer(queries.drop_columns(task), count)
+            return Tile(candidates.drop_columns("group"), measure).answer(queries.drop_columns("group"), count)
 
-        answer_type = self._answer_type(visits.select(query_id))
-        return asking.groupBy(*task).cogroup(tiles.groupBy(*task)).applyInArrow(answer, answer_type)
+        asking, asked = visits.join(layout, "cell").withColumn("part", every("parts")), [query_id, "features", "floor"]
+        asking = asking.withColumn("lane", F.pmod(F.xxhash64(query_id), "lanes"))
+        if hidden is not None:
+            asking = asking.join(hidden.where(is_visited), [query_id, "cell", "part"], "left")
+            asked.append("hidden")
+        tiles = self._tiles.where(is_visited).join(layout, "cell").withColumn("lane", every("lanes"))
+        groups = grouped(asking, asked).cogroup(grouped(tiles, self._candidates.columns))
+        return groups.applyInArrow(answer, self._answer_type(visits.select(query_id)))
+
+    def _divide(self, visits: DataFrame) -> tuple[pa.Table, int]:
+        """The visited cells with their ``parts`` and ``lanes``, whose pairs are numbered from ``first_group``."""
+        cells = visits.groupBy("cell").count().join(self._parts, "cell").toArrow()
+        n_visits, parts = cells["count"].to_numpy(), cells["parts"].to_numpy()
+        per_core = (n_visits @ parts) / visits.sparkSession.sparkContext.defaultParallelism
+        lanes = np.ceil(n_visits / min(self._queries_per_task, max(per_core, _MIN_QUERIES_PER_TASK))).astype(np.int64)
+        groups = parts * lanes
+        layout = {"cell": cells["cell"], "parts": parts, "lanes": lanes, "first_group": groups.cumsum() - groups}
+        return pa.table(layout), int(groups.sum())
 
     def _with_best(self, queries: DataFrame, partial_lists: DataFrame, count: int) -> DataFrame:
         query_id = queries.columns[0]

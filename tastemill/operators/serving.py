@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions import stored_lists
+from tastemill.functions import json_text, stored_lists
 from tastemill.functions.numbers import two_decimals
 from tastemill.functions.text import WHITE_SPACE, trimmed_id
 from tastemill.functions.times import utc_now
@@ -132,7 +132,7 @@ def _checked(lists: DataFrame) -> DataFrame:
     """Add each text's ``status`` and ``n_entries``, and blank the texts that can't be served."""
     text, usable = F.col("recommendations"), F.col("n_entries") > 0
     sized = with_costly_column(lists, "n_entries", F.array_size(stored_lists.entries(text)))
-    status = F.when(usable, "success").when(text.isNull() | stored_lists.is_json(text), "empty")
+    status = F.when(usable, "success").when(text.isNull() | json_text.is_json(text), "empty")
     return sized.withColumns({"status": status.otherwise("invalid_json"), "recommendations": F.when(usable, text)})
 
 
@@ -176,7 +176,7 @@ def _current_row(lists: DataFrame, user_id: str) -> DataFrame:
     stored_id = F.col(USER.id)
     # A database that takes over the filter may ignore case or trailing spaces, so Spark compares again.
     own = lists.where((stored_id == user_id) & F.array_contains(F.array(stored_id), user_id))
-    return own.select(_RECENCY).orderBy(_RECENCY, ascending=False).limit(1)
+    return own.orderBy(_RECENCY, ascending=False).limit(1)
 
 
 def find_user(lists: DataFrame, typed_id: str | None) -> DataFrame:
@@ -190,10 +190,16 @@ def find_user(lists: DataFrame, typed_id: str | None) -> DataFrame:
 
 
 def response_for(lists: DataFrame, typed_id: str | None) -> dict[str, Any]:
-    """One lookup as a web layer would send it: ``status``, ``user_id`` and the decoded entries as ``data``."""
+    """One lookup as a web layer would send it: ``status``, ``user_id`` and the decoded entries as ``data``.
+
+    Entries of ``OWN_LISTS`` also get their ``ProductId``.
+    """
     user_id = _valid_id(typed_id)
-    found = _current_row(lists, user_id).collect()
-    status, data = _decoded(found[0]["recommendations"]) if found else ("not_found", [])
+    status, data = "not_found", []
+    for row in _current_row(lists, user_id).collect():
+        status, data = _decoded(row["recommendations"])
+        for entry, product_id in zip(data, row.asDict().get("product_ids") or []):
+            entry["ProductId"] = product_id
     return {"status": status, "user_id": user_id, "data": data}
 
 

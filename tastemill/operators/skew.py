@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tastemill.sources.workspace import materialize
@@ -39,6 +39,13 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
+def by_number(rows: DataFrame, group: str, n_groups: int) -> GroupedData:
+    """Group rows by a number from 0, dealing the groups out in turn. Hashing would pile a few large ones up."""
+    spark = rows.sparkSession
+    most_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(max(1, min(n_groups, most_tasks)), group).groupBy(group)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order, with a parallel sort instead of a one-task window."""
     ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))

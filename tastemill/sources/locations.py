@@ -37,8 +37,8 @@ class Location:
     def has_rows(self) -> bool:
         """Whether a Parquet file in the folder has a row. Only footers are read, so no job is started."""
         reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        files = (status for status in self._files.listStatus(self._path) if status.getLen())
-        return any(reader.readFooter(self._files.getConf(), status).getBlocks() for status in files)
+        footers = (reader.readFooter(self._files.getConf(), (self / name)._path) for name in self.data_files())
+        return any(footer.getBlocks() for footer in footers)
 
     def modified_at(self) -> float | None:
         """Epoch seconds of the last change, None if nothing is there."""

@@ -64,8 +64,11 @@ class Cosine:
         return vectors @ self._main_axes
 
     def ceilings(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        points = self.coordinates(queries).T[:, :, None]
-        squared_distance = sum((x - np.clip(x, lo, hi)) ** 2 for x, lo, hi in zip(points, low.T, high.T))
+        squared_distance, gap = np.zeros((2, len(queries), len(low)))
+        for x, start, end in zip(self.coordinates(queries).T[:, :, None], low.T.copy(), high.T.copy()):
+            np.minimum(np.maximum(x, start, out=gap), end, out=gap)
+            gap -= x
+            squared_distance += np.square(gap, out=gap)
         return 1 + MARGIN - squared_distance / 2
 
 

@@ -5,6 +5,8 @@ import pytest
 from tastemill import cli
 from tastemill.operators import serving
 from tastemill.plans.dataset import Dataset
+from tastemill.sources.database import DatabaseTable
+from tastemill.sources.model_store import ModelStore
 from tastemill.sources.tables import SnapshotTable
 from tastemill.sources.topics import FolderTopic
 from tests.support import executed_plan
@@ -38,6 +40,11 @@ def test_from_a_csv_file_to_an_answered_lookup(spark, run, export, odd_dir, tmp_
     run(stream)
     answer = json.loads(run(f"lookup {results} --user U5"))
     assert (answer["status"], answer["user_id"], len(answer["data"])) == ("success", "U5", 3)
+    products = dict(ModelStore(spark, tmp_path / "model").load().item_vocab.collect())
+    assert all(products[entry["ProductId"]] == entry["item_index"] for entry in answer["data"])
+    in_database = f"--results {DatabaseTable.embedded(spark).url}"
+    run(f"stream {topic} {model} {in_database} --checkpoint {tmp_path}/other --start earliest --length 3")
+    assert json.loads(run(f"lookup {in_database} --user U5")) == answer
     assert json.loads(run(f"lookup {results} --user u5")) == {"status": "not_found", "user_id": "u5", "data": []}
 
     run(f"answer {results} --requests {odd_dir}/lookup_requests.parquet --output {tmp_path}/cards --cards")

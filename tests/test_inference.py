@@ -2,6 +2,7 @@ import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,11 +13,13 @@ from tastemill.operators.vocabulary import model_from_vectors
 from tastemill.plans import recommending
 from tastemill.plans.dataset import Dataset, Output
 from tastemill.plans.dataset_sql import MESSAGES
+from tastemill.plans.recommending_sql import ACTIVE_USERS_TOP_FIVE
 from tastemill.sources.model_store import ModelUnavailable
+from tastemill.streaming import inference
 from tastemill.streaming.consumer import CheckpointInUse, Consumer, sole_use
 from tastemill.streaming.inference import Recommender
 from tests.odd_tables import event
-from tests.support import kept_ratings, select
+from tests.support import assert_matches_sql, kept_ratings, select
 
 
 @pytest.fixture
@@ -55,6 +58,11 @@ def test_a_batch_stores_one_row_per_known_user_or_nothing(data, out):
     assert [list(entry) for entry in json.loads(row.recommendations)] == [["item_index", "rating"]] * 5
 
 
+def test_the_stream_serves_a_catalogue_that_is_too_large_to_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(inference, "build_index", partial(inference.build_index, tile_bytes=300))
+    assert_matches_sql(recommending.stream_recommendations(spark, odd_dir), ACTIVE_USERS_TOP_FIVE, odd_dir)
+
+
 def test_the_stream_does_not_start_without_a_model(out):
     with pytest.raises(ModelUnavailable):
         Recommender(out.models().load, out.results())

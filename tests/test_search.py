@@ -109,6 +109,19 @@ def test_tile_skips_nothing_that_matters(measure, n_rows, rank):
         assert [entry["id"] for entry in best] == list(np.argsort(-scores, kind="stable")[:5])
 
 
+def test_tile_finds_late_copies_for_queries_that_hide_the_early_ones():
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(0, 1, (3000, 4))
+    vectors[::3] = 5
+    queries = np.repeat([np.ones(4), np.zeros(4)], 4, axis=0)
+    hidden = [None, [0, 1, 6], list(range(1530)), list(range(2998))] * 2
+    tile = Tile(pa.table({"id": np.arange(3000), "features": from_matrix(vectors)}), DotProduct)
+    found = tile.answer(pa.table({"query": np.arange(8), "features": from_matrix(queries), "hidden": hidden}), 5)
+    for query, own, best in zip(queries, hidden, found["best"].to_pylist()):
+        ranking = np.argsort(-(vectors * query).sum(axis=1), kind="stable")
+        assert [entry["id"] for entry in best] == list(ranking[~np.isin(ranking, own or [])][:5])
+
+
 @pytest.mark.parametrize("measure", [DotProduct, Cosine])
 def test_bounds_hold_and_rule_out_most_cells(measure):
     draw = np.random.default_rng(2)
