@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tastemill.functions.numbers import total
 from tastemill.model import USER, Model
 from tastemill.operators import serving
-from tastemill.operators.frames import cached
 from tastemill.operators.messages import decode
 from tastemill.operators.recommending import LIST_LENGTH
 from tastemill.operators.search import build_index
@@ -73,22 +72,14 @@ class Recommender:
         consumer.run(decode(messages).select(USER.id), self._serve_batch)
 
     def _serve_batch(self, senders: DataFrame, batch_id: int) -> None:
-        ready = self._newest_model()
-        if self._reports is None:
-            self._store_lists(senders, batch_id, ready)
-            return
-        with cached(senders):
-            seconds = self._store_lists(senders, batch_id, ready)
-            self._reports.append(_batch_report(senders, batch_id, ready, seconds), batch_id)
-
-    def _store_lists(self, senders: DataFrame, batch_id: int, ready: _ReadyModel) -> float:
-        """Store the batch's lists with a single Spark query. Returns the seconds that took."""
-        started = time.perf_counter()
+        """Store the batch's lists with a single Spark query. The report comes after, so that no user waits for it."""
+        ready, started = self._newest_model(), time.perf_counter()
         lists = ready.products.search(_counted(senders).join(ready.users.rows, USER.id), self._list_length)
         self._results.append(serving.to_stored(lists, batch_id, ready.model.name), batch_id)
         seconds = time.perf_counter() - started
         log.info("Batch %d was served by model %s in %.2f seconds", batch_id, ready.model.name, seconds)
-        return seconds
+        if self._reports is not None:
+            self._reports.append(_batch_report(senders, batch_id, ready, seconds), batch_id)
 
     def _newest_model(self) -> _ReadyModel:
         model = self._current_model()
