@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from tastemill.llm.tasks.arrays import BLOCK_BYTES, Ragged, cuts, from_binary
 
 
-def utf8(column: str = "text") -> Column:
-    """The text's bytes; none for null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
+def utf8(text: Column | None = None) -> Column:
+    """The bytes of a text, by default of the column ``text``; none for null."""
+    return F.coalesce((F.col("text") if text is None else text).cast("string"), F.lit("")).cast("binary")
 
 
-def document_number() -> Column:
+def document_number(doc_id: Column | None = None, text: Column | None = None) -> Column:
     """``doc_id``, or for a row without one a stand-in of at least 2**62 that is drawn from its text."""
-    stand_in = F.shiftrightunsigned(F.xxhash64(utf8()), 2) + F.lit(1 << 62)
-    return F.coalesce(F.col("doc_id").cast("long"), stand_in)
+    stand_in = F.shiftrightunsigned(F.xxhash64(utf8(text)), 2) + F.lit(1 << 62)
+    return F.coalesce((F.col("doc_id") if doc_id is None else doc_id).cast("long"), stand_in)
 
 
 def document_key() -> dict[str, Column]:

@@ -27,18 +27,20 @@ def annotate(
     rows: DataFrame,
     keys: Mapping[str, Column],
     findings: DataFrame,
-    columns: Callable[[Column], Mapping[str, Column]],
+    columns: Callable[[Column], Mapping[str, Column]] = lambda row: {},
     one_per_key: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Add or replace columns of the caller's rows from ``findings``, which has at most one row per key.
 
     The rows pass through the join as a single struct, so none of their names can clash. ``columns``
-    receives that struct and may use the columns of ``findings``, which are null where it has no row.
+    receives that struct. It and ``where`` may use the columns of ``findings``, which are null where it has no row.
     ``one_per_key`` keeps a single row of those with equal keys, the same one on every run.
     """
     joined = rows.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
     if one_per_key:
         joined = top_per_group(joined.withColumn("draw", F.xxhash64(F.col("row").cast("string"))), keys, ["draw"], 1)
+    joined = joined.join(findings, list(keys), "left").where(F.lit(True) if where is None else where)
     added = columns(F.col("row"))
-    own = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return joined.join(findings, list(keys), "left").select(*own, *[value.alias(name) for name, value in added.items()])
+    own = {name.lower() if name.lower() in added else name: F.col("row")[name] for name in rows.columns}
+    return joined.select(*[value.alias(name) for name, value in {**own, **added}.items()])

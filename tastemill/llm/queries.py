@@ -4,12 +4,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import mixing, packing
+from tastemill.llm import (
+    embedding_duplicates,
+    language_model,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    toxicity,
+    url_filter,
+)
+from tastemill.llm.url_filter import ALLOW, BLOCK, Rule
 
 SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
 
@@ -18,6 +36,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out(modulus: int = 5, remainder: int = 0) -> Column:
+    """Whether a document is kept from training, by the checksum of its id. One without an id is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % modulus == remainder, F.lit(True))
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> packing.Packing:
     """The documents as byte-level tokens in sequences of 2048. The folder defaults to ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -30,8 +58,74 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text under a hidden Markov model and under unigrams, both learned from six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(7, 2)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    scored = language_model.score_texts(docs, model).withColumns(
+        {"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")}
+    )
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL by the rules, or else by what the URLs that they cover look like."""
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every text its probability of being toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    classifier = toxicity.fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(toxicity.score_toxicity(docs, classifier), threshold=0.5)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies."""
+    classes = near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "kept")
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label that a cosine of 0.98 links."""
+    found = embedding_duplicates.find_embedding_duplicates(read_table(spark, data_dir, "embeddings"), 0.98, "label")
+    return found.select("vec_id", "n_links", "component_id", "kept")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """List the pieces of all documents with their place in a sequence and a checksum of their ids."""
     result = packed(read_table(spark, data_dir, "documents"), tokenizer_dir)
     digests = result.pieces.withColumn("ids_crc32", F.crc32("ids")).join(result.places, packing.PIECE_KEY)
     return digests.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every text its probability of being of good quality."""
+    docs = read_table(spark, data_dir, "documents")
+    weights = quality.fit_quality(docs, training_labels(spark, data_dir, "quality"))
+    return _predictions(quality.score_quality(docs, weights), threshold=0.3)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what is left of each text without all strings of 400 bytes that occur twice."""
+    found = repeats.find_repeats(read_table(spark, data_dir, "documents"), min_length=400, keep_first=False)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest of all vectors for each whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

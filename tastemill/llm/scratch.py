@@ -29,7 +29,7 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         path = f"{self._folder.path}/{uuid.uuid4().hex}"
-        with _dropping_shuffles(self._spark):
+        with dropping_shuffles(self._spark):
             rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -41,13 +41,13 @@ class Scratch:
 
 def result_table(rows: DataFrame) -> DataFrame:
     """Store an operator's findings, which outlast its ``Scratch``, until ``workspace.discard_scratch_tables``."""
-    with _dropping_shuffles(rows.sparkSession):
+    with dropping_shuffles(rows.sparkSession):
         return scratch_table(rows)
 
 
 @contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """A written table needs no shuffle files. Left alone, they would stay until some garbage collection."""
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove a query's shuffle files when it ends. Left alone, they stay until some garbage collection."""
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -35,6 +35,14 @@ class Ragged(NamedTuple):
     def rows(self) -> Iterator[np.ndarray]:
         return (self.values[start:end] for start, end in pairwise(self.bounds.tolist()))
 
+    def part(self, first: int, end: int) -> Ragged:
+        bounds = self.bounds[first : end + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+    def with_last(self, value: int) -> Ragged:
+        """Every row with one more value at its end."""
+        return Ragged(np.insert(self.values, self.bounds[1:], value), self.bounds + np.arange(len(self.bounds)))
+
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Per row, the sum of ``terms``, which has one number for each value."""
         totals, filled = np.zeros(self.n_rows), self.lengths > 0
