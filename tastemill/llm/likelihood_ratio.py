@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,57 +13,58 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.documents import per_text
-from tastemill.llm.scratch import Scratch
-from tastemill.llm.tasks.arrays import blocks, from_binary, run_bounds
-from tastemill.llm.tasks.byte_models import MAX_ORDER, Models, log_ratios, text_grams
+from tastemill.llm.scratch import Scratch, dropping_shuffles
+from tastemill.llm.tasks.arrays import blocks, from_binary
+from tastemill.llm.tasks.byte_models import VariableOrder
+from tastemill.llm.tasks.kneser_ney import KneserNey
 
-N_FOLDS = 4
-_BLOCK_BYTES = 3 << 20
+N_FOLDS = 3
+_BLOCK_BYTES = 1 << 20
 
-Estimator = Callable[[np.ndarray, np.ndarray, int], Models]
+Method = KneserNey | VariableOrder
 
 
 @dataclass(frozen=True)
 class RatioClassifier:
     """Two broadcast language models, and the logistic curve that turns their ratio into a probability."""
 
+    method: Method
     models: Broadcast
     scale: float
     slope: float
     intercept: float
 
     def log_ratio(self, text: Column) -> Column:
-        """For a column of bytes, by how much class 1's log-likelihood exceeds class 0's, per byte."""
-        return _log_ratio(self.models, text)
+        """For a column of bytes, by how much class 1's log-likelihood exceeds class 0's, per token."""
+        return _log_ratio(self.method, self.models, text)
 
     def probability(self, log_ratio: Column) -> Column:
         return 1 / (1 + F.exp(-self.intercept - self.slope * F.asinh(log_ratio / self.scale)))
 
 
-def fit_ratio_classifier(sample: DataFrame, order: int, estimate: Estimator, scratch: Scratch) -> RatioClassifier:
+def fit_ratio_classifier(sample: DataFrame, method: Method, scratch: Scratch) -> RatioClassifier:
     """Fit both models on a ``labelled_sample``, whose bytes bound their size.
 
-    An n-gram counts once per text, so that a text that repeats itself can't outweigh others. The curve is
-    fitted on ratios from models that haven't seen the text or a copy of it.
+    The curve is fitted on ratios from models that have seen neither the text nor a copy of it.
     """
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"order must be from 1 to {MAX_ORDER}")
-    folded = sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(N_FOLDS)))
-    counted = folded.mapInArrow(partial(_count_grams, order=order), "fold long, label long, gram long, n long")
-    per_class = [F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)).alias(f"n{label}") for label in (0, 1)]
-    counts = scratch.table(counted.groupBy("fold", "gram").agg(*per_class))
+    spark, folded = sample.sparkSession, sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(N_FOLDS)))
+    schema = ", ".join(["fold int", "label int", *[f"{key} long" for key in method.keys]])
+    listed = folded.mapInArrow(partial(_list_expressions, method=method), schema)
+    per_class = [F.count_if(F.col("label") == label).alias(f"n{label}") for label in (0, 1)]
+    counts = scratch.table(listed.groupBy("fold", *method.keys).agg(*per_class))
 
     def fitted(rows: DataFrame) -> Broadcast:
-        grams, *seen = map(np.asarray, rows.groupBy("gram").sum("n0", "n1").toArrow().columns)
-        return sample.sparkSession.sparkContext.broadcast(estimate(grams, np.column_stack(seen), order))
+        with dropping_shuffles(spark):
+            *keys, n0, n1 = map(np.asarray, rows.groupBy(*method.keys).sum("n0", "n1").toArrow().columns)
+        return spark.sparkContext.broadcast(method.estimate(keys, np.column_stack([n0, n1])))
 
     held_out = []
     for fold in range(N_FOLDS):
         models = fitted(counts.where(F.col("fold") != fold))
-        ratio = _log_ratio(models, F.col("text")).alias("ratio")
+        ratio = _log_ratio(method, models, F.col("text")).alias("ratio")
         held_out.append(folded.where(F.col("fold") == fold).select(ratio, "label", "weight").toArrow())
         models.destroy()
-    return RatioClassifier(fitted(counts), *calibrate(*map(np.asarray, pa.concat_tables(held_out).columns)))
+    return RatioClassifier(method, fitted(counts), *calibrate(*map(np.asarray, pa.concat_tables(held_out).columns)))
 
 
 def calibrate(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:
@@ -74,26 +75,22 @@ def calibrate(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
     """
     if len(np.unique(labels)) < 2:
         return 1.0, 0.0, float(np.log((labels.sum() + 0.25) / (len(labels) - labels.sum() + 0.75)))
-    scale = max(abs(np.median(ratios[labels == 1]) - np.median(ratios[labels == 0])) / 2, 1e-6)
+    scale = max(abs(np.median(ratios[labels == 1]) - np.median(ratios[labels == 0])) / 4, 1e-3)
     design, weights = np.column_stack([np.arcsinh(ratios / scale), np.ones(len(ratios))]), weights / weights.mean()
     curve, ridge = np.zeros(2), 1e-2
     for _ in range(50):
         likely = 0.5 + 0.5 * np.tanh(design @ curve / 2)
         hessian = (design.T * weights * likely * (1 - likely)) @ design + ridge * np.eye(2)
         step = np.linalg.solve(hessian, design.T @ (weights * (labels - likely)) - ridge * curve)
-        curve += step / max(1, np.abs(step).max() / 2)
+        curve += step / max(1, np.abs(step).max())
     return float(scale), *curve.tolist()
 
 
-def _log_ratio(models: Broadcast, text: Column) -> Column:
-    return per_text(lambda texts: pa.array(log_ratios(texts, models.value)), "double", _BLOCK_BYTES)(text)
+def _log_ratio(method: Method, models: Broadcast, text: Column) -> Column:
+    return per_text(lambda texts: pa.array(method.log_ratios(texts, models.value)), "double", _BLOCK_BYTES)(text)
 
 
-def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text", _BLOCK_BYTES):
-        tags = (2 * block["fold"].to_numpy() + block["label"].to_numpy()).astype(np.int64) << 8 * MAX_ORDER
-        for grams in text_grams(from_binary(block["text"]), order):
-            ascending = (np.sort(row) | tag for row, tag in zip(grams.rows(), tags))
-            tagged, n = np.unique_counts(np.concatenate([row[run_bounds(row)[:-1]] for row in ascending]))
-            tag, gram = np.divmod(tagged, 1 << 8 * MAX_ORDER)
-            yield pa.record_batch({"fold": tag // 2, "label": tag % 2, "gram": gram, "n": n})
+def _list_expressions(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, "text"):
+        for rows, keys in method.expressions(from_binary(block["text"])):
+            yield pa.record_batch([block["fold"].take(rows), block["label"].take(rows), *keys], ["fold", "label", *method.keys])

@@ -1,128 +1,79 @@
-"""Pairs of byte n-gram language models, one for each of two classes.
+"""Variable-order Markov models of the bytes of short strings, one for each of two classes.
 
 An n-gram is an integer with its oldest byte lowest. Its *context* lacks the newest byte, its *suffix* the oldest.
-Both estimators give the same form: ``P(byte | context) = direct + backoff * P(byte | shorter context)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 
-from tastemill.llm.tasks.arrays import Ragged, run_bounds
+from tastemill.llm.tasks.arrays import Ragged, bounds_of, ranges
+from tastemill.llm.tasks.backoff import Order, interpolated, normalised, sum_by
 
-MAX_ORDER = 7
-
-# For each order from 1: sorted n-grams, their direct terms, sorted contexts and their backoff weights.
-# Terms and weights have a column per class.
-Models = list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-
-# Bytes that UTF-8 never uses mark a text's start and end.
+# Bytes that UTF-8 never uses mark a string's start and end.
 _START, _END = 0xFF, 0xFE
-_FOLDED = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))
-_GRAMS_AT_ONCE = 1 << 22
 
 
-def text_grams(texts: Ragged, order: int) -> Iterator[Ragged]:
-    """The n-gram that ends at each byte and at each text's end, with A to Z in lower case and plain spaces.
+@dataclass(frozen=True)
+class VariableOrder:
+    """A class uses the contexts of up to ``order - 1`` bytes that it has seen ``min_context`` times.
 
-    They come in portions of bounded size, each with a row for every text.
+    Each context leaves more to shorter ones the more different bytes have followed it (Witten and Bell, 1991).
     """
-    marks = np.tile(np.array([_START] * (order - 1) + [_END], np.uint8), texts.n_rows)
-    places = np.column_stack([texts.bounds[:-1]] * (order - 1) + [texts.bounds[1:]]).ravel()
-    marked = np.insert(texts.values, places, marks).tobytes().translate(_FOLDED)
-    eights = np.ndarray(len(marked), "<i8", marked + bytes(8), strides=1)
-    bounds = texts.bounds + np.arange(len(texts.bounds))
-    for first in range(0, bounds[-1], _GRAMS_AT_ONCE):
-        portion = np.clip(bounds, first, first + _GRAMS_AT_ONCE)
-        starts = portion[:-1] + (order - 1) * np.arange(texts.n_rows)
-        grams = np.concatenate([eights[start : start + count] for start, count in zip(starts, np.diff(portion))])
-        grams &= (1 << 8 * order) - 1
-        yield Ragged(grams, portion - first)
-
-
-def log_ratios(texts: Ragged, models: Models) -> np.ndarray:
-    """Per text, the log-likelihood under class 1 minus that under class 0, divided by its bytes and end."""
-    totals = np.zeros(texts.n_rows)
-    for grams in text_grams(texts, len(models)):
-        kinds, distinct = pd.factorize(grams.values, size_hint=1 << 16)
-        likelihoods = probabilities(distinct, models)
-        totals += grams.sums(np.log(likelihoods[:, 1] / likelihoods[:, 0])[kinds])
-    return totals / (texts.lengths + 1)
-
-
-def probabilities(grams: np.ndarray, models: Models) -> np.ndarray:
+
+    order: int = 6
+    min_context: int = 3
+
+    keys = ("gram",)
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.order <= 7:
+            raise ValueError("order must be from 1 to 7")
+
+    def expressions(self, texts: Ragged) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """All n-grams, each with the row of its text."""
+        grams = self.grams(texts)
+        yield grams.owners(), [grams.values]
+
+    def estimate(self, keys: list[np.ndarray], counts: np.ndarray) -> list[Order]:
+        """Both models' orders from 1, from each n-gram's count in both classes."""
+        (grams,), orders = keys, []
+        for size in range(self.order, 0, -1):
+            context = np.unique_inverse(_contexts(grams, size)).inverse_indices
+            trusted = counts * (sum_by(context, counts)[context] >= self.min_context)
+            used = trusted.any(axis=1)
+            orders.insert(0, normalised(grams[used], _contexts(grams[used], size), trusted[used], trusted[used] > 0))
+            grams, suffix = np.unique_inverse(grams >> 8)
+            counts = sum_by(suffix, counts)
+        return orders
+
+    def log_ratios(self, texts: Ragged, models: list[Order]) -> np.ndarray:
+        """Per text, the log-likelihood under class 1 minus that under class 0, divided by its bytes and end."""
+        grams = self.grams(texts)
+        likelihoods = probabilities(grams.values, models)
+        return grams.sums(np.log(likelihoods[:, 1] / likelihoods[:, 0])) / grams.lengths
+
+    def grams(self, texts: Ragged) -> Ragged:
+        """The n-gram that ends at each byte and at each text's end, with A to Z in lower case."""
+        marks = np.tile(np.array([_START] * (self.order - 1) + [_END], np.uint8), texts.n_rows)
+        places = np.column_stack([texts.bounds[:-1]] * (self.order - 1) + [texts.bounds[1:]]).ravel()
+        marked = np.insert(texts.values, places, marks).tobytes().lower()
+        starts = ranges(texts.bounds[:-1] + self.order * np.arange(texts.n_rows), texts.lengths + 1)
+        eights = np.ndarray(len(marked), "<i8", marked + bytes(8), strides=1)
+        return Ragged(eights[starts] & (1 << 8 * self.order) - 1, bounds_of(texts.lengths + 1))
+
+
+def probabilities(grams: np.ndarray, models: list[Order]) -> np.ndarray:
     """Per class, the probability of each n-gram's last byte after the others."""
     if not models:
         return np.full((len(grams), 2), 1 / 256)
     distinct, kinds = np.unique_inverse(grams)
-    known, direct, contexts, backoff = models[-1]
-    weight = _look_up(_contexts(distinct, len(models)), contexts, backoff, 1)
-    return (_look_up(distinct, known, direct, 0) + weight * probabilities(distinct >> 8, models[:-1]))[kinds]
-
-
-def kneser_ney(grams: np.ndarray, counts: np.ndarray, order: int, discount: float, min_evidence: float) -> Models:
-    """Interpolated Kneser-Ney models on counts that the classes share.
-
-    Counts, and below the top order the numbers of bytes that precede an n-gram, are taken over both
-    classes, and each class gets a share of them. An n-gram backs off to its suffix's shares unless its own
-    differ by a G statistic of ``min_evidence``. A rare expression is thus judged by its parts, and
-    the chance differences between two samples of everyday language cancel.
-    """
-    tables = _with_suffixes(grams, counts, order)
-    shares, models = (counts.sum(axis=0, keepdims=True) + 1) / (counts.sum() + 2), []
-    for size, (known, seen) in enumerate(tables, start=1):
-        inherited = np.repeat(shares[: len(known)], np.diff(run_bounds(known >> 8)), axis=0)
-        total = seen.sum(axis=1, keepdims=True)
-        evidence = 2 * np.sum(seen * np.log(np.maximum(seen, 1) / (total * inherited)), axis=1, keepdims=True)
-        shares = np.where(evidence >= min_evidence, (seen + inherited) / (total + 1), inherited)
-        pooled = total if size == order else np.diff(run_bounds(tables[size][0] >> 8))[:, None]
-        models.append(_normalised(known, size, shares * (pooled - discount), shares * discount))
-    return models
-
-
-def variable_order(grams: np.ndarray, counts: np.ndarray, order: int, min_context: int) -> Models:
-    """Witten-Bell models in which a class only uses the contexts that it has seen ``min_context`` times."""
-    models = []
-    for size, (known, seen) in enumerate(_with_suffixes(grams, counts, order), start=1):
-        context = np.unique_inverse(_contexts(known, size)).inverse_indices
-        seen = seen * (_sum_by(context, seen)[context] >= min_context)
-        used = seen.any(axis=1)
-        models.append(_normalised(known[used], size, seen[used], seen[used] > 0))
-    return models
-
-
-def _with_suffixes(grams: np.ndarray, counts: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Sorted n-grams and their counts for each order from 1."""
-    ascending = np.argsort(grams)
-    tables = [(grams[ascending], counts[ascending])]
-    for _ in range(order - 1):
-        suffixes = tables[0][0] >> 8
-        starts = run_bounds(suffixes)[:-1]
-        tables.insert(0, (suffixes[starts], np.add.reduceat(tables[0][1], starts)))
-    return tables
-
-
-def _normalised(grams: np.ndarray, size: int, kept: np.ndarray, released: np.ndarray) -> tuple:
-    """One order of a model, from the mass that each n-gram keeps and the mass it leaves to shorter contexts."""
-    contexts, context = np.unique_inverse(_contexts(grams, size))
-    total = _sum_by(context, kept + released)
-    backoff = np.divide(_sum_by(context, released), total, out=np.ones(total.shape), where=total > 0)
-    return grams, (kept / np.where(total > 0, total, 1)[context]).astype(np.float32), contexts, backoff.astype(np.float32)
+    shorter = probabilities(distinct >> 8, models[:-1])
+    return interpolated(models[-1], distinct, _contexts(distinct, len(models)), shorter)[kinds]
 
 
 def _contexts(grams: np.ndarray, size: int) -> np.ndarray:
     return grams & (1 << 8 * (size - 1)) - 1
-
-
-def _sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column) for column in values.T])
-
-
-def _look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: float) -> np.ndarray | float:
-    if not len(keys):
-        return default
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[places] == wanted)[:, None], values[places], default)

@@ -32,7 +32,7 @@ def hash_words(texts: Ragged) -> Ragged:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash non-empty spans of bytes eight at a time, with A to Z in lower case."""
-    eights = np.ndarray(len(data), "<u8", data.tobytes().translate(_LOWER_CASE) + bytes(8), strides=1)
+    eights = _eights(data)
     hashes = scramble(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * GOLDEN
     longer = np.flatnonzero(lengths > 8)
     n_more = (lengths[longer] - 1) // 8
@@ -41,3 +41,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     placed = scramble(scramble(more) + skipped.astype(np.uint64) * GOLDEN)
     hashes[longer] += np.add.reduceat(placed, bounds_of(n_more)[:-1])
     return hashes
+
+
+def first_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes of each span as a number, the first lowest, with A to Z in lower case."""
+    return _eights(data)[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+
+
+def _eights(data: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data), "<u8", data.tobytes().translate(_LOWER_CASE) + bytes(8), strides=1)

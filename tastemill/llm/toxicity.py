@@ -1,12 +1,10 @@
 """Toxicity from class-conditional Kneser-Ney models of toxic and of ordinary text.
 
-The models are over bytes, so they need no word lists, work in any language, and recognise new forms of a known stem.
+They need no word lists, and recognise new forms of a stem that they know.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,27 +12,20 @@ from tastemill.llm.documents import utf8
 from tastemill.llm.likelihood_ratio import RatioClassifier, fit_ratio_classifier
 from tastemill.llm.sampling import SampleSize, labelled_sample
 from tastemill.llm.scratch import Scratch
-from tastemill.llm.tasks.byte_models import kneser_ney
+from tastemill.llm.tasks.kneser_ney import KneserNey
 
-SAMPLE_SIZE = SampleSize(rows=100_000, bytes=16 << 20)
+SAMPLE_SIZE = SampleSize(rows=100_000, bytes=12 << 20)
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    order: int = 5,
-    discount: float = 0.75,
-    min_evidence: float = 16.0,
-    sample_size: SampleSize = SAMPLE_SIZE,
+    docs: DataFrame, labels: DataFrame, method: KneserNey = KneserNey(), sample_size: SampleSize = SAMPLE_SIZE
 ) -> RatioClassifier:
     """Learn from at most ``sample_size`` of the documents that ``labels`` (doc_id, label) marks; 1 is toxic.
 
-    ``byte_models.kneser_ney`` explains the smoothing, and ``labelled_sample`` how odd labels count. Without
-    a toxic example no text scores as toxic.
+    ``labelled_sample`` says how odd labels count. Without a toxic example no text scores as toxic.
     """
-    estimate = partial(kneser_ney, discount=discount, min_evidence=min_evidence)
     with Scratch(docs.sparkSession) as scratch:
-        return fit_ratio_classifier(labelled_sample(docs, labels, sample_size, scratch), order, estimate, scratch)
+        return fit_ratio_classifier(labelled_sample(docs, labels, sample_size, scratch), method, scratch)
 
 
 def score_toxicity(docs: DataFrame, classifier: RatioClassifier) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from tastemill.llm.documents import utf8
 from tastemill.llm.likelihood_ratio import RatioClassifier, fit_ratio_classifier
 from tastemill.llm.sampling import SampleSize, labelled_sample
 from tastemill.llm.scratch import Scratch
-from tastemill.llm.tasks.byte_models import variable_order
+from tastemill.llm.tasks.byte_models import VariableOrder
 
 ALLOW, BLOCK = "allow", "block"
 SAMPLE_SIZE = SampleSize(rows=100_000, bytes=8 << 20)
@@ -60,7 +59,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def fit_url_filter(
-    judged: DataFrame, order: int = 6, min_context: int = 3, sample_size: SampleSize = SAMPLE_SIZE
+    judged: DataFrame, method: VariableOrder = VariableOrder(), sample_size: SampleSize = SAMPLE_SIZE
 ) -> RatioClassifier:
     """Fit variable-order Markov models to the accepted and the rejected URLs of ``judged`` (url, verdict).
 
@@ -70,8 +69,7 @@ def fit_url_filter(
         F.xxhash64("url").alias("doc_id"), F.col("url").alias("text"), (F.col("verdict") == BLOCK).alias("label")
     )
     with Scratch(judged.sparkSession) as scratch:
-        sample = labelled_sample(examples, examples, sample_size, scratch)
-        return fit_ratio_classifier(sample, order, partial(variable_order, min_context=min_context), scratch)
+        return fit_ratio_classifier(labelled_sample(examples, examples, sample_size, scratch), method, scratch)
 
 
 def judge_urls(
