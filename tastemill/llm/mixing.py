@@ -51,10 +51,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> DataFrame:
     """The mixed corpus: each document's row as often as ``plan_mix`` takes it."""
     copies = _plan(docs, weights, share, max_copies, seed).select(*_key(), "copies")
-    repeated = annotate(
-        docs, _key(), copies, lambda row: {"doc_id": F.explode(F.array_repeat(row["doc_id"], "copies"))}, True
-    )
-    return repeated.to(docs.schema)
+
+    def repeated(row: Column) -> dict[str, Column]:
+        return {"doc_id": F.explode(F.array_repeat(row["doc_id"], "copies"))}
+
+    return annotate(docs, _key(), copies, repeated, one_per_key=True)
 
 
 def _key() -> dict[str, Column]:

@@ -12,7 +12,6 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -112,7 +111,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     return VectorIndex(members, result_table(lists), layout)
 
 
-def probes_for_recall(index: VectorIndex, count: int = 5, recall: float = 0.97, n_trials: int = 256) -> int:
+def probes_for_recall(index: VectorIndex, count: int = 5, recall: float = 0.98, n_trials: int = 256) -> int:
     """The fewest lists to probe so that they hold this share of the true neighbours.
 
     That is measured by brute force for ``n_trials`` of the indexed vectors, each against all the others.
@@ -204,7 +203,8 @@ def _scan(index: VectorIndex, queries: DataFrame, turns: range, n_blocks: int, c
 def _route(batches: Iterable[pa.RecordBatch], layout: Layout, turns: range) -> Iterator[pa.RecordBatch]:
     """One row for each query and shard, with the lists to scan there."""
     first_shards, step = layout.list_bounds[:-1] // layout.shard_rows, _PROBES_AT_ONCE // layout.centres.size + 1
-    n_shards = ((layout.list_bounds[1:] - 1) // layout.shard_rows - first_shards + 1) * (np.diff(layout.list_bounds) > 0)
+    last_shards = (layout.list_bounds[1:] - 1) // layout.shard_rows
+    n_shards = (last_shards - first_shards + 1) * (np.diff(layout.list_bounds) > 0)
     for queries in (batch[first : first + step] for batch in batches for first in range(0, len(batch), step)):
         probed = nearest_lists(unit_rows(queries["embedding"]), layout.centres, turns.stop)[:, turns.start :]
         lists = np.sort(probed).ravel()

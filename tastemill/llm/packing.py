@@ -30,7 +30,7 @@ _TOKENIZER_BLOCK_BYTES = 20 << 20
 
 @dataclass(frozen=True)
 class Packing:
-    """``pieces`` has doc_id, length, doc_tokens and ids; ``places`` has sequence_id and offset. Both have ``PIECE_KEY``."""
+    """Per ``PIECE_KEY``, ``pieces`` has doc_id, length, doc_tokens and ids, and ``places`` sequence_id and offset."""
 
     pieces: DataFrame
     places: DataFrame
@@ -84,8 +84,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     engines = docs.sparkSession.sparkContext.broadcast((tokenizer, word_encoder(tokenizer)))
 
     def ids(texts: Ragged) -> pa.Array:
-        values, bounds = encode(texts, *engines.value)
-        return to_binary(Ragged(np.insert(values, bounds[1:], end_id), bounds + np.arange(len(bounds))))
+        return to_binary(encode(texts, *engines.value).with_last(end_id))
 
     text = F.make_valid_utf8(utf8().cast("string")).cast("binary")
     return docs.select("doc_id", per_text(ids, "binary", _TOKENIZER_BLOCK_BYTES)(text).alias("ids"))

@@ -13,6 +13,7 @@ window, so a passage that a third of the corpus shares makes no large task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -59,7 +60,14 @@ def remove_repeats(
     return _with_repeats(docs, min_length, keep_first, max_bucket_runs, shortened)
 
 
-def _with_repeats(docs: DataFrame, min_length: int, keep_first: bool, max_bucket_runs: int, columns) -> DataFrame:
+def _with_repeats(
+    docs: DataFrame,
+    min_length: int,
+    keep_first: bool,
+    max_bucket_runs: int,
+    columns: Callable[[Column, Column], dict[str, Column]],
+) -> DataFrame:
+    """The documents with the ``columns`` that follow from each one's text and spans."""
     if min_length < 1:
         raise ValueError("min_length must be positive")
 
@@ -80,11 +88,10 @@ def _findings(docs: DataFrame, min_length: int, keep_first: bool, max_bucket_run
     texts = texts.where(F.octet_length("text") >= min_length)
     runs_of = per_text(partial(find_runs, length=min_length), RUNS_TYPE, 4 << 20)
     with Scratch(docs.sparkSession) as scratch:
-        distinct = scratch.table(
-            texts.select(*_KEY, fingerprint(F.col("text")).alias("fingerprint"), runs_of("text").alias("runs"))
-            .groupBy("fingerprint", "variant")
-            .agg(F.min("doc").alias("doc"), (F.min("doc") < F.max("doc")).alias("copied"), F.first("runs").alias("runs"))
-        )
+        anchored = texts.select(*_KEY, fingerprint(F.col("text")).alias("fingerprint"), runs_of("text").alias("runs"))
+        first, copied = F.min("doc").alias("doc"), (F.min("doc") < F.max("doc")).alias("copied")
+        merged = anchored.groupBy("fingerprint", "variant").agg(first, copied, F.first("runs").alias("runs"))
+        distinct = scratch.table(merged)
         segments = texts.join(scratch.table(_shared_runs(distinct, max_bucket_runs)), _KEY).mapInArrow(
             partial(cut_segments, length=min_length, keep_first=keep_first), SEGMENT_SCHEMA
         )
@@ -112,7 +119,8 @@ def _merged_spans(removed: DataFrame, min_length: int) -> DataFrame:
     opening = F.filter(parts, lambda part, i: F.coalesce(part["start"] > F.get(parts, i - 1)["end"], F.lit(True)))
     closing = F.filter(parts, lambda part, i: F.coalesce(part["end"] < F.get(parts, i + 1)["start"], F.lit(True)))
     spans = F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
-    return removed.groupBy(*_KEY).agg(F.sort_array(F.collect_set(covered)).alias("parts")).select(*_KEY, spans.alias("spans"))
+    gathered = removed.groupBy(*_KEY).agg(F.sort_array(F.collect_set(covered)).alias("parts"))
+    return gathered.select(*_KEY, spans.alias("spans"))
 
 
 def _without(data: Column, spans: Column, whole_characters: bool) -> Column:

@@ -47,7 +47,7 @@ def result_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark remove a query's shuffle files when it ends. Left alone, they stay until some garbage collection."""
+    """Let Spark remove a query's shuffle files when it ends, and not only at some later garbage collection."""
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

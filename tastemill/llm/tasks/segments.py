@@ -95,7 +95,8 @@ def _single_windows(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     halves = np.frombuffer(b"".join([xxh3_128_digest(data[first : first + length]) for first in firsts]), np.int64)
     owners = segments.select(_PLACE[:2]).take(np.repeat(np.arange(len(segments)), n_windows))
     digests = to_binary(Ragged(halves, 2 * np.arange(len(firsts) + 1)))
-    return _segments(owners, ranges(segments["start"].to_numpy(), n_windows), np.ones(len(firsts)), halves[::2], digests)
+    starts = ranges(segments["start"].to_numpy(), n_windows)
+    return _segments(owners, starts, np.ones(len(firsts)), halves[::2], digests)
 
 
 def _settled(owners: pa.RecordBatch, starts: np.ndarray, n_windows: np.ndarray) -> pa.RecordBatch:
