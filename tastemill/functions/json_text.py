@@ -2,63 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Type names that ``schema_of_variant`` gives. An integer beyond 64 bits is a long DECIMAL.
-_TEXT_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
-_NUMBER = r"^(BIGINT|DOUBLE|DECIMAL)"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# What a text would need in order to close an array around it and go on.
+_MAY_LEAVE_ARRAY = r'\]\s*+(?:\}|,\s*+")'
+# A string's content; or a number, NaN included, that doesn't stand where a key does.
+_STRING_OR_NUMBER = (
+    r'(?s)"((?:[^"\\]++|\\.)*+)"?|(?<!\d)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN)(?!\s*+:)'
+)
 
-def parse_strictly(text: Column, value_type: str, allow_nan: bool = False) -> Column:
-    """The one JSON value in a text; null if the text is invalid, of another shape or the JSON ``null``."""
-
-    def value(envelope: Column) -> Column:
-        return F.when(_is_intact(envelope), F.get(envelope["found"], 0))
 
-    return _read_envelope(text, value_type, allow_nan, value)
+def parse_strictly(text: Column, value_type: str) -> Column:
+    """The one JSON value in a text; null if the text is invalid, of another shape or the JSON ``null``."""
+    return _read_envelope(text, value_type, lambda is_intact, value: F.when(is_intact, value))
 
 
 def is_json(text: Column) -> Column:
     """Whether a text is exactly one JSON value, of any type."""
-    return _read_envelope(text, "string", False, _is_intact)
+    return _read_envelope(text, "string", lambda is_intact, value: is_intact)
 
 
-def _read_envelope(text: Column, value_type: str, allow_nan: bool, read: Callable[[Column], Column]) -> Column:
-    """Parse the text inside an envelope, and apply ``read`` to that.
+def _read_envelope(text: Column, value_type: str, read: Callable[[Column, Column], Column]) -> Column:
+    """Parse the text inside an envelope, and apply ``read`` to whether that went well and to the value.
 
-    ``from_json`` ignores whatever follows the first value and lets objects and arrays stand
-    in for each other. Inside an envelope, both become errors that the parser reports.
+    ``from_json`` ignores whatever follows the first value and lets objects and arrays stand in for each
+    other. Inside an array, both become errors. A text that might close that array itself must also parse
+    inside an object, and no text can close both.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
-        f"found array<{value_type}>, closed boolean, error string",
-        {
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": str(allow_nan).lower(),
-            "columnNameOfCorruptRecord": "error",
-        },
-    )
-    # As a lambda's argument it is parsed once, however often ``read`` refers to it.
-    return F.transform(F.array(envelope), read)[0]
 
+    def check_and_read(own_text: Column, envelope: Column) -> Column:
+        fits_object = F.exists(F.array(_parse_enveloped(own_text, "string")), _is_closed)
+        stays_inside = ~own_text.rlike(_MAY_LEAVE_ARRAY) | fits_object
+        is_intact = _is_closed(envelope) & (F.array_size(envelope["found"]) == 1) & stays_inside
+        return read(is_intact.eqNullSafe(True), F.get(envelope["found"], 0))
+
+    in_array = _parse_enveloped(F.concat(F.lit("["), text, F.lit("]")), f"array<{value_type}>")
+    # As a lambda's argument it is parsed once, however often it is referred to.
+    return F.zip_with(F.array(text), F.array(in_array), check_and_read)[0]
 
-def _is_intact(envelope: Column) -> Column:
-    return (envelope["closed"] & envelope["error"].isNull() & (F.array_size(envelope["found"]) == 1)).eqNullSafe(True)
 
+def _parse_enveloped(text: Column, value_type: str) -> Column:
+    enveloped = F.concat(F.lit('{"found":'), text, F.lit(',"closed":true}'))
+    return F.from_json(enveloped, f"found {value_type}, closed boolean, error string", _OPTIONS)
 
-def as_id(variant: Column) -> Column:
-    """A JSON string, or the digits of a JSON integer; null for other values."""
-    return F.when(F.schema_of_variant(variant).rlike(_TEXT_OR_INTEGER), variant.try_cast("string"))
 
+def _is_closed(envelope: Column) -> Column:
+    return envelope["closed"] & envelope["error"].isNull()
 
-def as_float(variant: Column) -> Column:
+
+def object_fields(text: Column, names: Sequence[str]) -> Column:
+    """The named fields of a text that is one JSON object, in which a bare NaN is allowed; else null.
+
+    Read them with ``as_id``, ``as_float`` and ``as_long``. Spark's parser would round numbers and hide whether a
+    value was quoted. So first every string "x" is rewritten as ":x", and every number 1 as "1:".
+    """
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"')
+    fields = parse_strictly(marked, f"struct<{', '.join(f'`:{name}` string' for name in names)}>")
+    return fields.cast(f"struct<{', '.join(f'{name} string' for name in names)}>")
+
+
+def as_id(field: Column) -> Column:
+    """A JSON string, or the digits of a JSON integer of any length; null for other values."""
+    return F.when(field.startswith(":"), F.substr(field, F.lit(2))).when(field == "-0:", "0").otherwise(_integer(field))
+
+
+def as_float(field: Column) -> Column:
     """A JSON number; null for other values, quoted numbers included."""
-    return F.when(F.schema_of_variant(variant).rlike(_NUMBER), variant.try_cast("float"))
+    return F.when(~field.startswith(":"), F.rtrim(field, F.lit(":")).try_cast("float"))
 
 
-def as_long(variant: Column) -> Column:
+def as_long(field: Column) -> Column:
     """A JSON integer of 64 bits; null for other values."""
-    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("bigint"))
+    return _integer(field).try_cast("bigint")
+
+
+def _integer(field: Column) -> Column:
+    return F.when(field.rlike(r"\A-?\d++:"), F.rtrim(field, F.lit(":")))

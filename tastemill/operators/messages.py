@@ -60,8 +60,7 @@ def _decoded() -> Column:
         return F.struct(*[value.alias(name) for value, name in zip(values, ["well_formed", *RATING_COLUMNS])])
 
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    fields = ", ".join(f"{field}: variant" for field, _, _ in EVENT_SCHEMA)
-    parsed = F.array(json_text.parse_strictly(text, f"struct<{fields}>", allow_nan=True))
+    parsed = F.array(json_text.object_fields(text, [field for field, _, _ in EVENT_SCHEMA]))
     plain = F.when(text.rlike(_PLAIN_MESSAGE), F.transform(F.array(F.split(text, '"')), from_pieces))
     return plain.otherwise(F.transform(parsed, from_object))
 

@@ -3,20 +3,28 @@ import random
 
 import numpy as np
 
+from tastemill.operators import serving
 from tastemill.operators.messages import decode, encode
-from tastemill.schemas import RATINGS
+from tastemill.schemas import RATINGS, STORED_LISTS
 from tests.support import assert_same_rows
 
 # Values as they could stand in a payload, made up for the test. Many are deliberately corrupt.
 IDS = ['"U1"', '""', '" 07 "', '"é😋"', '"a,b: }"', r'"a\"b"', r'"a\\"', r'"\u0041"', '"tab\there"', "7", "7.5", "null"]
+IDS += ["1" * 40, "9" * 2000, "12345678901234567891.0", "-0", '"7:"', '":7"', "[1]", "{1: 2}", json.dumps('"' * 9000)]
 SCORES = ["4", "4.0", "0.1", "3.14159265358979312", "10", "-1", "04", "4.", "4e0", "NaN", '"4"', "true"]
+SCORES += ["Infinity", "-Infinity", "+INF", "-NaN", '"NaN"', '{"a":1,"a":2}', "4 5", "1e-3"]
 TIMES = ["0", "1735700000", "999999999999999999", "9223372036854775808", "-1", "01", "1.0", '"1"']
-ENDINGS = ["}"] * 8 + ["}\n", "} }", "", ',"Time": 5}', ",}"]
+ENDINGS = ["}"] * 8 + ["}\n", "} }", "", ',"Time": 5}', ",}", ',"x":[[1],"]}"]}']
+ENDINGS += ['}],"x":[1', '}],"closed":true} junk', '}],"found":[{}', '},"closed":true}', "},{}", '}"']
+
+
+def only_nan(constant):
+    return float(constant if constant == "NaN" else "not JSON")
 
 
 def read_with_python(payload):
     try:
-        event = json.loads(payload.decode())
+        event = json.loads(payload.decode(), parse_constant=only_nan)
     except ValueError:
         return False, None, None, None, None
     user, product = (str(event[key]) if type(event[key]) in (str, int) else None for key in ("UserId", "ProductId"))
@@ -47,6 +55,20 @@ def test_plain_and_nearly_plain_messages_read_as_a_json_parser_reads_them(spark)
     assert_same_rows(rows, [(body, *read_with_python(body)) for body in payloads])
 
 
+def test_bulk_and_single_lookups_agree_on_texts_that_are_nearly_json(spark):
+    # Deliberately corrupt lists, made up for the test.
+    entry = '{"item_index":1,"rating":4.5}'
+    invalid = [f'[{entry}]],"x":[', f'[{entry}]],"closed":true}} junk', f'[]],"found":[[{entry}]', f"[{entry}],[]"]
+    invalid += [f'[{entry}],"closed":true}}', '[{"rating":NaN}]', "", "[", f"[{entry}] x"]
+    statuses = {text: "invalid_json" for text in invalid} | {text: "empty" for text in ('{"a":[],"b":1}', "null", '"]}"')}
+    statuses[f'[{entry},{{"item_index":2,"tags":[],"x":[1]}}] '] = "success"
+    texts = list(statuses)
+    lists = spark.createDataFrame([(str(n), 0, None, text) for n, text in enumerate(texts)], STORED_LISTS)
+    answers = serving.answer_requests(lists.selectExpr("int(user_id) AS request_id", "user_id AS typed_id"), lists)
+    assert {texts[row.request_id]: row.status for row in answers.collect()} == statuses
+    assert {text: serving.response_for(lists, str(n))["status"] for n, text in enumerate(texts)} == statuses
+
+
 def test_ratings_survive_encoding_and_decoding(spark):
     ratings = [("U1", "P1", 4.5, 1), ('a"b\\', "\n\t", -1.0, -(2**63)), ("", "007", 1e-9, 0), ("😋", " é ", 3e38, None)]
     rows = spark.createDataFrame(ratings, RATINGS)
