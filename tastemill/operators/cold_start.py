@@ -25,7 +25,7 @@ from tastemill.operators.skew import lookup
 from tastemill.sources.workspace import scratch_table
 from tastemill.tasks.arrow import from_matrix, to_matrix
 
-FEATURE_TERMS = 512
+FEATURE_SLOTS = 1024
 TEXT_PENALTY = 1.0
 SOURCES = ["user_source", "product_source"]
 
@@ -34,43 +34,42 @@ def vectors_from_text(
     products: DataFrame,
     counts: DataFrame,
     teachers: DataFrame,
-    n_terms: int = FEATURE_TERMS,
+    n_slots: int = FEATURE_SLOTS,
     penalty: float = TEXT_PENALTY,
 ) -> DataFrame:
     """Add to ``products`` the ``features`` that their term ``counts`` predict; null without teachers.
 
-    A ridge regression is fitted to the ``features`` of ``teachers``. Its inputs are the square roots
-    of the shares that the teachers' ``n_terms`` most widespread words have in a product's text, so
-    texts of any length are on one scale.
+    A ridge regression is fitted to the ``features`` of ``teachers``. Every word is hashed to one of
+    ``n_slots`` inputs and to a sign, so the regression's size is fixed however many words there are. A word
+    adds the square root of its share in the product's text, which puts texts of any length on one scale.
     """
-    counts = scratch_table(counts)
-    spread = lookup(counts, teachers, ITEM.id, "left_semi").groupBy("term").count()
-    common = spread.orderBy(F.desc("count"), "term").limit(n_terms)
-    slots = common.agg(F.sort_array(F.collect_list("term")).alias("terms")).select(F.posexplode("terms"))
-    bags = counts.join(F.broadcast(slots.toDF("slot", "term")), "term").groupBy(ITEM.id)
-    bags = scratch_table(bags.agg(F.collect_list(F.struct("slot", "term_count")).alias("bag")))
+    code = F.xxhash64("term")
+    slots = counts.groupBy(ITEM.id, F.pmod(code, F.lit(n_slots)).alias("slot")).agg(
+        F.sum(F.signum(code) * F.sqrt("term_count")).alias("value"), F.sum("term_count").alias("n_words")
+    )
+    bags = scratch_table(slots.groupBy(ITEM.id).agg(F.collect_list(F.struct("slot", "value", "n_words")).alias("bag")))
 
     def inputs_and_targets(batch: pa.RecordBatch) -> np.ndarray:
-        return np.hstack([_inputs(batch["bag"], n_terms), to_matrix(batch["features"])])
+        return np.hstack([_inputs(batch["bag"], n_slots), to_matrix(batch["features"])])
 
     gram = gram_matrix(teachers.join(bags, ITEM.id, "left").select("bag", "features"), inputs_and_targets)
     if not gram.size:
         return products.withColumn("features", F.lit(None).cast("array<float>"))
-    width = n_terms + 1
-    penalties = np.diag([penalty] * n_terms + [0.0])
+    width = n_slots + 1
+    penalties = np.diag([penalty] * n_slots + [0.0])
     coefficients = np.linalg.solve(gram[:width, :width] + penalties, gram[:width, width:])
     schema = products.withColumn("features", F.lit(None).cast("array<float>")).schema
     described = products.join(bags, ITEM.id, "left").select(*products.columns, "bag")
     return described.mapInArrow(partial(_predict, coefficients=coefficients), schema)
 
 
-def _inputs(bags: pa.ListArray, n_terms: int) -> np.ndarray:
-    """The regression's inputs for each bag of term counts; the last one is the constant."""
-    entries = pc.list_flatten(bags)
-    counts = np.zeros((len(bags), n_terms))
-    counts[pc.list_parent_indices(bags).to_numpy(), entries.field("slot").to_numpy()] = entries.field("term_count")
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return np.column_stack([np.sqrt(shares), np.ones(len(bags))])
+def _inputs(bags: pa.ListArray, n_slots: int) -> np.ndarray:
+    """The regression's inputs for each bag of slots; the last one is the constant."""
+    rows, (slots, values, n_words) = pc.list_parent_indices(bags).to_numpy(), pc.list_flatten(bags).flatten()
+    inputs = np.zeros((len(bags), n_slots + 1))
+    inputs[rows, slots.to_numpy()] = values.to_numpy() / np.sqrt(np.bincount(rows, n_words))[rows]
+    inputs[:, -1] = 1
+    return inputs
 
 
 def _predict(batches: Iterator[pa.RecordBatch], coefficients: np.ndarray) -> Iterator[pa.RecordBatch]:

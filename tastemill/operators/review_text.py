@@ -14,8 +14,14 @@ PROFILE_TERMS = 10
 
 
 def distinct_texts(reviews: DataFrame) -> DataFrame:
-    """Product and text of each review that has both, once per review."""
-    return reviews.select("review_id", ITEM.id, "review_text").dropna().distinct().drop("review_id")
+    """Product and text of each review that has both, once per review.
+
+    Repeated reviews are found from the ids alone, and only their texts are compared.
+    """
+    texts = reviews.select("review_id", ITEM.id, "review_text").dropna()
+    repeated = scratch_table(reviews.groupBy("review_id").count().where("count > 1").drop("count"))
+    single, copied = (texts.join(repeated, "review_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct()).drop("review_id")
 
 
 def review_counts(reviews: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.functions.numbers import total
 from tastemill.model import ITEM
 from tastemill.operators.frames import stack
 from tastemill.operators.skew import lookup, top_per_group
@@ -14,23 +17,50 @@ from tastemill.tasks.arrow import sparse_dots
 NEIGHBOURS = 5
 
 _LINK = [ITEM.id, "neighbour_id"]
-_PROBE_TERMS = 6
-_LEADERS_PER_NEIGHBOUR = 2
+_PROBE_TERMS = 12
+_LEADERS_PER_NEIGHBOUR = 10
+_GUESSES_PER_NEIGHBOUR = 12
+_EFFORT_GROWTH = 1.5
+_PANEL_PRODUCTS = 64
 _BANDS_PER_DOUBLING = 8
 _REACH_LEVELS = 32
 _POSTINGS_PER_PAGE = 1024
 _MAX_TERMS_IN_A_ROW = 2048
 
 
-def text_neighbours(weights: DataFrame, known: DataFrame, count: int = NEIGHBOURS, quality: float = 0.9) -> DataFrame:
-    """For each product outside ``known``, the known ones with the most similar term weights.
+def text_neighbours(
+    weights: DataFrame, known: DataFrame, count: int = NEIGHBOURS, quality: float = 0.9, miss_rate: float = 0.04
+) -> DataFrame:
+    """For each product outside ``known``, known ones with similar term weights.
 
-    Every similarity is the true cosine, and at least ``quality`` times the best possible at its rank;
-    with 1 the search is exact. A first guess compares each product with the leaders of its strongest
-    terms. A second pass then checks every pair that a bound can't show to be within that guarantee.
+    Every similarity is the true cosine over all words, and all but about ``miss_rate`` of them are at least
+    ``quality`` times the best possible at their rank. Each product is compared with a fixed number of guesses,
+    so the work grows with the products. That number is only raised if it is too small for a random panel
+    of products, whose true neighbours are worked out in full.
+    """
+    terms = _UnitTerms(weights, known)
+    members = terms.cold.select(ITEM.id).distinct().orderBy(F.xxhash64(ITEM.id)).limit(_PANEL_PRODUCTS)
+    panel = scratch_table(terms.cold.join(F.broadcast(members), ITEM.id))
+    truth = scratch_table(_best(_partial_cosines(lookup(terms.postings, panel, "term")), count))
+    bars = truth.select(ITEM.id, "neighbour_rank", (F.col("similarity") * quality - 1e-9).alias("bar"))
+    effort, n_allowed = 1.0, miss_rate * truth.count()
+    while True:
+        found = _best(terms.cosines(_guesses(panel, terms.postings, count, effort)), count)
+        if found.join(bars, [ITEM.id, "neighbour_rank"]).where("similarity < bar").count() <= n_allowed:
+            return _best(terms.cosines(_guesses(terms.cold, terms.postings, count, effort)), count)
+        effort *= _EFFORT_GROWTH
+
+
+def guaranteed_text_neighbours(
+    weights: DataFrame, known: DataFrame, count: int = NEIGHBOURS, quality: float = 0.9
+) -> DataFrame:
+    """Like ``text_neighbours``, but every row reaches ``quality``; with 1 the search is exact.
+
+    After a first guess it checks every pair that a bound can't show to be within the guarantee. Among texts
+    of everyday words those pairs grow faster than the products, so this suits smaller catalogues.
     """
     terms = _UnitTerms(weights, known)
-    guesses = scratch_table(_first_guesses(terms.cold, terms.postings, count))
+    guesses = _guesses(terms.cold, terms.postings, count, effort=1)
     guessed = scratch_table(_best(terms.cosines(guesses), count))
     bars = guessed.where(F.col("neighbour_rank") == count).select(ITEM.id, (F.col("similarity") / quality).alias("bar"))
     rivals = scratch_table(_rivals(lookup(terms.cold, bars, ITEM.id), terms.postings).join(guesses, _LINK, "left_anti"))
@@ -85,29 +115,29 @@ class _UnitTerms:
             lookup(terms, links.select(end).distinct(), end, "left_semi")
             for terms, end in zip((self.cold, self.postings), _LINK)
         )
-        matched = links.join(cold, ITEM.id).join(postings, ["neighbour_id", "term"], "left")
-        return matched.groupBy(_LINK).agg(F.coalesce(F.sum(F.col("share") * F.col("its_share")), F.lit(0.0)))
+        return _partial_cosines(lookup(cold, links, ITEM.id).join(postings, ["neighbour_id", "term"], "left"))
+
+
+def _partial_cosines(matched: DataFrame) -> DataFrame:
+    return matched.groupBy(_LINK).agg(total(F.col("share") * F.col("its_share")).alias("similarity"))
 
 
-def _first_guesses(cold: DataFrame, postings: DataFrame, count: int) -> DataFrame:
-    """Links to the products that weigh a cold product's rare and strongest terms highest.
+def _guesses(cold: DataFrame, postings: DataFrame, count: int, effort: float) -> DataFrame:
+    """Each cold product's links to those that do best among the leaders of its strongest terms.
 
-    A product that shares words with too few others is also linked to the first known ids, to fill its list.
+    The first known ids come last, to fill the list of a product that shares words with too few others.
     """
-    leading = top_per_group(postings, ["term"], [F.desc("its_share"), "neighbour_id"], _LEADERS_PER_NEIGHBOUR * count)
-    leaders = scratch_table(leading.groupBy("term").agg(F.collect_list("neighbour_id").alias("leaders")))
-    is_rare = F.array_size("leaders") < count
-    frequent = lookup(cold, leaders.where(~is_rare), "term", "left_semi")
-    strongest = top_per_group(frequent, [ITEM.id], [F.desc("share"), "term"], _PROBE_TERMS)
-    strongest = scratch_table(strongest.select(ITEM.id, "term"))
+    n_leaders, n_guesses = (math.ceil(effort * count * n) for n in (_LEADERS_PER_NEIGHBOUR, _GUESSES_PER_NEIGHBOUR))
+    leading = top_per_group(postings, ["term"], [F.desc("its_share"), "neighbour_id"], n_leaders)
+    leader = F.struct("neighbour_id", "its_share")
+    leaders = scratch_table(leading.groupBy("term").agg(F.collect_list(leader).alias("leaders")))
+    shared = lookup(cold, leaders, "term", "left_semi")
+    strongest = top_per_group(shared, [ITEM.id], [F.desc("share"), "term"], math.ceil(effort * _PROBE_TERMS))
     first_ids = postings.select("neighbour_id").distinct().orderBy("neighbour_id").limit(count)
-    needy = cold.select(ITEM.id).distinct().join(strongest, ITEM.id, "left_anti")
-    lists = [
-        lookup(strongest, leaders, "term"),
-        lookup(cold, leaders.where(is_rare), "term"),
-        needy.withColumn("leaders", first_ids.agg(F.collect_list("neighbour_id")).scalar()),
-    ]
-    return stack(lists).select(ITEM.id, F.explode("leaders").alias("neighbour_id")).distinct()
+    fillers = first_ids.withColumn("its_share", F.lit(0.0)).agg(F.collect_list(leader)).scalar()
+    offers = stack([lookup(strongest, leaders, "term"), cold.select(ITEM.id).distinct().withColumn("leaders", fillers)])
+    promising = _best(_partial_cosines(offers.select(ITEM.id, "share", F.inline("leaders"))), n_guesses)
+    return scratch_table(promising.select(*_LINK))
 
 
 def _rivals(cold: DataFrame, postings: DataFrame) -> DataFrame:
