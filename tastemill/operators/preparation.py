@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import SEED, is_finite, uniform_draw
 from tastemill.model import ITEM, PAIR, USER
-from tastemill.operators.frames import stack
+from tastemill.operators.frames import cached, stack
 from tastemill.operators.skew import lookup
 from tastemill.sources.workspace import scratch_table
 
@@ -77,7 +77,8 @@ def keep_dense(ratings: DataFrame, min_user: int = MIN_RATINGS, min_product: int
     Adds the counts that decided, ``user_ratings`` and ``product_ratings``. The second step can
     leave a user below the limit again; ``dense_core`` goes on until nobody is.
     """
-    by_user = _with_enough(scratch_table(ratings), USER.id, "user_ratings", min_user)
+    with cached(ratings):
+        by_user = scratch_table(_with_enough(ratings, USER.id, "user_ratings", min_user))
     return _with_enough(by_user, ITEM.id, "product_ratings", min_product)
 
 

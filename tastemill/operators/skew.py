@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemill.sources.workspace import materialize
@@ -41,9 +41,13 @@ def top_per_group(
 
 def by_number(rows: DataFrame, group: str, n_groups: int) -> GroupedData:
     """Group rows by a number from 0, dealing the groups out in turn. Hashing would pile a few large ones up."""
-    spark = rows.sparkSession
+    return rows.repartitionById(task_count(rows.sparkSession, n_groups), group).groupBy(group)
+
+
+def task_count(spark: SparkSession, n_groups: int) -> int:
+    """A task for each group, as far as the session's shuffles have that many."""
     most_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionById(max(1, min(n_groups, most_tasks)), group).groupBy(group)
+    return max(1, min(n_groups, most_tasks))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -64,7 +68,18 @@ def over_earlier_rows(
     value: Column,
     name: str,
 ) -> DataFrame:
-    """Add ``combine(value)`` over the earlier rows with the same non-null keys; null for the first.
+    """Add ``combine(value)`` over the earlier rows with the same non-null keys; null for the first."""
+    return running_totals(rows, keys, order, combine, {name: value})
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    combine: Callable[[Column], Column],
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """``over_earlier_rows`` for several named values at once.
 
     ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. The rows are cut into even ranges of keys and
     order, so a hot key spans many tasks. Only a range's first and last key can reach into
@@ -75,14 +90,18 @@ def over_earlier_rows(
     piece = ["_range", *keys]
     key = F.struct(*keys)
     ends = ranged.groupBy("_range").agg(F.array(F.min(key), F.max(key)).alias("ends"))
+    carries = {name: f"_carried_{name}" for name in values}
     carried = (
         ranged.join(F.broadcast(ends.select("_range", F.inline("ends"))), piece, "left_semi")
         .groupBy(*piece)
-        .agg(combine(value).alias("_whole"))
-        .select(*piece, _before(combine(F.col("_whole")), keys, ["_range"]).alias("_carried"))
+        .agg(*[combine(value).alias(carries[name]) for name, value in values.items()])
+        .withColumns({carry: _before(combine(F.col(carry)), keys, ["_range"]) for carry in carries.values()})
     )
-    both = ranged.join(F.broadcast(carried), piece, "left").withColumn(name, _before(combine(value), piece, order))
-    return both.select(*rows.columns, _PAIRWISE[combine](F.col("_carried"), F.col(name)).alias(name))
+    totals = [
+        _PAIRWISE[combine](F.col(carries[name]), _before(combine(value), piece, order)).alias(name)
+        for name, value in values.items()
+    ]
+    return ranged.join(F.broadcast(carried), piece, "left").select(*rows.columns, *totals)
 
 
 def _before(aggregate: Column, keys: Sequence[str], order: Sequence[Column | str]) -> Column:

@@ -13,7 +13,8 @@ from tastemill.operators.preparation import is_train, training_ratings, with_spl
 from tastemill.plans import dataset_sql, preparation, training
 from tastemill.plans.dataset import Dataset
 from tastemill.sources.model_store import ModelStore
-from tests.support import assert_same_rows, kept_ratings, ridge, rms, select, served_vectors
+from tastemill.sources.workspace import materialize
+from tests.support import assert_same_rows, executed_plan, kept_ratings, ridge, rms, select, served_vectors
 
 QUICK_GRID = [AlsSettings(2, 0.1, 3), AlsSettings(2, 5.0, 3)]
 
@@ -57,11 +58,22 @@ def test_split_ignores_row_order_and_repeats(spark, odd_dir):
     assert_same_rows(with_split(training_ratings(shuffled)).collect(), with_split(training_ratings(reviews)).collect())
 
 
-@pytest.mark.parametrize("max_group", [10**6, 1], ids=["ordinary ids", "hot ids"])
-def test_fit_recovers_a_planted_matrix(planted, max_group):
-    model = factorisation.fit(planted.where(is_train()), AlsSettings(rank=2, reg_param=0.01), max_group)
-    assert dict(model.user_factors.dtypes)["features"] == "array<float>"
-    assert evaluation.rmse(planted.ratings.where(~is_train()), model.vectors()) < 0.1
+def test_fit_recovers_a_planted_matrix_with_the_same_vectors_whether_or_not_ids_are_split(planted):
+    train, settings = planted.where(is_train()), AlsSettings(rank=2, reg_param=0.01)
+    whole, split = (factorisation.fit(train, settings, max_group_rows) for max_group_rows in (10**6, 25))
+    for model in (whole, split):
+        assert dict(model.user_factors.dtypes)["features"] == "array<float>"
+        assert evaluation.rmse(planted.ratings.where(~is_train()), model.vectors()) < 0.1
+    assert_same_rows(split.user_factors.collect(), whole.user_factors.collect(), 1e-5)
+    assert_same_rows(split.item_factors.collect(), whole.item_factors.collect(), 1e-5)
+
+
+def test_half_a_step_shuffles_the_vectors_and_nothing_else(planted):
+    grid = [AlsSettings(rank=2)]
+    with factorisation._solvers(planted.ratings, [USER.index, ITEM.index], grid) as (for_users, for_items):
+        users = materialize(for_users.solve(factorisation.seeded_start(planted.ratings, ITEM.index, grid)))
+        down_to_the_ratings, found, _ = executed_plan(for_items.solve(users)).partition("InMemoryTableScan")
+    assert found and down_to_the_ratings.count("Exchange") == 1 and "Join" not in down_to_the_ratings
 
 
 def plain_fit(ratings, items, settings):
