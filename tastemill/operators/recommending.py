@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.numbers import total, uniform_draw
 from tastemill.functions.vectors import dot, is_zero, unit_length
 from tastemill.model import ITEM, USER, Vectors
+from tastemill.operators.frames import stack
 from tastemill.operators.preparation import is_like
 from tastemill.operators.search import build_index, ranked_rows
 from tastemill.operators.skew import lookup, number_rows, top_per_group
-from tastemill.sources.workspace import materialize
+from tastemill.sources.workspace import materialize, scratch_table
 from tastemill.tasks.cells import Cosine
 
 LIST_LENGTH = 5
@@ -61,26 +64,34 @@ def with_reasons(offers: DataFrame, ratings: DataFrame, products: DataFrame) ->
 
 
 def near_top_products(
-    vectors: Vectors, count: int = LIST_LENGTH, miss_rate: float = 0.03, panel_size: int = 1024
+    vectors: Vectors, count: int = LIST_LENGTH, miss_rate: float = 0.03, panel_size: int = 64
 ) -> DataFrame:
-    """Like ``top_products``, but from a shortlist that lacks about ``miss_rate`` of the true entries at most.
+    """Like ``top_products``, but from a ``shortlist`` that lacks about ``miss_rate`` of the true entries at most."""
+    users = scratch_table(vectors.users)
+    listed = shortlist(Vectors(users, vectors.items), count, miss_rate, panel_size)
+    return top_products(Vectors(users, vectors.items.join(listed, ITEM.id, "left_semi")), count)
+
+
+def shortlist(vectors: Vectors, count: int, miss_rate: float, panel_size: int) -> DataFrame:
+    """The ids of the few products that nearly all lists are drawn from.
 
-    Lists are drawn from few products. So a random panel of users is searched exactly, to twice the
-    depth, and what it is shown becomes the shortlist. An entry whose product no other member was
-    shown would have been missed for an outsider, which estimates the error (Good-Turing). The panel
-    grows until the estimate is low enough, at worst to all users.
+    A random panel of users is searched exactly, to twice the depth, and what it is shown is listed. An entry
+    whose product no other member was shown would have been missed for an outsider, which estimates the error
+    (Good-Turing). New members join until the estimate, with a margin, is low enough; nobody is searched twice.
+    A product can be such an entry only once, so the panel's size depends on the variety of tastes and not
+    on the number of users.
     """
-    users, index = materialize(vectors.users), build_index(vectors.items)
-    n_users = users.count()
-    while panel_size < n_users:
-        panel = users.where(uniform_draw("panel", USER.id) < panel_size / n_users)
-        shown = as_rows(index.search(panel, 2 * count)).groupBy(ITEM.id)
-        shown = materialize(shown.agg(F.count("*").alias("shown"), F.count_if(F.col("rec_rank") <= count).alias("top")))
-        lone, entries = shown.agg(total(F.when(F.col("shown") == 1, F.col("top"))), total("top")).first()
-        if entries and lone <= miss_rate * entries:
-            return top_products(Vectors(users, vectors.items.join(shown, ITEM.id, "left_semi")), count)
-        panel_size *= 4
-    return index.search(users, count)
+    index, n_users, place = build_index(vectors.items), vectors.users.count(), uniform_draw("panel", USER.id)
+    entries, n_members = [], 0
+    while True:
+        joining = vectors.users.where((place * n_users >= n_members) & (place * n_users < panel_size))
+        entries.append(scratch_table(as_rows(index.search(joining, 2 * count)).select(ITEM.id, "rec_rank")))
+        times = F.count("*").alias("shown"), F.count_if(F.col("rec_rank") <= count).alias("top")
+        shown = stack(entries).groupBy(ITEM.id).agg(*times)
+        lone, top = shown.agg(total(F.when(F.col("shown") == 1, F.col("top"))), total("top")).first()
+        if lone + 2 * math.sqrt(lone + 1) <= miss_rate * top or panel_size >= n_users:
+            return shown.select(ITEM.id)
+        n_members, panel_size = panel_size, 3 * panel_size
 
 
 def most_liked_unseen(users: DataFrame, ratings: DataFrame, seen: DataFrame, count: int = LIST_LENGTH) -> DataFrame:

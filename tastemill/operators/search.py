@@ -1,7 +1,7 @@
 """Exact top-k search among vectors, without forming the pairs of queries and candidates.
 
-Candidates that are measured to fit one tile are broadcast. Larger sets stay distributed, divided
-into cells, and a query is sent only to the cells whose bound shows that they could improve its list.
+Candidates are made ready in tiles of bounded size, once. A single tile is broadcast. Several stay on the
+executors, and blocks of queries are sent to them for one pass of matrix products.
 """
 
 from __future__ import annotations
@@ -11,31 +11,23 @@ import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tastemill.functions.numbers import total, uniform_draw
-from tastemill.functions.vectors import is_zero
-from tastemill.operators.skew import by_number, lookup, top_per_group
-from tastemill.sources.workspace import materialize, scratch_table
-from tastemill.tasks.arrow import to_lists, to_matrix
-from tastemill.tasks.cells import Cells, DotProduct, Measure
+from tastemill.functions.numbers import total
+from tastemill.operators.skew import by_number, top_per_group
+from tastemill.sources.workspace import materialize
+from tastemill.tasks.cells import DotProduct, Measure
 from tastemill.tasks.tile import Tile
 
 TILE_BYTES = 64 * 2**20
-QUERIES_PER_TASK = 100_000
+QUERIES_PER_BLOCK = 20_000
 
-_MAX_DEPTH = 14
-_LEADING_TIES = 32
-_SAMPLE_PER_CELL = 32
-_SAMPLE_BYTES = 128 * 2**20
-_BOUNDS_PER_CALL = 4_000_000
 _MIN_CANDIDATES_TO_SPREAD = 2048
-_MIN_QUERIES_PER_TASK = 20_000
 
 
 class VectorIndex(ABC):
@@ -55,21 +47,22 @@ class VectorIndex(ABC):
         query id and candidate id that must not be returned.
         """
 
+    def hold(self) -> VectorIndex:
+        """Keep the candidates in the executors' memory for many searches, until ``release``."""
+        return self
+
     def release(self) -> None:
         """Free the executors' memory. The index stays usable."""
 
     def _answer_type(self, queries: DataFrame) -> StructType:
         return _without_features(queries).add("best", self._best_type)
 
-    def _nothing(self) -> Column:
-        return F.array().cast(self._best_type)
-
 
 def build_index(
     candidates: DataFrame,
     measure: Measure = DotProduct,
     tile_bytes: int = TILE_BYTES,
-    queries_per_task: int = QUERIES_PER_TASK,
+    queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> VectorIndex:
     """Index rows that have a unique id in their first column, other short labels, and ``features``."""
     labels = [F.col(name).cast("string") for name in candidates.columns if name != "features"]
@@ -79,7 +72,7 @@ def build_index(
         return _EmptyIndex(candidates)
     if n_bytes <= tile_bytes:
         return _BroadcastIndex(candidates, measure, n_rows)
-    return _CellIndex(candidates, measure, n_rows, n_bytes / n_rows, tile_bytes, queries_per_task)
+    return _TiledIndex(candidates, measure, math.ceil(n_bytes / tile_bytes), queries_per_block)
 
 
 def ranked_rows(answers: DataFrame, rank: str, score: str) -> DataFrame:
@@ -95,7 +88,7 @@ def _without_features(rows: DataFrame) -> StructType:
 
 class _EmptyIndex(VectorIndex):
     def search(self, queries: DataFrame, count: int, hidden: DataFrame | None = None) -> DataFrame:
-        return queries.drop("features").withColumn("best", self._nothing())
+        return queries.drop("features").withColumn("best", F.array().cast(self._best_type))
 
 
 class _BroadcastIndex(VectorIndex):
@@ -128,146 +121,57 @@ class _BroadcastIndex(VectorIndex):
         self._tile.unpersist()
 
 
-class _CellIndex(VectorIndex):
-    """Candidates by cell. Crowded cells are split into parts, and much-visited ones into lanes.
+class _TiledIndex(VectorIndex):
+    """Each tile lies in a *slot*, a partition of its own; in several if there are fewer tiles than cores."""
 
-    A task gets one part and one lane, so both of its inputs are bounded. Only tables with one
-    row per cell are broadcast or collected, and ``_MAX_DEPTH`` limits the cells.
+    def __init__(self, candidates: DataFrame, measure: Measure, least_tiles: int, queries_per_block: int):
+        super().__init__(candidates)
+        cores = candidates.sparkSession.sparkContext.defaultParallelism
+        self._n_tiles, self._queries_per_block = max(least_tiles, min(4 * least_tiles, cores)), queries_per_block
+        self._copies = max(1, cores // self._n_tiles)
+        self._tile_number = F.pmod(F.xxhash64(self._id), F.lit(self._n_tiles)).cast("int")
 
-    No bound separates ties, but they go to the smallest ids. So of equal vectors only the
-    ``_LEADING_TIES`` are in their cell; the rest are in a spare cell, for the queries that use those up.
-    A zero query ties on everything, and finds the smallest ids of all in cell 0, where it starts.
-    """
+        def prepare(rows: pa.Table) -> pa.Table:
+            ready = cloudpickle.dumps(Tile(rows.drop_columns("tile"), measure))
+            return pa.table({"tile": rows["tile"][:1], "ready": [ready]})
 
-    def __init__(
-        self,
-        candidates: DataFrame,
-        measure: Measure,
-        n_rows: int,
-        row_bytes: float,
-        tile_bytes: int,
-        queries_per_task: int,
-    ):
-        super().__init__(candidates)
-        self._measure, self._queries_per_task = measure, queries_per_task
-        tile_rows = math.ceil(tile_bytes / row_bytes)
-        depth = min(_MAX_DEPTH, (n_rows // tile_rows).bit_length())
-        sample_rows = min(max(4096, _SAMPLE_PER_CELL * 2**depth), math.ceil(_SAMPLE_BYTES / row_bytes))
-        sample = candidates.where(uniform_draw("cells", self._id) < sample_rows / n_rows).select("features").toArrow()
-        self._cells = Cells(measure, measure.prepare(to_matrix(sample["features"])), depth)
-        self._smallest_ids = [row[0] for row in candidates.select(self._id).orderBy(self._id).take(_LEADING_TIES)]
-        # Stored by cell, so that a search reads only the cells it visits.
-        placed = scratch_table(self._with_cell(candidates).hint("rebalance", "cell").sortWithinPartitions("cell"))
-        self._parts = materialize(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("parts")))
-        part = F.pmod(F.xxhash64(self._id), "parts")
-        self._tiles = placed.join(F.broadcast(self._parts), "cell").withColumn("part", part)
+        dealt = by_number(candidates.withColumn("tile", self._tile_number), "tile", self._n_tiles)
+        tiles = materialize(dealt.applyInArrow(prepare, "tile int, ready binary"))
+        copies = tiles.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(self._copies))))
+        self._slots = self._in_slots(copies).sortWithinPartitions("slot")
 
     def search(self, queries: DataFrame, count: int, hidden: DataFrame | None = None) -> DataFrame:
-        query_id, starts = queries.columns[0], queries.withColumn("hidden_ties", F.lit(0))
-        if hidden is not None:
-            hidden = materialize(lookup(hidden, self._tiles.select(self._id, "cell", "part", "tie_no"), self._id))
-            ties = hidden.groupBy(query_id).agg(F.count_distinct("tie_no").alias("hidden_ties"))
-            starts = queries.join(ties, query_id, "left").fillna(0, ["hidden_ties"])
-            hidden = hidden.groupBy(query_id, "cell", "part").agg(F.collect_set(self._id).alias("hidden"))
-        starts = materialize(starts.withColumns({"cell": self._most_promising_cell(), "floor": F.lit(-math.inf)}))
-        first = self._with_best(starts, self._visit(starts, hidden, count), count)
-        first = first.withColumn("floor", F.coalesce(F.get("best", count - 1)["score"], "floor"))
-        first = materialize(first.withColumn("open_cells", self._open_cells()))
-        visits = first.select(query_id, "features", "floor", F.explode(self._cells_left(count)).alias("cell"))
-        found = self._visit(visits, hidden, count).unionByName(first.select(query_id, "best"))
-        return self._with_best(first.select(*queries.columns).drop("features"), found, count)
-
-    def _with_cell(self, candidates: DataFrame) -> DataFrame:
-        """Add ``cell``, and ``tie_no``, the place among equal vectors, which is null for spare ones."""
-        cells = self._cells
-
-        def locate(features: pa.Array) -> pa.Array:
-            return pa.array(cells.locate(cells.measure.prepare(to_matrix(features))))
-
-        leading = top_per_group(candidates, ["features"], [self._id], _LEADING_TIES, "tie_no")
-        located = candidates.withColumn("cell", F.arrow_udf(locate, "bigint")("features"))
-        cell = F.when(F.col("tie_no").isNull(), F.col("cell") + len(cells))
-        if self._measure is DotProduct:
-            cell = cell.when(F.col(self._id).isin(self._smallest_ids), 0)
-        numbered = located.join(leading.select(self._id, "tie_no"), self._id, "left")
-        return numbered.withColumn("cell", cell.otherwise(F.col("cell")))
-
-    def _cells_left(self, count: int) -> Column:
-        """The cells that a query must still visit after its first one; null if there are none."""
-        is_settled = is_zero("features") & F.get("best", count - 1)[self._id].isin(self._smallest_ids)
-        others = F.array_remove("open_cells", F.col("cell"))
-        spares = F.transform("open_cells", lambda cell: cell + len(self._cells))
-        needs_spares = F.col("hidden_ties") + count > _LEADING_TIES
-        return F.when(is_settled, None).when(needs_spares, F.concat(others, spares)).otherwise(others)
-
-    def _most_promising_cell(self) -> Column:
-        cells = self._cells
-
-        def choose(features: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([bounds.argmax(axis=1) for _, bounds in _ceilings(cells, features)]))
-
-        return F.arrow_udf(choose, "bigint")("features")
-
-    def _open_cells(self) -> Column:
-        """The cells that could hold something that reaches a query's ``floor``."""
-        cells = self._cells
-
-        def choose(features: pa.Array, floors: pa.Array) -> pa.Array:
-            masks = (bounds >= floors.to_numpy()[rows, None] for rows, bounds in _ceilings(cells, features))
-            return pa.concat_arrays([to_lists(mask.nonzero()[1], mask.sum(axis=1)) for mask in masks])
-
-        return F.arrow_udf(choose, "array<bigint>")("features", "floor")
-
-    def _visit(self, visits: DataFrame, hidden: DataFrame | None, count: int) -> DataFrame:
-        """For rows of query id, ``features``, ``floor`` and ``cell``: the ``best`` in each part of that cell."""
-        query_id, measure, spark = visits.columns[0], self._measure, visits.sparkSession
-        cells, n_groups = self._divide(visits)
-        layout = F.broadcast(spark.createDataFrame(cells))
-        is_visited = F.col("cell").isin(cells["cell"].to_pylist())
-
-        def every(limit: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(limit) - 1))
-
-        def grouped(rows: DataFrame, columns: list[str]) -> GroupedData:
-            group = (F.col("first_group") + F.col("part") * F.col("lanes") + F.col("lane")).cast("int")
-            rows = rows.select(*[F.col(name).alias(name) for name in columns], group.alias("group"))
-            return by_number(rows, "group", n_groups)
-
-        def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            if not queries.num_rows or not candidates.num_rows:
-                return pa.table({})
-            return Tile(candidates.drop_columns("group"), measure).answer(queries.drop_columns("group"), count)
-
-        asking, asked = visits.join(layout, "cell").withColumn("part", every("parts")), [query_id, "features", "floor"]
-        asking = asking.withColumn("lane", F.pmod(F.xxhash64(query_id), "lanes"))
+        query_id, kept = queries.columns[0], _without_features(queries).names
+        n_blocks = self._copies * (queries.count() // (self._copies * self._queries_per_block) + 1)
+        block = F.pmod(F.xxhash64(query_id), F.lit(n_blocks)).cast("int").alias("block")
+        visits = queries.groupBy(block).agg(F.collect_list(F.struct(*queries.columns)).alias("queries"))
+        visits = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(self._n_tiles - 1))))
         if hidden is not None:
-            asking = asking.join(hidden.where(is_visited), [query_id, "cell", "part"], "left")
-            asked.append("hidden")
-        tiles = self._tiles.where(is_visited).join(layout, "cell").withColumn("lane", every("lanes"))
-        groups = grouped(asking, asked).cogroup(grouped(tiles, self._candidates.columns))
-        return groups.applyInArrow(answer, self._answer_type(visits.select(query_id)))
-
-    def _divide(self, visits: DataFrame) -> tuple[pa.Table, int]:
-        """The visited cells with their ``parts`` and ``lanes``, whose pairs are numbered from ``first_group``."""
-        cells = visits.groupBy("cell").count().join(self._parts, "cell").toArrow()
-        n_visits, parts = cells["count"].to_numpy(), cells["parts"].to_numpy()
-        per_core = (n_visits @ parts) / visits.sparkSession.sparkContext.defaultParallelism
-        lanes = np.ceil(n_visits / min(self._queries_per_task, max(per_core, _MIN_QUERIES_PER_TASK))).astype(np.int64)
-        groups = parts * lanes
-        layout = {"cell": cells["cell"], "parts": parts, "lanes": lanes, "first_group": groups.cumsum() - groups}
-        return pa.table(layout), int(groups.sum())
-
-    def _with_best(self, queries: DataFrame, partial_lists: DataFrame, count: int) -> DataFrame:
-        query_id = queries.columns[0]
-        entries = partial_lists.select(query_id, F.explode("best").alias("entry"))
-        top = top_per_group(entries, [query_id], [F.desc("entry.score"), f"entry.{self._id}"], count)
-        lists = top.groupBy(query_id).agg(F.sort_array(F.collect_list(F.struct("rank", "entry"))).alias("best"))
-        return queries.join(lists, query_id, "left").withColumn("best", F.coalesce("best.entry", self._nothing()))
-
-
-def _ceilings(cells: Cells, features: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
-    """The queries' bounds for all cells, a few queries at a time to limit memory."""
-    queries, step = cells.measure.prepare(to_matrix(features)), _BOUNDS_PER_CALL // len(cells)
-    for start in range(0, len(queries), step):
-        rows = slice(start, start + step)
-        yield rows, cells.ceilings(queries[rows])
+            sets = hidden.groupBy(query_id, self._tile_number.alias("tile")).agg(F.collect_set(self._id).alias("ids"))
+            per_visit = sets.groupBy(block, "tile").agg(F.collect_list(F.struct(query_id, "ids")).alias("hidden"))
+            visits = visits.join(per_visit, ["block", "tile"], "left")
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for visit in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+                asking = pa.Table.from_struct_array(visit["queries"].flatten())
+                if "hidden" in visit.column_names:
+                    hiding, ids = visit["hidden"].flatten().flatten()
+                    asking = asking.append_column("hidden", ids.take(pc.index_in(asking[query_id], hiding)))
+                yield from pickle.loads(visit["ready"][0].as_buffer()).answer(asking, count).to_batches()
+
+        met = self._in_slots(visits).join(self._slots.hint("merge"), "slot")
+        found = met.mapInArrow(answer, self._answer_type(queries)).select(*kept, F.explode_outer("best").alias("entry"))
+        top = top_per_group(found, [query_id], [F.desc("entry.score"), f"entry.{self._id}"], count)
+        in_order = F.sort_array(F.collect_list(F.struct("rank", "entry")))["entry"]
+        return top.groupBy(*kept).agg(F.array_compact(in_order).alias("best"))
+
+    def hold(self) -> VectorIndex:
+        self._slots.persist().count()
+        return self
+
+    def release(self) -> None:
+        self._slots.unpersist()
+
+    def _in_slots(self, rows: DataFrame) -> DataFrame:
+        slot = F.col("tile") * self._copies + F.col("block") % self._copies
+        return rows.withColumn("slot", slot).drop("tile", "block").repartitionById(self._n_tiles * self._copies, "slot")

@@ -34,7 +34,7 @@ class _ReadyModel:
     def __init__(self, model: Model):
         vectors = model.vectors()
         self.model = model
-        self.products = build_index(vectors.items)
+        self.products = build_index(vectors.items).hold()
         self.users = StaticTable(vectors.users, USER.id)
 
     def release(self) -> None:

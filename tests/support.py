@@ -9,6 +9,8 @@ import numpy as np
 
 from tastemill.plans import dataset_sql
 from tastemill.schemas import INPUT_TABLES
+from tastemill.sources.locations import Location
+from tastemill.sources.workspace import shared_folder
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -62,6 +64,26 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows):
+    """How many rows the Parquet readers of a query that has run have decoded."""
+
+    def below(node):
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        return sum(below(children.apply(number)) for number in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def checkpoints(spark):
+    """The checkpoints and scratch tables in the session's shared folder."""
+    folder = Location(spark, shared_folder(spark))
+    return {*Location(spark, spark.sparkContext.getCheckpointDir()).names(), *(folder / "tastemill").names()}
+
+
 def kept_ratings(data_dir):
     return select(data_dir, f"WITH {dataset_sql.KEPT_RATINGS} SELECT user_id, product_id, score FROM kept")
 

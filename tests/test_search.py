@@ -3,17 +3,18 @@ import pyarrow as pa
 import pytest
 
 from tastemill.model import Vectors
-from tastemill.operators import recommending, search
+from tastemill.operators import recommending
 from tastemill.operators.search import build_index, ranked_rows
 from tastemill.plans import dataset_sql
+from tastemill.plans.dataset import Dataset
 from tastemill.plans.recommending import approximate_top_five, stream_fold_in_top_five
 from tastemill.tasks.arrow import from_matrix
 from tastemill.tasks.cells import Cells, Cosine, DotProduct
 from tastemill.tasks.tile import Tile
-from tests.support import assert_same_rows, executed_plan, ridge, select, served_vectors, top_rows
+from tests.support import assert_same_rows, checkpoints, executed_plan, ridge, select, served_vectors, top_rows
 
 both_layouts = pytest.mark.parametrize(
-    "limits", [{}, {"tile_bytes": 2000, "queries_per_task": 15}], ids=["broadcast", "distributed"]
+    "limits", [{}, {"tile_bytes": 2000, "queries_per_block": 15}], ids=["broadcast", "distributed"]
 )
 
 
@@ -42,7 +43,7 @@ def test_search_equals_scoring_every_pair(spark, space, limits):
     answers = build_index(frame(spark, products, "product_id"), **limits).search(frame(spark, users, "user_id"), 5)
     rows = ranked_rows(answers, "rank", "score")
     plan = executed_plan(rows)
-    assert ("FlatMapCoGroupsInArrow" in plan) == bool(limits)
+    assert ("SortMergeJoin [slot" in plan) == bool(limits)
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert_same_rows(rows.collect(), top_rows(users, products))
 
@@ -73,20 +74,32 @@ def test_a_list_may_be_longer_than_the_leading_ties(spark, space, limits):
     assert_same_rows(ranked_rows(answers, "rank", "score").collect(), top_rows(users, products, 60))
 
 
-def test_ties_do_not_send_queries_through_all_copies_or_all_cells(spark, space, monkeypatch):
+def test_thousands_of_ties_in_many_tiles_go_to_the_smallest_ids(spark, space):
     products = {**space[1], **{f"copy{n:04}": np.full(5, 9.0) for n in range(3000)}}
     users = {"fan": np.ones(5), "zero": np.zeros(5)}
-    index, compared = build_index(frame(spark, products, "product_id"), tile_bytes=20_000), []
-    visit = search._CellIndex._visit
+    index = build_index(frame(spark, products, "product_id"), tile_bytes=20_000)
+    answers = index.search(frame(spark, users, "user_id"), 5)
+    assert_same_rows(ranked_rows(answers, "rank", "score").collect(), top_rows(users, products))
 
-    def counting_visit(self, visits, hidden, count):
-        compared.extend(row.user_id for row in visits.join(self._tiles, "cell").select("user_id").collect())
-        return visit(self, visits, hidden, count)
 
-    monkeypatch.setattr(search._CellIndex, "_visit", counting_visit)
-    answers = index.search(frame(spark, users, "user_id"), 5)
+@pytest.mark.parametrize(("rank", "cores"), [(50, 2), (100, 30)], ids=["rank 50", "rank 100, tiles in several slots"])
+def test_tiles_are_exact_at_the_ranks_that_tuning_chooses(spark, monkeypatch, rank, cores):
+    draw = np.random.default_rng(rank)
+    users, products = ({f"{side}{n}": draw.normal(size=rank) for n in range(size)} for side, size in (("u", 40), ("p", 400)))
+    asking, candidates = frame(spark, users, "user_id"), frame(spark, products, "product_id")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    answers = build_index(candidates, tile_bytes=4000 * rank, queries_per_block=7).search(asking, 5)
     assert_same_rows(ranked_rows(answers, "rank", "score").collect(), top_rows(users, products))
-    assert max(map(compared.count, users)) < len(products) / 10
+
+
+def test_a_search_in_held_tiles_neither_moves_them_nor_stores_anything(spark, space):
+    index = build_index(frame(spark, space[1], "product_id"), tile_bytes=9000).hold()
+    before = checkpoints(spark)
+    plan = executed_plan(index.search(frame(spark, space[0], "user_id"), 5))
+    index.release()
+    last_of_the_queries, found, _ = plan.rpartition("Scan ExistingRDD[user_id")[2].partition("InMemoryTableScan")
+    assert found and "Exchange" not in last_of_the_queries and "Sort [" not in last_of_the_queries
+    assert checkpoints(spark) <= before
 
 
 @both_layouts
@@ -140,10 +153,20 @@ def share_reaching_the_true_top(rows, users, products):
     return np.mean([row.rating >= fifth_best[row.user_id] - 1e-9 for row in rows])
 
 
-def test_approximate_lists_are_nearly_the_best(spark, large_sample_dir):
-    rows = approximate_top_five(spark, large_sample_dir).collect()
-    assert share_reaching_the_true_top(rows, *served_vectors(large_sample_dir)) >= 0.95
-    assert sorted(approximate_top_five(spark, large_sample_dir).collect()) == sorted(rows)
+@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
+def test_approximate_lists_are_nearly_the_best(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = approximate_top_five(spark, data_dir).collect()
+    assert share_reaching_the_true_top(rows, *served_vectors(data_dir)) >= 0.95
+    assert sorted(approximate_top_five(spark, data_dir).collect()) == sorted(rows)
+
+
+def test_a_short_list_serves_a_model_of_rank_50(spark, large_sample_dir):
+    vectors = Dataset(spark, large_sample_dir).staged_vectors()
+    users, products = ({key: np.array(vector) for key, vector in side.collect()} for side in (vectors.users, vectors.items))
+    rows = recommending.as_rows(recommending.near_top_products(vectors)).collect()
+    assert 0.95 <= share_reaching_the_true_top(rows, users, products) < 1
+    assert len({row.product_id for row in rows}) < len(products) / 3
 
 
 def test_the_panel_grows_when_tastes_are_too_varied_for_a_short_list(spark):
