@@ -20,7 +20,7 @@ from tastemill.operators.skew import lookup
 from tastemill.sources.locations import Location, OwnLocation
 
 SEED_BATCH = -1
-MAX_PUSHED_KEYS = 1000
+KEY_BUCKETS = 2**16
 
 
 class BatchSink(Protocol):
@@ -181,14 +181,6 @@ class BatchTable(_Table):
     def read(self) -> DataFrame:
         return self._read(self._parts())
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The rows with the given distinct keys. A few keys are pushed into the scan; more are joined."""
-        (column,) = keys.columns
-        few = [row[0] for row in keys.take(MAX_PUSHED_KEYS + 1)]
-        if len(few) <= MAX_PUSHED_KEYS:
-            return self._read(self._parts(), lambda rows: rows.where(F.col(column).isin(few)))
-        return self._read(self._parts(), lambda rows: lookup(rows, keys, column, "left_semi"))
-
     def _read(self, parts: list[_Part], select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         if not parts:
             return literal_rows(self.spark, [], self._schema)
@@ -239,6 +231,34 @@ class BatchTable(_Table):
                 self._own_data.pop(part).remove()
 
 
+class BucketedTable(BatchTable):
+    """A ``BatchTable`` from which a batch reads the rows of its own keys, and little else.
+
+    Rows are stored in the order of a hash ``bucket`` of their ``key``. A read names its buckets, of which
+    there are at most ``KEY_BUCKETS``, and Parquet skips the row groups that hold none of them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], key: Sequence[str]
+    ):
+        self._key, self._bucket = list(key), F.pmod(F.hash(*key), F.lit(KEY_BUCKETS))
+
+        def merge_with_bucket(rows: DataFrame) -> DataFrame:
+            return merge(rows).withColumn("bucket", self._bucket)
+
+        super().__init__(spark, path, f"{schema}, bucket int", merge_with_bucket, ["bucket", *StructType.fromDDL(schema).names])
+
+    def read(self) -> DataFrame:
+        return super().read().drop("bucket")
+
+    def read_keys(self, batch: DataFrame) -> DataFrame:
+        """The rows whose key occurs in the batch."""
+        buckets = ", ".join(str(bucket) for (bucket,) in batch.select(self._bucket).distinct().collect())
+        keys, is_wanted = batch.select(*self._key).distinct(), f"bucket IN ({buckets or 'NULL'})"
+        found = self._read(self._parts(), lambda rows: lookup(rows.where(is_wanted), keys, self._key, "left_semi"))
+        return found.drop("bucket")
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The given columns of plain Parquet data, or of the committed, unmerged parts of a table above."""
     table = _Table(spark, path)
