@@ -19,7 +19,7 @@ from tastemill.operators import review_records, serving, tuning
 from tastemill.operators.recommending import LIST_LENGTH
 from tastemill.plans.catalogue import all_queries
 from tastemill.session import build_session
-from tastemill.sources.database import DEFAULT_TABLE, DatabaseTable
+from tastemill.sources.database import CONNECTIONS, DEFAULT_TABLE, DatabaseTable, read_plain_lists
 from tastemill.sources.model_store import ModelStore, read_mllib_model
 from tastemill.sources.review_files import read_csv_files
 from tastemill.sources.tables import BatchSink, BatchTable, SnapshotTable, read_table
@@ -52,11 +52,13 @@ def _ratings(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _results(spark: SparkSession, args: Arguments) -> BatchSink:
     if args.results.startswith("jdbc:"):
-        return DatabaseTable(spark, args.results, args.table, args.database_options, RESULTS)
+        return DatabaseTable(spark, args.results, args.table, args.database_options, RESULTS, args.connections)
     return BatchTable(spark, args.results, RESULTS, cluster_by=[USER.id])
 
 
 def _stored_lists(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.plain:
+        return read_plain_lists(spark, args.results, args.table, args.database_options, args.connections)
     if args.results.startswith("jdbc:"):
         return _results(spark, args).read()
     return read_table(spark, args.results, serving.OWN_LISTS)
@@ -75,7 +77,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _replay(spark: SparkSession, args: Arguments) -> None:
     """Send the review history to the topic in time order."""
     reviews = read_table(spark, args.input, schemas.REVIEWS)
-    for _ in publishing.replay_history(reviews, _topic(spark, args), args.slices):
+    for _ in publishing.replay_history(reviews, _topic(spark, args), args.slices, args.progress):
         time.sleep(args.pause)
 
 
@@ -124,7 +126,8 @@ def _lookup(spark: SparkSession, args: Arguments) -> None:
 def _answer(spark: SparkSession, args: Arguments) -> None:
     """Answer a table of lookup requests."""
     requests = read_table(spark, args.requests, schemas.LOOKUP_REQUESTS)
-    answer = serving.cards if args.cards else serving.answer_requests
+    statuses = serving.answer_from_undated_lists if args.plain else serving.answer_requests
+    answer = serving.cards if args.cards else statuses
     SnapshotTable(spark, args.output).replace(answer(requests, _stored_lists(spark, args)))
 
 
@@ -167,7 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
         _required("--results", "the results table: a folder or a JDBC URL"),
         _optional("--table", "the table's name in the database", default=DEFAULT_TABLE),
         _optional("--database-options", "JSON file of JDBC options, such as user and password", type=_json_object),
+        _optional("--connections", "how many tasks use the database at a time", type=int, default=CONNECTIONS),
     )
+    plain = _optional("--plain", "the database table has only UserId and recommendations", action="store_true")
     consuming = (
         _required("--checkpoint", "the folder where the stream records its progress"),
         _optional("--start", "where a new checkpoint starts", choices=["latest", "earliest"], default="latest"),
@@ -181,13 +186,15 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     command("ingest", _ingest, csv_input, output)
-    command("publish", _publish, csv_input, *topic, _required("--rejects", "folder for refused files and records"))
+    rejects = _required("--rejects", "folder for refused files and records, and for the names of published files")
+    command("publish", _publish, csv_input, *topic, rejects)
     command(
         "replay",
         _replay,
         _required("--input", "the table of reviews"),
         *topic,
-        _optional("--slices", "how many slices to send", type=int, default=publishing.REPLAY_SLICES),
+        _optional("--slices", "how many slices to send at least", type=int, default=publishing.REPLAY_SLICES),
+        _optional("--progress", "folder that records how far the replay came, so that a rerun resumes"),
         _optional("--pause", "seconds to wait after each slice", type=float, default=0),
     )
     command("train", _train, *fitting, model)
@@ -212,11 +219,12 @@ def build_parser() -> argparse.ArgumentParser:
     )
     retry = _optional("--retry-delay", "seconds before a retry", type=float, default=daily.RETRY_DELAY_SECONDS)
     command("daily", _daily, *fitting, *topic, model, *results, *consuming, retry)
-    command("lookup", _lookup, *results, _required("--user", "the user's id"))
+    command("lookup", _lookup, *results, plain, _required("--user", "the user's id"))
     command(
         "answer",
         _answer,
         *results,
+        plain,
         _required("--requests", "the table of requests"),
         output,
         _optional("--cards", "write display cards instead of one answer per request", action="store_true"),

@@ -1,4 +1,8 @@
-"""Getting ratings onto the topic: from review exports, or replayed from the history."""
+"""Getting ratings onto the topic: from review exports, or replayed from the history.
+
+Both jobs record each delivery once the topic has it, so a rerun goes on where the last one ended. Only
+a delivery that breaks off before it is recorded is sent again.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators import messages, review_records
 from tastemill.operators.preparation import RATING_COLUMNS, is_complete
-from tastemill.operators.skew import number_rows
+from tastemill.operators.skew import lookup, number_rows
 from tastemill.session import run_concurrently
 from tastemill.sources.review_files import CsvFiles
 from tastemill.sources.tables import SnapshotTable
@@ -21,13 +25,17 @@ from tastemill.sources.workspace import scratch_table
 log = logging.getLogger(__name__)
 
 REPLAY_SLICES = 3
+# A user's messages of one slice have a single sender, which keeps their order. This bounds its work.
+MAX_SLICE_ROWS = 5_000_000
+
+_REPLAY_ORDER = ["rated_at", "review_id"]
 
 
-def publish_files(files: CsvFiles, topic: Topic, rejects_folder: str) -> None:
-    """Send every whole record as a message keyed by its user.
+def publish_files(files: CsvFiles, topic: Topic, folder: str) -> None:
+    """Send every whole record of the files that the table ``published_files`` doesn't list yet, keyed by its user.
 
-    The tables ``refused_files`` and ``rejected_records`` in ``rejects_folder`` say what was left out
-    and why. They are written first, so a run that fails on them hasn't sent anything yet.
+    That table lies in ``folder``, beside ``refused_files`` and ``rejected_records``, which say what was left
+    out and why. Those are written first, so a run that fails on them hasn't sent anything yet.
     """
     spark = files.records.sparkSession
     screened = scratch_table(review_records.screen_records(files.records))
@@ -37,25 +45,43 @@ def publish_files(files: CsvFiles, topic: Topic, rejects_folder: str) -> None:
     }
 
     def store(name: str) -> None:
-        count = SnapshotTable(spark, f"{rejects_folder}/{name}").replace(left_out[name]).count()
-        log.info("The table %s in %s lists %d", name, rejects_folder, count)
+        count = SnapshotTable(spark, f"{folder}/{name}").replace(left_out[name]).count()
+        log.info("The table %s in %s lists %d", name, folder, count)
 
     run_concurrently(spark, store, left_out)
-    topic.publish(messages.encode(screened.where(F.col("reason").isNull())))
+    published = SnapshotTable(spark, f"{folder}/published_files")
+    unsent, names = screened.where(F.col("reason").isNull()), screened.select("file_name")
+    if published.exists():
+        unsent, names = lookup(unsent, published.read(), "file_name", "left_anti"), names.union(published.read())
+    topic.publish(messages.encode(unsent))
+    published.replace(names.distinct())
 
 
-def replay_history(reviews: DataFrame, topic: Topic, slices: int = REPLAY_SLICES) -> Iterator[int]:
-    """Send each dated, complete review once, by time and review id, in slices of equal size.
+def replay_history(
+    reviews: DataFrame,
+    topic: Topic,
+    slices: int = REPLAY_SLICES,
+    progress_folder: str | None = None,
+    max_slice_rows: int = MAX_SLICE_ROWS,
+) -> Iterator[int]:
+    """Send each dated, complete review once, by time and review id, in at least ``slices`` slices of equal size.
 
-    Yields the number of messages after each slice, so that the caller sets the pace: it can
-    pause, or let a consumer catch up.
+    Yields the number of messages after each slice, so that the caller sets the pace: it can pause, or let a
+    consumer catch up. ``progress_folder`` keeps the last review sent, and a rerun starts after that one.
     """
     dated = reviews.where(is_complete() & F.col("rated_at").isNotNull()).select("review_id", *RATING_COLUMNS)
+    progress = SnapshotTable(reviews.sparkSession, progress_folder) if progress_folder else None
+    if progress and progress.exists():
+        last = [F.lit(value).cast("bigint").alias(name) for name, value in progress.read().first().asDict().items()]
+        dated = dated.where(F.struct(*_REPLAY_ORDER) > F.struct(*last))
     # Stored in order, so each slice reads only its own part of the table.
-    ordered = scratch_table(number_rows(dated.distinct(), ["rated_at", "review_id"], "position"))
-    n_reviews = ordered.count()
-    size = max(1, math.ceil(n_reviews / slices))
+    ordered = scratch_table(number_rows(dated.distinct(), _REPLAY_ORDER, "position"))
+    n_reviews, position = ordered.count(), F.col("position")
+    size = max(1, min(max_slice_rows, math.ceil(n_reviews / slices)))
     for start in range(0, n_reviews, size):
-        in_slice = ordered.where(F.col("position").between(start, start + size - 1))
-        topic.publish(messages.encode(in_slice, (F.col("position") - start).alias("position")))
-        yield min(size, n_reviews - start)
+        end = min(start + size, n_reviews)
+        in_slice = ordered.where(position.between(start, end - 1))
+        topic.publish(messages.encode(in_slice, (position - start).alias("position")))
+        if progress:
+            progress.replace(ordered.where(position == end - 1).select(*_REPLAY_ORDER))
+        yield end - start

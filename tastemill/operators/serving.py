@@ -43,9 +43,14 @@ def from_stored(lists: DataFrame) -> DataFrame:
     return rows.select(USER.id, "rec_rank", "model", ITEM.index, product, "rating")
 
 
+def _recency(lists: DataFrame) -> list[str]:
+    """The columns that tell which row is newer. A table that another program wrote may have the text alone."""
+    return [name for name in _RECENCY if name in lists.columns]
+
+
 def _newest(lists: DataFrame, keys: list[str]) -> Column:
     """Aggregate: the row of the latest batch; among its versions, the one written last."""
-    columns = [*_RECENCY, *(name for name in lists.columns if name not in _RECENCY)]
+    columns = [*_recency(lists), *(name for name in lists.columns if name not in _RECENCY)]
     return F.max(F.struct(*[name for name in columns if name not in keys])).alias("newest")
 
 
@@ -66,15 +71,17 @@ def served_users(results: DataFrame) -> DataFrame:
 
 def compact(lists: DataFrame) -> DataFrame:
     """Each user's newest row, and in how many batches they got a list."""
-    epochs = lists.groupBy(USER.id).agg(F.count_distinct("epoch_id").alias("n_epochs"))
-    return current_lists(lists).join(epochs, USER.id)
+    return current_lists(_standing(lists), F.count("*").alias("n_epochs"))
 
 
 def last_two_lists(lists: DataFrame) -> DataFrame:
     """The standing rows of each user's two latest batches, with ``rank`` 1 and 2."""
+    return top_per_group(_standing(lists), [USER.id], [F.desc("epoch_id")], 2)
+
+
+def _standing(lists: DataFrame) -> DataFrame:
     batch = [USER.id, "epoch_id"]
-    standing = lists.groupBy(*batch).agg(_newest(lists, batch)).select(*batch, "newest.*")
-    return top_per_group(standing, [USER.id], [F.desc("epoch_id")], 2)
+    return lists.groupBy(*batch).agg(_newest(lists, batch)).select(*batch, "newest.*")
 
 
 def current_and_previous(last_two: DataFrame) -> DataFrame:
@@ -112,10 +119,10 @@ def with_user_id(requests: DataFrame) -> DataFrame:
     return requests.withColumn(USER.id, trimmed_id(F.col("typed_id"))).drop("typed_id")
 
 
-def _requested_lists(requests: DataFrame, lists: DataFrame) -> DataFrame:
+def _requested_lists(requests: DataFrame, lists: DataFrame, *figures: Column) -> DataFrame:
     """The current texts of the requested users, so that each is parsed once and no other at all."""
-    current = current_lists(lists.select(USER.id, *_RECENCY))
-    return current.join(requests.select(USER.id).distinct(), USER.id).select(USER.id, "recommendations")
+    requested = lookup(lists, requests.select(USER.id).distinct(), USER.id, "left_semi")
+    return current_lists(requested.select(USER.id, *_recency(lists)), *figures).drop("epoch_id", "written_at")
 
 
 def answer_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
@@ -128,6 +135,17 @@ def answer_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
     return answered.select("request_id", USER.id, "status", "n_entries", "recommendations")
 
 
+def answer_from_undated_lists(requests: DataFrame, lists: DataFrame) -> DataFrame:
+    """One row per request with the user's ``n_rows``, a ``status`` as in ``answer_requests``, and the text as it is.
+
+    Rows of only user id and text don't tell which is the newest, so the greatest text is served.
+    """
+    requests = with_user_id(requests)
+    chosen = _requested_lists(requests, lists, F.count("*").alias("n_rows"))
+    answered = _with_answers(requests, _checked(chosen.selectExpr("*", "recommendations AS text"))).fillna(0, "n_rows")
+    return answered.selectExpr("request_id", USER.id, "n_rows", "status", "text AS recommendations")
+
+
 def _checked(lists: DataFrame) -> DataFrame:
     """Add each text's ``status`` and ``n_entries``, and blank the texts that can't be served."""
     text, usable = F.col("recommendations"), F.col("n_entries") > 0
@@ -176,7 +194,7 @@ def _current_row(lists: DataFrame, user_id: str) -> DataFrame:
     stored_id = F.col(USER.id)
     # A database that takes over the filter may ignore case or trailing spaces, so Spark compares again.
     own = lists.where((stored_id == user_id) & F.array_contains(F.array(stored_id), user_id))
-    return own.orderBy(_RECENCY, ascending=False).limit(1)
+    return own.orderBy(_recency(lists), ascending=False).limit(1)
 
 
 def find_user(lists: DataFrame, typed_id: str | None) -> DataFrame:

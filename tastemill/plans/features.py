@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.model import ITEM
-from tastemill.operators import cold_start, profiles, review_text, text_search
-from tastemill.operators.preparation import current_ratings
+from tastemill.model import ITEM, PAIR
+from tastemill.operators import cold_start, point_in_time, profiles, review_text, text_search
+from tastemill.operators.preparation import RATING_COLUMNS, complete_ratings, current_ratings
 from tastemill.plans.dataset import Dataset, Output
 from tastemill.sources.workspace import materialize
 from tastemill.streaming import ratings
@@ -25,6 +25,15 @@ def stream_user_profiles(spark: SparkSession, data_dir: str, output: str | None
     return ratings.maintain_user_profiles(data.reviews(), data.message_stream(), out.folder, out.consumer())
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a training row per streamed rating, with its user's and product's profiles just before it arrived."""
+    data, message = Dataset(spark, data_dir), ["msg_partition", "msg_offset"]
+    events = data.events().select(*message, *RATING_COLUMNS, "received_at")
+    rows = point_in_time.with_earlier_profiles(events, complete_ratings(data.reviews()))
+    features = ["user_ratings", "user_mean", "product_ratings", "product_mean"]
+    return Output(spark, output).replace("training_rows", rows.select(*message, *PAIR, "score", *features))
+
+
 def _term_weights(data: Dataset) -> DataFrame:
     return review_text.weighted_terms(review_text.term_counts(review_text.distinct_texts(data.reviews())))
 

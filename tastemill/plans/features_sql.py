@@ -9,6 +9,30 @@ SELECT product_id, count(*) AS n_ratings, count(*) FILTER (score >= 4) AS n_like
 FROM ratings GROUP BY ALL
 """
 
+PROFILES_BEFORE_EVENTS = f"""
+WITH {COMPLETE_REVIEWS}, {EVENTS},
+pooled AS (
+    SELECT user_id, product_id, score, rated_at, NULL AS received_at FROM complete
+    UNION ALL SELECT user_id, product_id, score, rated_at, received_at FROM rating_events
+),
+related AS (
+    SELECT msg_partition, msg_offset, e.received_at AS now, true AS of_user, p.*
+    FROM rating_events e JOIN pooled p ON e.user_id = p.user_id
+    UNION ALL SELECT msg_partition, msg_offset, e.received_at, false, p.*
+    FROM rating_events e JOIN pooled p ON e.product_id = p.product_id
+),
+past AS (
+    SELECT msg_partition, msg_offset, of_user, score AS earlier FROM related WHERE received_at IS NULL OR received_at < now
+    QUALIFY row_number() OVER (
+        PARTITION BY msg_partition, msg_offset, of_user, user_id, product_id ORDER BY rated_at DESC NULLS LAST, score DESC
+    ) = 1
+)
+SELECT msg_partition, msg_offset, user_id, product_id, score,
+    count(*) FILTER (of_user) AS user_ratings, avg(earlier) FILTER (of_user) AS user_mean,
+    count(*) FILTER (NOT of_user) AS product_ratings, avg(earlier) FILTER (NOT of_user) AS product_mean
+FROM rating_events LEFT JOIN past USING (msg_partition, msg_offset) GROUP BY ALL
+"""
+
 USER_PROFILES = f"""
 WITH {COMPLETE_REVIEWS}, {EVENTS},
 pooled AS (

@@ -7,10 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions import stored_lists
+from tastemill.jobs.reindexing import NumberedLists
 from tastemill.model import ITEM, USER
-from tastemill.operators import serving, serving_reports
+from tastemill.operators import serving, serving_reports, vocabulary
+from tastemill.operators.frames import with_costly_column
+from tastemill.operators.preparation import training_pairs
 from tastemill.plans.dataset import Dataset, Output
-from tastemill.sources.database import DatabaseTable
+from tastemill.sources.database import CONNECTIONS, DatabaseTable, embedded_url
 from tastemill.sources.tables import literal_rows
 from tastemill.streaming.lists import maintain_serving_table
 
@@ -56,14 +60,16 @@ def recommendations_database_sink(
     output: str | None = None,
     url: str | None = None,
     options: Mapping[str, str] | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Append the streamed lists to a SQL database, and read each user's row count and current list back.
 
     The database is at ``url`` or at the session's ``spark.tastemill.database.url``, and ``options``
-    hold its credentials. A local session without either uses an embedded database.
+    hold its credentials. A local session without either uses an embedded database. As many tasks as
+    ``connections`` write and read at a time.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
-    table = DatabaseTable(spark, url, options=options) if url else DatabaseTable.embedded(spark)
+    url = url or spark.conf.get(DATABASE_URL_SETTING, None) or embedded_url(spark)
+    table = DatabaseTable(spark, url, options=options, connections=connections)
     Output(spark, output).consumer().run(Dataset(spark, data_dir).stream("user_recommendations"), table.append)
     return serving.current_lists(table.read(), F.count("*").alias("n_rows")).select(
         USER.id, "n_rows", "epoch_id", "recommendations"
@@ -78,6 +84,17 @@ def recommendations_with_product_ids(spark: SparkSession, data_dir: str) -> Data
     return named.select(USER.id, "rec_rank", ITEM.index, ITEM.id, "rating")
 
 
+def reindex_stored_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite all stored lists for the product numbers of a retraining, and store them with that vocabulary."""
+    data = Dataset(spark, data_dir)
+    new_vocab = vocabulary.fit(training_pairs(data.reviews()), ITEM)
+    renumbered = NumberedLists(data.stored_lists(), data.table("item_vocab")).renumbered(new_vocab)
+    stored = renumbered.save(f"{Output(spark, output).folder}/numbered_lists").lists
+    return with_costly_column(stored, "entries", stored_lists.entries(F.col("recommendations"))).selectExpr(
+        USER.id, "epoch_id", "written_at", "entries.item_index AS item_indexes", "entries.rating AS ratings", "n_dropped"
+    )
+
+
 def explain_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each lookup that found nothing whether the user was unknown, waiting or inactive."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the exact queries in ``serving`` return, in DuckDB's SQL."""
 
-from tastemill.plans.dataset_sql import EVENTS, MESSAGES, SERVED_TOP_FIVE, SERVED_VECTORS
+from tastemill.plans.dataset_sql import EVENTS, KEPT_RATINGS, MESSAGES, SERVED_TOP_FIVE, SERVED_VECTORS
 
 _SPACES = r"[\s\v\p{Z}\x{85}\x{FEFF}]+"
 
@@ -53,6 +53,22 @@ SELECT request_id, rec_rank AS card_no, coalesce(item_index::VARCHAR, stated_pro
 FROM requests JOIN entries USING (user_id)
 """
 
+RENUMBERED_LISTS = f"""
+WITH {KEPT_RATINGS},
+new_vocab AS (SELECT product_id, row_number() OVER (ORDER BY count(*) DESC, product_id) - 1 AS index FROM kept GROUP BY 1),
+stored AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM user_recommendations),
+lists AS (SELECT row_id AS user_id, written_at, recommendations FROM stored), {_ENTRIES},
+translated AS (
+    SELECT user_id AS row_id, list(index ORDER BY rec_rank) AS indexes, list(rating ORDER BY rec_rank) AS kept_ratings
+    FROM entries JOIN new_vocab USING (product_id) GROUP BY ALL
+)
+SELECT stored.user_id, epoch_id, stored.written_at,
+    CASE WHEN items IS NOT NULL THEN coalesce(indexes, []) END AS item_indexes,
+    CASE WHEN items IS NOT NULL THEN coalesce(kept_ratings, []) END AS ratings,
+    (len(items) - coalesce(len(indexes), 0))::INT AS n_dropped
+FROM stored LEFT JOIN translated USING (row_id) JOIN arrays ON arrays.user_id = row_id
+"""
+
 MOST_REQUESTED_LIST = f"""
 WITH {REQUESTS}, {_CURRENT_LISTS},
 favourite AS (

@@ -3,6 +3,8 @@ import io
 import json
 import random
 from datetime import UTC, datetime
+from functools import partial
+from unittest.mock import MagicMock, call
 
 import pytest
 
@@ -86,6 +88,38 @@ def test_replayed_offsets_rise_with_time_across_slices(spark, odd_dir, tmp_path)
     assert [time for _, time in sent] == sorted(time for _, time in sent)
 
 
+def test_publishing_again_sends_only_the_new_files(spark, tmp_path):
+    topic = topics.FolderTopic(spark, tmp_path / "topic")
+    files = [(f"{n}.csv", f"UserId,ProductId,Score,Time\nU{n},P,4,1\nU{n},P,4,1") for n in range(3)]
+    for delivered in (files[:2], files[:2], files[1:], files):
+        publishing.publish_files(from_texts(spark.createDataFrame(delivered, ["file_name", "csv_text"])), topic, tmp_path)
+    assert sorted(row.msg_key for row in topic.read().collect()) == [b"U0", b"U0", b"U1", b"U1", b"U2", b"U2"]
+
+
+def test_a_replay_that_breaks_off_resumes_in_bounded_slices_without_doubles(spark, odd_dir, tmp_path):
+    reviews = Dataset(spark, odd_dir).reviews()
+    smooth, rough = (topics.FolderTopic(spark, tmp_path / name) for name in ("smooth", "rough"))
+    (n_reviews,) = publishing.replay_history(reviews, smooth, slices=1)
+    replay = partial(publishing.replay_history, reviews, rough, 1, tmp_path / "progress", n_reviews // 2 - 1)
+    sizes = [next(replay()), *replay(), *replay()]
+    assert len(sizes) == 3 and max(sizes) < n_reviews / 2
+    assert sorted(rough.read().drop("received_at").collect()) == sorted(smooth.read().drop("received_at").collect())
+
+
+def test_kafka_gets_the_topic_the_start_and_the_callers_options():
+    session, outgoing = MagicMock(), MagicMock(columns=["msg_key", "payload"])
+    topic = topics.open_topic(session, "kafka://broker.invalid:9092/ratings", {"maxRecordsPerPartition": "5"})
+    shared = {"kafka.bootstrap.servers": "broker.invalid:9092", "maxRecordsPerPartition": "5"}
+    topic.stream()
+    topic.stream_from_latest("checkpoint")
+    topic.publish(outgoing)
+    reader, writer = session.readStream.format, outgoing.select.return_value.write.format
+    assert reader.call_args == writer.call_args == call("kafka")
+    starts = [call(subscribe="ratings", startingOffsets=start, **shared) for start in ("earliest", "latest")]
+    assert reader.return_value.options.call_args_list == starts
+    assert writer.return_value.mock_calls == call.options(topic="ratings", **shared).save().call_list()
+
+
 def test_kafka_addresses_and_records(spark, settings):
     settings({"spark.sql.session.timeZone": "America/New_York"})
     topic = topics.open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092")

@@ -3,18 +3,19 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from tastemill.jobs.reindexing import NumberedLists
 from tastemill.jobs.training import promote_if_better
 from tastemill.model import Model
 from tastemill.operators import recommending, serving
 from tastemill.operators.preparation import current_ratings
 from tastemill.plans.dataset import Dataset
 from tastemill.sources import tables, workspace
-from tastemill.sources.database import DatabaseTable
+from tastemill.sources.database import DatabaseTable, TableUnavailable, embedded_url, read_plain_lists
 from tastemill.sources.model_store import ModelStore, ModelUnavailable, read_mllib_model
-from tastemill.sources.tables import BatchTable, SnapshotTable, literal_rows
+from tastemill.sources.tables import BatchTable, BucketedTable, SnapshotTable, literal_rows
 from tastemill.streaming.consumer import Consumer
 from tastemill.streaming.inference import Recommender
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, executed_plan, rows_scanned
 
 COUNTS = "key string, n bigint"
 
@@ -77,15 +78,18 @@ class TestTables:
         table.append(spark.range(8, numPartitions=4).where("id = 7"), 1)
         assert table.read().collect() == [(7,)]
 
-    @pytest.mark.parametrize("max_pushed", [10, 1])
-    def test_reading_by_keys(self, spark, tmp_path, monkeypatch, max_pushed):
-        monkeypatch.setattr(tables, "MAX_PUSHED_KEYS", max_pushed)
-        table = BatchTable(spark, tmp_path, COUNTS, add_counts, cluster_by=["key"])
-        table.seed(literal_rows(spark, [("a", 1), ("b", 2), ("c", 3)], COUNTS))
-        table.append(literal_rows(spark, [("a", 10)], COUNTS), 0)
-        found = table.read_keys(literal_rows(spark, [("a",), ("c",), ("x",)], "key string"))
-        assert dict(found.collect()) == {"a": 11, "c": 3}
-        assert ("In(key, [a,c,x])" in executed_plan(found)) == (max_pushed == 10)
+    def test_a_large_batch_reads_little_more_than_the_buckets_of_its_keys(self, spark, tmp_path, settings):
+        settings({"parquet.block.row.count.limit": "100"})
+        table = BucketedTable(spark, tmp_path, COUNTS, add_counts, ["key"])
+        everyone = spark.range(40_000).selectExpr("string(id) AS key", "1L AS n")
+        batch = everyone.where(f"pmod(hash(key), {tables.KEY_BUCKETS}) < 2000")
+        table.seed(everyone)
+        table.append(batch, 0)
+        found = table.read_keys(batch)
+        assert dict(found.collect()) == {key: 2 for key, _ in batch.collect()} and batch.count() > 1000
+        assert "PushedFilters: [In(bucket" in executed_plan(found)
+        assert 2 * batch.count() <= rows_scanned(found) < 2.2 * batch.count()
+        assert table.read_keys(batch.limit(0)).isEmpty()
 
     def test_a_new_checkpoint_cannot_pass_its_batches_off_as_retries(self, spark, odd_dir, tmp_path):
         table = BatchTable(spark, tmp_path / "table", "msg_offset bigint")
@@ -110,6 +114,18 @@ class TestTables:
             Dataset(spark, tmp_path).message_stream()
 
 
+def test_renumbering_stored_lists_again_changes_nothing_and_broken_texts_stay(spark, odd_dir, tmp_path):
+    data = Dataset(spark, odd_dir)
+    lists, vocab = data.stored_lists(), data.table("item_vocab")
+    shifted = vocab.withColumn("item_index", F.col("item_index") + 1)
+    once = NumberedLists(lists, vocab).renumbered(shifted).save(tmp_path)
+    twice = NumberedLists.load(spark, tmp_path).renumbered(shifted).save(tmp_path)
+    assert_same_rows(twice.lists.select(*lists.columns).collect(), once.lists.select(*lists.columns).collect())
+    assert_same_rows(twice.vocab.collect(), shifted.collect())
+    broken = once.lists.where("n_dropped IS NULL").select(*lists.columns).collect()
+    assert broken and set(broken) < set(lists.collect())
+
+
 class TestModelStore:
     @pytest.fixture
     def model(self, spark, odd_dir):
@@ -195,6 +211,33 @@ class TestDatabase:
         table.append(rows, 0)
         assert table.read().collect() == rows.collect()
 
+    def test_ids_of_any_length_come_back_and_are_found(self, spark, lists):
+        ids = ["", " ", "U5", "x" * 1024, "x" * 1025, "😋" * 40_000]
+        table = DatabaseTable(spark, embedded_url(spark), connections=3)
+        table.append(lists.limit(1).withColumn("user_id", F.explode(F.lit(ids))), 0)
+        assert sorted(row.user_id for row in table.read().collect()) == ids
+        assert serving.find_user(table.read(), ids[-2]).first().found
+        assert {row.shard for row in table._load(table.table).collect()} == {0, 1, 2}
+
+    def test_reading_a_missing_table_fails_and_creates_nothing(self, spark):
+        table = DatabaseTable.embedded(spark)
+        for read in (table.read, lambda: read_plain_lists(spark, table.url)):
+            with pytest.raises(TableUnavailable, match="user_recommendations does not exist"):
+                read()
+        created = spark.read.jdbc(table.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS own")
+        assert created.isEmpty()
+
+    def test_lists_in_another_programs_table_are_read_once_and_looked_up(self, spark, lists):
+        url, plain = embedded_url(spark), lists.selectExpr("user_id AS UserId", "recommendations")
+        plain.write.option("createTableColumnTypes", "UserId varchar(99)").jdbc(url, "theirs")
+        stored = read_plain_lists(spark, url, "theirs", connections=5)
+        assert stored.rdd.getNumPartitions() == 5
+        assert_same_rows(stored.collect(), plain.collect())
+        assert serving.response_for(stored, " U3")["status"] != "not_found" == serving.response_for(stored, "u3")["status"]
+        plain.drop("UserId").write.jdbc(url, "other")
+        with pytest.raises(TableUnavailable, match="lacks UserId"):
+            read_plain_lists(spark, url, "other")
+
     def test_streamed_lists_are_found_by_their_exact_key(self, spark, odd_dir, tmp_path):
         data, table = Dataset(spark, odd_dir), DatabaseTable.embedded(spark)
         model = data.served_model()
