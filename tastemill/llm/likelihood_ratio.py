@@ -54,9 +54,7 @@ def fit_ratio_classifier(sample: DataFrame, method: Method, scratch: Scratch) ->
     counts = scratch.table(listed.groupBy("fold", *method.keys).agg(*per_class))
 
     def fitted(rows: DataFrame) -> Broadcast:
-        with dropping_shuffles(spark):
-            *keys, n0, n1 = map(np.asarray, rows.groupBy(*method.keys).sum("n0", "n1").toArrow().columns)
-        return spark.sparkContext.broadcast(method.estimate(keys, np.column_stack([n0, n1])))
+        return spark.sparkContext.broadcast(method.estimate(*_summed_counts(rows, method)))
 
     held_out = []
     for fold in range(N_FOLDS):
@@ -86,6 +84,14 @@ def calibrate(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
     return float(scale), *curve.tolist()
 
 
+def _summed_counts(counts: DataFrame, method: Method) -> tuple[list[np.ndarray], np.ndarray]:
+    sums = [F.sum(name).cast("int") for name in ("n0", "n1")]
+    with dropping_shuffles(counts.sparkSession):
+        *keys, n0, n1 = map(np.asarray, counts.groupBy(*method.keys).agg(*sums).toArrow().columns)
+    pa.default_memory_pool().release_unused()
+    return keys, np.column_stack([n0, n1])
+
+
 def _log_ratio(method: Method, models: Broadcast, text: Column) -> Column:
     return per_text(lambda texts: pa.array(method.log_ratios(texts, models.value)), "double", _BLOCK_BYTES)(text)
 
@@ -93,4 +99,5 @@ def _log_ratio(method: Method, models: Broadcast, text: Column) -> Column:
 def _list_expressions(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
         for rows, keys in method.expressions(from_binary(block["text"])):
-            yield pa.record_batch([block["fold"].take(rows), block["label"].take(rows), *keys], ["fold", "label", *method.keys])
+            tags = {name: block[name].take(rows) for name in ("fold", "label")}
+            yield pa.record_batch(tags | dict(zip(method.keys, keys)))

@@ -14,10 +14,11 @@ Order = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 def normalised(grams: np.ndarray, contexts: np.ndarray, kept: np.ndarray, released: np.ndarray) -> Order:
     """An order from the mass that each n-gram keeps for itself, and the mass that it leaves to shorter contexts."""
     distinct, context = np.unique_inverse(contexts)
-    total, ascending = sum_by(context, kept + released), np.argsort(grams)
-    backoff = np.divide(sum_by(context, released), total, out=np.ones(total.shape), where=total > 0)
-    direct = kept / np.where(total > 0, total, 1)[context]
-    return grams[ascending], direct.astype(np.float32)[ascending], distinct, backoff.astype(np.float32)
+    passed_on = sum_by(context, released)
+    total = (passed_on + sum_by(context, kept)).astype(np.float32)
+    backoff = np.divide(passed_on, total, out=np.ones_like(total), where=total > 0)
+    direct, ascending = np.divide(kept, np.where(total > 0, total, 1)[context], dtype=np.float32), np.argsort(grams)
+    return grams[ascending], direct[ascending], distinct, backoff
 
 
 def interpolated(order: Order, grams: np.ndarray, contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ _EDGE, _ALONE = 0, 1
 class KneserNey:
     """An expression is marked if it is over ``margin`` times as likely in class 1, and neutral if it is below that.
 
-    Either needs a G statistic of ``min_evidence``.
+    Either needs more than one occurrence, and a G statistic of ``min_evidence``.
     """
 
     discount: float = 0.75
@@ -52,7 +52,7 @@ class KneserNey:
         contexts, words, spellings = keys
         alone = np.flatnonzero(contexts == _ALONE)
         alone, paired = alone[np.argsort(words[alone])], contexts != _ALONE
-        prior = (counts[alone].sum(axis=0) + 1) / (counts[alone].sum() + 2)
+        prior = np.float32((counts[alone].sum(axis=0) + 1) / (counts[alone].sum() + 2))
         stems, stem_shares = [], np.broadcast_to(prior, (len(alone), 2))
         for size in _STEM_BYTES:
             distinct, first, stem = np.unique(_stems(spellings[alone], size), return_index=True, return_inverse=True)
@@ -62,12 +62,12 @@ class KneserNey:
             stem_shares = shares[stem]
 
         word_shares = self._shares(counts[alone], stem_shares, prior)
-        word = np.searchsorted(words[alone], words[paired])
+        word = np.searchsorted(words[alone], words[paired]).astype(np.int32)
         predecessors = np.bincount(word, minlength=len(alone))
         unigrams = self._order(words[alone], np.zeros_like(alone), predecessors, word_shares)
-        shares = self._shares(counts[paired], word_shares[word], prior)
-        bigrams = self._order(_pair(contexts, words)[paired], contexts[paired], counts[paired].sum(axis=1), shares)
-        return prior, stems, prior + stem_shares.sum(axis=0), unigrams, bigrams
+        shares, pooled = self._shares(counts[paired], word_shares[word], prior), (counts[:, 0] + counts[:, 1])[paired]
+        bigrams = self._order(_pair(contexts, words)[paired], contexts[paired], pooled, shares)
+        return prior, stems, prior + stem_shares.sum(axis=0, dtype=np.float64), unigrams, bigrams
 
     def log_ratios(self, texts: Ragged, models: tuple) -> np.ndarray:
         """Per text, the log-likelihood under class 1 minus that under class 0, divided by its words and end."""
@@ -87,13 +87,17 @@ class KneserNey:
         return tokens, interpolated(bigrams, _pair(contexts, tokens.values), contexts, alone.take(word, axis=0))
 
     def _shares(self, seen: np.ndarray, inherited: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        total, border = seen.sum(axis=1, keepdims=True), prior * [1, self.margin] / (prior @ [1, self.margin])
+        shares, border = inherited.astype(np.float32), prior * [1, self.margin] / (prior @ [1, self.margin])
+        tested = np.flatnonzero(seen[:, 0] + seen[:, 1] > 1)
+        seen, inherited, total = seen[tested], shares[tested], seen[tested].sum(axis=1, keepdims=True)
         evidence = 2 * np.sum(seen * np.log(np.maximum(seen, 1) / (total * border)), axis=1, keepdims=True)
         own = np.where(seen[:, 1:] > total * border[1], (seen + inherited) / (total + 1), prior)
-        return np.where(evidence >= self.min_evidence, own, inherited)
+        shares[tested] = np.where(evidence >= self.min_evidence, own, inherited)
+        return shares
 
     def _order(self, grams: np.ndarray, contexts: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> tuple:
-        return normalised(grams, contexts, shares * (counts[:, None] - self.discount), shares * self.discount)
+        kept = shares * (counts.astype(np.float32) - self.discount)[:, None]
+        return normalised(grams, contexts, kept, shares * self.discount)
 
 
 def _bigrams(texts: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
