@@ -5,7 +5,7 @@ Two texts are *similar* if the edit distance between their sequences of word shi
 
 Texts whose sketches share a bucket are candidates, and every such pair is decided: by banded alignment, by an
 exact bound, or by being in one class already. No pairs are ever listed. Texts travel to *tiles* of bounded
-size, in two rounds. The first sends each candidate to one or two tiles and joins most of every family
+size, in two passes. The first sends each candidate to one or two tiles and joins most of every family
 of copies. The second covers the buckets that still hold several classes, and skips all
 pairs within a bucket's largest class.
 """

@@ -9,7 +9,7 @@ def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     """Sort the suffixes at ``starts`` by at least their first ``depth`` bytes.
 
     Returns their order, as indexes into ``starts``, and the bytes that each shares with the one before
-    it, counted up to the depth. This is prefix doubling, with as many ranks per round as fit 64 bits.
+    it, counted up to the depth. This is prefix doubling, with as many ranks per pass as fit 64 bits.
     """
     ranks, span, levels = data, 1, []
     while True:

@@ -13,7 +13,8 @@ from tastemill.llm.url_filter import ALLOW, BLOCK, Rule
 from tests.llm.support import block, prose, sample_table, select, table
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string()})
-ODD_DOCUMENTS = [(None, "no id"), (900, None), (901, ""), (902, " \n"), (903, "é😋"), *[(904, prose(0, 50_000, 300))] * 2]
+ODD_DOCUMENTS = [(None, "no id"), (900, None), (901, ""), (902, " \n"), (903, "é😋")]
+ODD_DOCUMENTS += [(904, prose(0, 50_000, 300))] * 2
 
 
 def estimated(method, texts, labels):
@@ -97,7 +98,7 @@ class TestQuality:
         learner.learn(state, slots, values, labels, [1] * 4)
         for start, end, label in zip(slots.bounds, slots.bounds[1:], labels):
             x = dict(zip(slots.values[start:end], values[start:end].tolist()))
-            w = {i: 0 if abs(z[i]) <= 0.1 else -(z[i] - np.sign(z[i]) * 0.1) / ((1 + n[i] ** 0.5) / 0.5 + 0.2) for i in x}
+            w = {i: -np.sign(z[i]) * max(abs(z[i]) - 0.1, 0) / ((1 + n[i] ** 0.5) / 0.5 + 0.2) for i in x}
             error = 1 / (1 + np.exp(-sum(w[i] * x[i] for i in x))) - label
             for i in x:
                 z[i] += error * x[i] - ((n[i] + (error * x[i]) ** 2) ** 0.5 - n[i] ** 0.5) / 0.5 * w[i]
@@ -111,14 +112,15 @@ class TestQuality:
         assert slots.values[own].tolist() == alone.values.tolist() and values[own].tolist() == its_values.tolist()
 
     def test_shards_learn_word_order_under_any_partitioning(self, spark):
-        rows = [(n, f"{prose(n, 8, 50)} {'fine good' if n % 2 else 'good fine'} {prose(-n, 3, 50)}") for n in range(400)]
+        phrases = ["good fine", "fine good"]
+        rows = [(n, f"{prose(n, 8, 50)} {phrases[n % 2]} {prose(-n, 3, 50)}") for n in range(400)] + ODD_DOCUMENTS
         labels = label_table(spark, [(n, n % 2) for n in range(300)])
         weights, again = (
-            quality.fit_quality(table(spark, rows + ODD_DOCUMENTS, partitions=n), labels, Ftrl(14), 3, shard_bytes=5000)
+            quality.fit_quality(table(spark, rows, partitions=n), labels, Ftrl(14), 3, shard_bytes=5000)
             for n in (1, 5)
         )
         assert weights == pytest.approx(again, abs=1e-4)
-        scores = {row.doc_id: row.score for row in quality.score_quality(table(spark, rows + ODD_DOCUMENTS), weights).collect()}
+        scores = {row.doc_id: row.score for row in quality.score_quality(table(spark, rows), weights).collect()}
         assert all(round(scores[n]) == n % 2 for n in range(300, 400))
         assert 0 < scores[900] == scores[901] == scores[902] < 1
 

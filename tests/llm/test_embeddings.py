@@ -61,6 +61,12 @@ class TestDuplicates:
     def test_no_vectors(self, spark):
         assert find_embedding_duplicates(table(spark, [], EMBEDDINGS)).collect() == []
 
+    def test_the_query_links_within_labels_only(self, spark, tmp_path):
+        rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.2], 0), (3, [1.0, 0.4], 0), (4, [1.0, 0.0], 1), (5, [1.0, -0.21], 0)]
+        table(spark, rows, EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
+        expected = [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (4, 0, 4, True), (5, 0, 5, True)]
+        assert sorted(queries.embedding_components(spark, tmp_path).collect()) == expected
+
 
 class TestNeighbours:
     def test_most_candidates_are_abandoned_on_partial_distances_and_no_neighbour_is(self):
@@ -97,7 +103,8 @@ class TestNeighbours:
         stored = sample_table(large_sample_dir, "embeddings").sort_by("vec_id").to_pydict()
         assert stored["vec_id"] == list(range(len(stored["vec_id"])))
         expected = list(plain_nearest(stored["embedding"], stored["vec_id"][::50]))
-        found, directions = sorted(queries.nearest_embeddings(spark, large_sample_dir).collect()), units(stored["embedding"])
+        found = sorted(queries.nearest_embeddings(spark, large_sample_dir).collect())
+        cosines = units(stored["embedding"]) @ units(stored["embedding"]).T
         assert [row[:2] for row in found] == [row[:2] for row in expected]
-        assert all(row.score == pytest.approx(directions[row.query_id] @ directions[row.vec_id], 1e-12) for row in found)
+        assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], 1e-12) for row in found)
         assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.93 * len(expected)

@@ -40,8 +40,10 @@ def test_components_of_a_chain_a_star_and_pairs(spark, max_task_links):
 
 
 def test_a_sample_keeps_its_bounds_and_weighs_up_what_it_leaves_out(spark):
-    docs = table(spark, [(n, "x" * 10) for n in range(300)] + [(None, "no id"), (0, "y"), (300, "z" * 999), (301, None)])
-    marks = [(n, int(n < 10)) for n in range(300)] + [(0, 0), (None, 1), (300, 1), (301, 1), (302, 1), (5, None), (11, 7)]
+    odd_rows = [(None, "no id"), (0, "y"), (300, "z" * 999), (301, None)]
+    docs = table(spark, [(n, "x" * 10) for n in range(300)] + odd_rows)
+    marks = [(n, int(n < 10)) for n in range(300)]
+    marks += [(0, 0), (None, 1), (300, 1), (301, 1), (302, 1), (5, None), (11, 7)]
     with Scratch(spark) as scratch:
         labels = spark.createDataFrame(marks, "doc_id long, label int")
         rows = labelled_sample(docs, labels, SampleSize(rows=100, bytes=400), scratch).collect()

@@ -50,7 +50,8 @@ def test_training_raises_the_likelihood_of_a_sequence_too_long_for_unscaled_numb
 
 
 def test_scores_are_probabilities_and_do_not_depend_on_what_is_broadcast(spark):
-    draw, small = random.Random(3), Settings(n_states=2, n_iterations=4, n_symbols=4, prior_tokens=1, training_length=16)
+    draw = random.Random(3)
+    small = Settings(n_states=2, n_iterations=4, n_symbols=4, prior_tokens=1, training_length=16)
     rows = [(n, " ".join(draw.choices("abc" if n % 2 else "xyz", [9, 9, 1], k=40))) for n in range(60)]
     docs = table(spark, [*rows, rows[0], (None, "A"), (60, None)])
     probes = table(spark, enumerate(["a b " * 20, "a x " * 20, "a c", "a z", "a unseen", "", None, "a b " * 20_000]))

@@ -68,8 +68,9 @@ def corpus():
         chain.append(edited(chain[-1], 4, 100 + step))
     texts = [edited(base, 1 + n % 8, n) for n in range(60)] + chain[::-1] + [prose(n, 40 + n) for n in range(60)]
     texts += [f"{prose('footer', 30)} {prose(-n, 10)}" for n in range(1, 30)]
-    texts += [base, base.upper().replace(" ", "\n"), None, "", " ", "two words", "Two  words", "two more", "spam " * 900]
-    return dict(enumerate([*texts, "spam " * 880, "spam " * 300, prose("long", 6000), edited(prose("long", 6000), 99, 7)]))
+    texts += [base, base.upper().replace(" ", "\n"), None, "", " ", "two words", "Two  words", "two more"]
+    texts += ["spam " * 900, "spam " * 880, "spam " * 300, prose("long", 6000), edited(prose("long", 6000), 99, 7)]
+    return dict(enumerate(texts))
 
 
 @pytest.mark.parametrize("part_docs", [192, 4], ids=["whole buckets", "tiled buckets"])
@@ -81,7 +82,8 @@ def test_classes_equal_aligning_all_pairs(spark, corpus, part_docs):
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     text, other = prose(1, 100), prose(2, 100)
-    docs = table(spark, [(7, text), (7, text), (9, edited(text, 1, 0)), (None, text), (None, other), (None, other), (3, None)])
+    without_id = [(None, text), (None, other), (None, other)]
+    docs = table(spark, [(7, text), (7, text), (9, edited(text, 1, 0)), (3, None), *without_id])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert sorted((row[:2] for row in kept.collect()), key=str) == [(3, None), (7, text), (None, other)]

@@ -83,7 +83,8 @@ def test_odd_rows_and_lengths_that_fit_badly_come_back_from_the_sequences(spark,
     rows = [(n, " the" * 69) for n in range(200)] + [(200 + n, prose(n, n)) for n in range(20)]
     rows += [(None, "no id"), (300, None), (301, ""), (302, " a" * 127), (303, prose(0, 3000)), *[(304, "again")] * 3]
     result = packing.pack(packing.tokenize(table(spark, rows), tokenizer_file(), end_id=1), capacity=128)
-    pieces, sequences = result.placed_pieces().collect(), {row.sequence_id: row for row in result.sequences(9).collect()}
+    pieces = result.placed_pieces().collect()
+    sequences = {row.sequence_id: row for row in result.sequences(9).collect()}
     assert padding_share(pieces, 128) < 0.02
     found = Counter(
         (piece.doc_id, piece.start + n, sequences[piece.sequence_id].input_ids[piece.offset + n])

@@ -19,7 +19,8 @@ PASSAGE = prose("passage", 51, 300)
 
 
 def write_folder(folder, texts, labels):
-    docs = [dict(zip(DOCUMENTS.names, (n, text, None, "ab"[len(text or "") % 2], len(text or "")))) for n, text in texts]
+    rows = [(doc_id, text, None, "ab"[len(text or "") % 2], len(text or "")) for doc_id, text in texts]
+    docs = [dict(zip(DOCUMENTS.names, row)) for row in rows]
     pq.write_table(pa.Table.from_pylist(docs, DOCUMENTS), folder / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(labels, LABELS), folder / "labels.parquet")
     return str(folder)
