@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 Those that store something also take ``output``, a folder for their tables and checkpoint. Run again
-with the same ``output``, a batch query replaces its tables and a streaming one resumes. Without
-``output`` each run gets a new folder under ``spark.checkpoint.dir``.
+with the same ``output``, a batch query replaces its tables, and one that streams or publishes resumes.
+Without ``output`` each run gets a new folder under ``spark.checkpoint.dir``.
 
 A module ending in ``_sql`` states the results of the module beside it in DuckDB's SQL, for the tests.
 """

@@ -22,9 +22,11 @@ related AS (
     FROM rating_events e JOIN pooled p ON e.product_id = p.product_id
 ),
 past AS (
-    SELECT msg_partition, msg_offset, of_user, score AS earlier FROM related WHERE received_at IS NULL OR received_at < now
+    SELECT msg_partition, msg_offset, of_user, score AS earlier FROM related
+    WHERE received_at IS NULL OR received_at < now
     QUALIFY row_number() OVER (
-        PARTITION BY msg_partition, msg_offset, of_user, user_id, product_id ORDER BY rated_at DESC NULLS LAST, score DESC
+        PARTITION BY msg_partition, msg_offset, of_user, user_id, product_id
+        ORDER BY rated_at DESC NULLS LAST, score DESC
     ) = 1
 )
 SELECT msg_partition, msg_offset, user_id, product_id, score,

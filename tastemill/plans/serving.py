@@ -90,9 +90,9 @@ def reindex_stored_lists(spark: SparkSession, data_dir: str, output: str | None
     new_vocab = vocabulary.fit(training_pairs(data.reviews()), ITEM)
     renumbered = NumberedLists(data.stored_lists(), data.table("item_vocab")).renumbered(new_vocab)
     stored = renumbered.save(f"{Output(spark, output).folder}/numbered_lists").lists
-    return with_costly_column(stored, "entries", stored_lists.entries(F.col("recommendations"))).selectExpr(
-        USER.id, "epoch_id", "written_at", "entries.item_index AS item_indexes", "entries.rating AS ratings", "n_dropped"
-    )
+    parsed = with_costly_column(stored, "entries", stored_lists.entries(F.col("recommendations")))
+    entries = "entries.item_index AS item_indexes", "entries.rating AS ratings"
+    return parsed.selectExpr(USER.id, "epoch_id", "written_at", *entries, "n_dropped")
 
 
 def explain_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ FROM requests JOIN entries USING (user_id)
 
 RENUMBERED_LISTS = f"""
 WITH {KEPT_RATINGS},
-new_vocab AS (SELECT product_id, row_number() OVER (ORDER BY count(*) DESC, product_id) - 1 AS index FROM kept GROUP BY 1),
+new_vocab AS (
+    SELECT product_id, row_number() OVER (ORDER BY count(*) DESC, product_id) - 1 AS index FROM kept GROUP BY product_id
+),
 stored AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM user_recommendations),
 lists AS (SELECT row_id AS user_id, written_at, recommendations FROM stored), {_ENTRIES},
 translated AS (

@@ -246,7 +246,8 @@ class BucketedTable(BatchTable):
         def merge_with_bucket(rows: DataFrame) -> DataFrame:
             return merge(rows).withColumn("bucket", self._bucket)
 
-        super().__init__(spark, path, f"{schema}, bucket int", merge_with_bucket, ["bucket", *StructType.fromDDL(schema).names])
+        order = ["bucket", *StructType.fromDDL(schema).names]
+        super().__init__(spark, path, f"{schema}, bucket int", merge_with_bucket, order)
 
     def read(self) -> DataFrame:
         return super().read().drop("bucket")

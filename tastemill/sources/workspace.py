@@ -22,7 +22,7 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset, and gets a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session that leaves it unset gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:

@@ -60,7 +60,7 @@ def test_bulk_and_single_lookups_agree_on_texts_that_are_nearly_json(spark):
     entry = '{"item_index":1,"rating":4.5}'
     invalid = [f'[{entry}]],"x":[', f'[{entry}]],"closed":true}} junk', f'[]],"found":[[{entry}]', f"[{entry}],[]"]
     invalid += [f'[{entry}],"closed":true}}', '[{"rating":NaN}]', "", "[", f"[{entry}] x"]
-    statuses = {text: "invalid_json" for text in invalid} | {text: "empty" for text in ('{"a":[],"b":1}', "null", '"]}"')}
+    statuses = dict.fromkeys(invalid, "invalid_json") | dict.fromkeys(['{"a":[],"b":1}', "null", '"]}"'], "empty")
     statuses[f'[{entry},{{"item_index":2,"tags":[],"x":[1]}}] '] = "success"
     texts = list(statuses)
     lists = spark.createDataFrame([(str(n), 0, None, text) for n, text in enumerate(texts)], STORED_LISTS)

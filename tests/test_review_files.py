@@ -92,7 +92,8 @@ def test_publishing_again_sends_only_the_new_files(spark, tmp_path):
     topic = topics.FolderTopic(spark, tmp_path / "topic")
     files = [(f"{n}.csv", f"UserId,ProductId,Score,Time\nU{n},P,4,1\nU{n},P,4,1") for n in range(3)]
     for delivered in (files[:2], files[:2], files[1:], files):
-        publishing.publish_files(from_texts(spark.createDataFrame(delivered, ["file_name", "csv_text"])), topic, tmp_path)
+        arrived = from_texts(spark.createDataFrame(delivered, ["file_name", "csv_text"]))
+        publishing.publish_files(arrived, topic, tmp_path)
     assert sorted(row.msg_key for row in topic.read().collect()) == [b"U0", b"U0", b"U1", b"U1", b"U2", b"U2"]
 
 

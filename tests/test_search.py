@@ -85,7 +85,7 @@ def test_thousands_of_ties_in_many_tiles_go_to_the_smallest_ids(spark, space):
 @pytest.mark.parametrize(("rank", "cores"), [(50, 2), (100, 30)], ids=["rank 50", "rank 100, tiles in several slots"])
 def test_tiles_are_exact_at_the_ranks_that_tuning_chooses(spark, monkeypatch, rank, cores):
     draw = np.random.default_rng(rank)
-    users, products = ({f"{side}{n}": draw.normal(size=rank) for n in range(size)} for side, size in (("u", 40), ("p", 400)))
+    users, products = ({f"id{n}": draw.normal(size=rank) for n in range(size)} for size in (40, 400))
     asking, candidates = frame(spark, users, "user_id"), frame(spark, products, "product_id")
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
     answers = build_index(candidates, tile_bytes=4000 * rank, queries_per_block=7).search(asking, 5)
@@ -163,7 +163,7 @@ def test_approximate_lists_are_nearly_the_best(spark, request, tables):
 
 def test_a_short_list_serves_a_model_of_rank_50(spark, large_sample_dir):
     vectors = Dataset(spark, large_sample_dir).staged_vectors()
-    users, products = ({key: np.array(vector) for key, vector in side.collect()} for side in (vectors.users, vectors.items))
+    users, products = ({key: np.array(v) for key, v in side.collect()} for side in (vectors.users, vectors.items))
     rows = recommending.as_rows(recommending.near_top_products(vectors)).collect()
     assert 0.95 <= share_reaching_the_true_top(rows, users, products) < 1
     assert len({row.product_id for row in rows}) < len(products) / 3

@@ -233,7 +233,8 @@ class TestDatabase:
         stored = read_plain_lists(spark, url, "theirs", connections=5)
         assert stored.rdd.getNumPartitions() == 5
         assert_same_rows(stored.collect(), plain.collect())
-        assert serving.response_for(stored, " U3")["status"] != "not_found" == serving.response_for(stored, "u3")["status"]
+        assert serving.response_for(stored, " U3")["status"] != "not_found"
+        assert serving.response_for(stored, "u3")["status"] == "not_found"
         plain.drop("UserId").write.jdbc(url, "other")
         with pytest.raises(TableUnavailable, match="lacks UserId"):
             read_plain_lists(spark, url, "other")
