@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.llm.joins import lookup_number
 from tastemill.llm.scratch import Scratch, result_table
 from tastemill.llm.tasks.arrays import bounds_of, ranges, run_bounds
 from tastemill.llm.tasks.dimension_scan import (
@@ -147,9 +148,8 @@ def search(
     """
     n_probes, n_lists = n_probes or probes_for_recall(index, count), len(index.layout.centres)
     with Scratch(queries.sparkSession) as scratch:
-        fitting = _usable(queries).where(F.size("embedding") == len(index.layout.rotation))
-        asked, n_queries = scratch.measured(fitting, F.count("*"))
-        scan = partial(_scan, index, n_blocks=n_queries // index.layout.shard_rows + 1, count=count, epsilon=epsilon)
+        asked = scratch.table(_usable(queries).where(F.size("embedding") == len(index.layout.rotation)))
+        scan = partial(_scan, index, count=count, epsilon=epsilon, scratch=scratch)
 
         def nearest(found: DataFrame) -> DataFrame:
             return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], count)
@@ -187,16 +187,24 @@ def _in_columns(rows: pa.Table, layout: Layout) -> pa.Table:
     return pa.table({"shard": rows["shard"][:1], "list": rows["list"][:1], **stored})
 
 
-def _scan(index: VectorIndex, queries: DataFrame, turns: range, n_blocks: int, count: int, epsilon: float) -> DataFrame:
-    """Per shard, the queries' nearest in the lists that are their ``turns``-th nearest, if they reach ``floor``."""
+def _scan(
+    index: VectorIndex, queries: DataFrame, turns: range, count: int, epsilon: float, scratch: Scratch
+) -> DataFrame:
+    """Per shard, the queries' nearest in the lists that are their ``turns``-th nearest, if they reach ``floor``.
+
+    A shard is sent to as many tasks as its own visitors fill, and nowhere if it has none.
+    """
     layout = index.layout
     asking = queries.select(
         "vec_id", F.col("embedding").cast("array<double>"), F.coalesce("floor", F.lit(-math.inf)).alias("floor")
     )
     probes = asking.mapInArrow(partial(_route, layout=layout, turns=turns), _PROBES_SCHEMA)
-    probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
-    lists = index.lists.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    together = probes.groupBy("shard", "block").cogroup(lists.groupBy("shard", "block"))
+    visited = scratch.table(probes.groupBy("shard").agg(F.ceil(F.count("*") / layout.shard_rows).alias("n_blocks")))
+    probes = lookup_number(probes, visited, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    lists = index.lists.join(visited, "shard").withColumn("block", every_block)
+    visitors, shards = (rows.drop("n_blocks").groupBy("shard", "block") for rows in (probes, lists))
+    together = visitors.cogroup(shards)
     return together.applyInArrow(lambda asked, held: _scan_shard(asked, held, layout, count, epsilon), _FOUND_SCHEMA)
 
 
