@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SEED = 42
 
+_HUGE = 1e6
 _DECIMAL = r"\A *[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 _INTEGER = r"\A *[+-]?\d+ *\z"
 
@@ -46,6 +47,15 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def split_by_size(number: Column, name: str) -> dict[str, Column]:
+    """The number in the column ``name`` or, if it is huge, in ``huge_<name>``; 0 in the other.
+
+    Where terms are added to a sum and later taken out again, one huge term would wipe out all the others.
+    """
+    value, is_huge = number.cast("double"), F.abs(number) > _HUGE
+    return {name: F.when(~is_huge, value).otherwise(0.0), f"huge_{name}": F.when(is_huge, value).otherwise(0.0)}
+
+
 def two_decimals(number: Column, missing: str = "N/A") -> Column:
     """The number with exactly two decimals, halves away from zero and no thousands separator."""
     return F.when(number.isNull(), missing).otherwise(F.format_string("%.2f", F.round(number, 2)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.numbers import split_by_size
 from tastemill.model import ITEM, PAIR, USER
 from tastemill.operators.frames import stack
 from tastemill.operators.preparation import RATING_COLUMNS
@@ -12,6 +13,7 @@ from tastemill.operators.skew import lookup, over_earlier_rows, running_totals
 from tastemill.sources.workspace import scratch_table
 
 _ARRIVAL = "received_at"
+_CHANGES = ("added", "gain", "huge_gain")
 
 
 def with_earlier_profiles(events: DataFrame, history: DataFrame) -> DataFrame:
@@ -23,13 +25,13 @@ def with_earlier_profiles(events: DataFrame, history: DataFrame) -> DataFrame:
     events = scratch_table(events)
     changes = scratch_table(_changes(stack([events.select(*RATING_COLUMNS, _ARRIVAL), history])))
     for key, side in ((USER.id, "user"), (ITEM.id, "product")):
-        steps = changes.groupBy(key, _ARRIVAL).agg(F.sum("added").alias("added"), F.sum("gain").alias("gain"))
-        earlier = running_totals(steps, [key], [_ARRIVAL], F.sum, {"count": F.col("added"), "sum": F.col("gain")})
+        steps = changes.groupBy(key, _ARRIVAL).agg(*[F.sum(name).alias(name) for name in _CHANGES])
+        earlier = running_totals(steps, [key], [_ARRIVAL], F.sum, {f"all_{name}": F.col(name) for name in _CHANGES})
         profiles = earlier.select(
             key,
             _ARRIVAL,
-            F.coalesce("count", F.lit(0)).alias(f"{side}_ratings"),
-            F.try_divide("sum", "count").alias(f"{side}_mean"),
+            F.coalesce("all_added", F.lit(0)).alias(f"{side}_ratings"),
+            F.try_divide(F.col("all_gain") + F.col("all_huge_gain"), "all_added").alias(f"{side}_mean"),
         )
         events = lookup(events, profiles, [key, _ARRIVAL])
     return events
@@ -39,6 +41,7 @@ def _changes(ratings: DataFrame) -> DataFrame:
     """Per pair and arrival, null for the history: whether the pair is ``added``, and the ``gain`` of its score."""
     arriving, current = F.col("arriving"), F.col("current")
     arrivals = ratings.groupBy(*PAIR, _ARRIVAL).agg(F.max(F.struct("rated_at", "score")).alias("arriving"))
-    gain = F.greatest(arriving, current)["score"].cast("double") - F.coalesce(current["score"], F.lit(0))
+    after, before = (split_by_size(rating["score"], "gain") for rating in (F.greatest(arriving, current), current))
+    gains = [(after[name] - before[name]).alias(name) for name in after]
     compared = over_earlier_rows(arrivals, PAIR, [_ARRIVAL], F.max, arriving, "current")
-    return compared.select(*PAIR, _ARRIVAL, current.isNull().cast("int").alias("added"), gain.alias("gain"))
+    return compared.select(*PAIR, _ARRIVAL, current.isNull().cast("int").alias("added"), *gains)

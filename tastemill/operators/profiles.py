@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.model import ITEM, USER
+from tastemill.functions.numbers import split_by_size
+from tastemill.model import ITEM, PAIR, USER
 from tastemill.operators.preparation import is_like
 from tastemill.operators.skew import top_per_group
 
 RECENT_PRODUCTS = 5
 
-USER_PROFILES = (
-    "user_id string, n_products bigint, mean_score double, last_rated_at bigint, recent_products array<string>"
+USER_TALLIES = (
+    "user_id string, n_products bigint, score_sum double, huge_score_sum double, "
+    "recent array<struct<product_id: string, rated_at: bigint>>"
 )
 
 
@@ -28,11 +30,28 @@ def of_products(ratings: DataFrame) -> DataFrame:
     )
 
 
-def of_users(ratings: DataFrame, recent: int = RECENT_PRODUCTS) -> DataFrame:
-    """Per user: products rated, mean score, last time and the most recently rated products."""
-    figures = ratings.groupBy(USER.id).agg(
-        F.count("*").alias("n_products"), F.avg("score").alias("mean_score"), F.max("rated_at").alias("last_rated_at")
+def user_tallies(ratings: DataFrame, sign: int = 1) -> DataFrame:
+    """Each rating as a row of ``USER_TALLIES``. With a ``sign`` of -1 it takes back a rating that was replaced."""
+    sums = [value.alias(name) for name, value in split_by_size(sign * F.col("score"), "score_sum").items()]
+    recent = F.array(F.struct(ITEM.id, "rated_at")).alias("recent")
+    return ratings.select(USER.id, F.lit(sign).alias("n_products"), *sums, recent)
+
+
+def add_user_tallies(tallies: DataFrame, recent: int = RECENT_PRODUCTS) -> DataFrame:
+    """One tally per user. A pair's time only ever rises, so the most recent products are among those of the parts."""
+    sums = [F.sum(name).alias(name) for name in ("n_products", "score_sum", "huge_score_sum")]
+    listed = tallies.select(USER.id, F.inline("recent")).groupBy(*PAIR).agg(F.max("rated_at").alias("rated_at"))
+    newest = top_per_group(listed, [USER.id], [F.desc_nulls_last("rated_at"), ITEM.id], recent)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", F.struct(ITEM.id, "rated_at").alias("entry"))))["entry"]
+    return tallies.groupBy(USER.id).agg(*sums).join(newest.groupBy(USER.id).agg(in_order.alias("recent")), USER.id)
+
+
+def of_users(tallies: DataFrame) -> DataFrame:
+    """From one tally per user: products rated, mean score, last time and the most recently rated products."""
+    return tallies.selectExpr(
+        USER.id,
+        "n_products",
+        "(score_sum + huge_score_sum) / n_products AS mean_score",
+        "recent[0].rated_at AS last_rated_at",
+        "recent.product_id AS recent_products",
     )
-    newest = top_per_group(ratings, [USER.id], [F.desc_nulls_last("rated_at"), ITEM.id], recent)
-    products = F.sort_array(F.collect_list(F.struct("rank", ITEM.id)))[ITEM.id]
-    return figures.join(newest.groupBy(USER.id).agg(products.alias("recent_products")), USER.id)

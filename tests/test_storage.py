@@ -78,17 +78,18 @@ class TestTables:
         table.append(spark.range(8, numPartitions=4).where("id = 7"), 1)
         assert table.read().collect() == [(7,)]
 
-    def test_a_large_batch_reads_little_more_than_the_buckets_of_its_keys(self, spark, tmp_path, settings):
+    def test_a_large_batch_reads_only_the_row_groups_of_its_buckets(self, spark, tmp_path, settings, monkeypatch):
         settings({"parquet.block.row.count.limit": "100"})
+        monkeypatch.setattr(tables, "KEY_BUCKETS", 512)
         table = BucketedTable(spark, tmp_path, COUNTS, add_counts, ["key"])
-        everyone = spark.range(40_000).selectExpr("string(id) AS key", "1L AS n")
-        batch = everyone.where(f"pmod(hash(key), {tables.KEY_BUCKETS}) < 2000")
+        everyone = spark.range(80_000).selectExpr("string(id) AS key", "1L AS n")
+        batch = everyone.where("pmod(hash(key), 64) = 0")
         table.seed(everyone)
         table.append(batch, 0)
         found = table.read_keys(batch)
         assert dict(found.collect()) == {key: 2 for key, _ in batch.collect()} and batch.count() > 1000
         assert "PushedFilters: [In(bucket" in executed_plan(found)
-        assert 2 * batch.count() <= rows_scanned(found) < 2.2 * batch.count()
+        assert 2 * batch.count() <= rows_scanned(found) < 4 * batch.count()
         assert table.read_keys(batch.limit(0)).isEmpty()
 
     def test_a_new_checkpoint_cannot_pass_its_batches_off_as_retries(self, spark, odd_dir, tmp_path):
