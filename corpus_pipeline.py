@@ -14,10 +14,13 @@ from tastemill.llm.scratch import result_table
 
 # Fifty words take more bytes than this in any ordinary prose.
 MIN_REPEAT_BYTES = 200
+# A batch of texts on its way to Python is held several times outside the heap, so the stages keep it small.
+ARROW_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "6m")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier toxic than not, as learned from the folder's labels."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir, "toxic")))
 
 
@@ -39,6 +42,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and return their pieces with the ids and their places in the sequences."""
+    spark.conf.set(*ARROW_BATCH_LIMIT)
     return queries.packed(docs).placed_pieces()
 
 

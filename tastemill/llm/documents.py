@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tastemill.llm.tasks.arrays import BLOCK_BYTES, Ragged, cuts, from_binary
+from tastemill.llm.tasks.arrays import BLOCK_BYTES, Ragged, cuts, from_binary, release_memory
 
 
 def utf8(text: Column | None = None) -> Column:
@@ -40,6 +40,8 @@ def per_text(
     @F.arrow_udf(returns)
     def apply(texts: pa.Array) -> pa.Array:
         parts = list(cuts(from_binary(texts).lengths, block_bytes)) or [(0, 0)]
-        return pa.concat_arrays([compute(from_binary(texts[start:end])) for start, end in parts])
+        values = pa.concat_arrays([compute(from_binary(texts[start:end])) for start, end in parts])
+        release_memory()
+        return values
 
     return apply

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.documents import per_text
 from tastemill.llm.scratch import Scratch, dropping_shuffles
-from tastemill.llm.tasks.arrays import blocks, from_binary
+from tastemill.llm.tasks.arrays import blocks, from_binary, release_memory
 from tastemill.llm.tasks.byte_models import VariableOrder
 from tastemill.llm.tasks.kneser_ney import KneserNey
 
@@ -54,7 +54,9 @@ def fit_ratio_classifier(sample: DataFrame, method: Method, scratch: Scratch) ->
     counts = scratch.table(listed.groupBy("fold", *method.keys).agg(*per_class))
 
     def fitted(rows: DataFrame) -> Broadcast:
-        return spark.sparkContext.broadcast(method.estimate(*_summed_counts(rows, method)))
+        models = spark.sparkContext.broadcast(method.estimate(*_summed_counts(rows, method)))
+        release_memory()
+        return models
 
     held_out = []
     for fold in range(N_FOLDS):
@@ -88,7 +90,7 @@ def _summed_counts(counts: DataFrame, method: Method) -> tuple[list[np.ndarray],
     sums = [F.sum(name).cast("int") for name in ("n0", "n1")]
     with dropping_shuffles(counts.sparkSession):
         *keys, n0, n1 = map(np.asarray, counts.groupBy(*method.keys).agg(*sums).toArrow().columns)
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return keys, np.column_stack([n0, n1])
 
 

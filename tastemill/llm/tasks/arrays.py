@@ -102,6 +102,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
     for batch in batches:
         for start, end in cuts(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[start:end]
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -115,6 +116,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[
             yield batch[: bounds[-1]], bounds
     if unfinished is not None:
         yield unfinished, np.array([0, len(unfinished)])
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses its Python workers, which would keep their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def smallest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
