@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.documents import per_text
-from tastemill.llm.scratch import Scratch, dropping_shuffles
+from tastemill.llm.scratch import Scratch
 from tastemill.llm.tasks.arrays import blocks, from_binary, release_memory
 from tastemill.llm.tasks.byte_models import VariableOrder
 from tastemill.llm.tasks.kneser_ney import KneserNey
 
 N_FOLDS = 3
 _BLOCK_BYTES = 1 << 20
+_ROWS_PER_FETCH = 400_000
+_CLASSES = ("n0", "n1")
 
 Method = KneserNey | VariableOrder
 
@@ -50,11 +52,11 @@ def fit_ratio_classifier(sample: DataFrame, method: Method, scratch: Scratch) ->
     spark, folded = sample.sparkSession, sample.withColumn("fold", F.pmod(F.hash("text"), F.lit(N_FOLDS)))
     schema = ", ".join(["fold int", "label int", *[f"{key} long" for key in method.keys]])
     listed = folded.mapInArrow(partial(_list_expressions, method=method), schema)
-    per_class = [F.count_if(F.col("label") == label).alias(f"n{label}") for label in (0, 1)]
+    per_class = [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(_CLASSES)]
     counts = scratch.table(listed.groupBy("fold", *method.keys).agg(*per_class))
 
     def fitted(rows: DataFrame) -> Broadcast:
-        models = spark.sparkContext.broadcast(method.estimate(*_summed_counts(rows, method)))
+        models = spark.sparkContext.broadcast(method.estimate(*_summed_counts(rows, method, scratch)))
         release_memory()
         return models
 
@@ -86,12 +88,18 @@ def calibrate(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
     return float(scale), *curve.tolist()
 
 
-def _summed_counts(counts: DataFrame, method: Method) -> tuple[list[np.ndarray], np.ndarray]:
-    sums = [F.sum(name).cast("int") for name in ("n0", "n1")]
-    with dropping_shuffles(counts.sparkSession):
-        *keys, n0, n1 = map(np.asarray, counts.groupBy(*method.keys).agg(*sums).toArrow().columns)
-    release_memory()
-    return keys, np.column_stack([n0, n1])
+def _summed_counts(counts: DataFrame, method: Method, scratch: Scratch) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys, and both classes' counts. They are fetched in portions, so that they are never held twice."""
+    sums = [F.sum(name).cast("int").alias(name) for name in _CLASSES]
+    summed, n_rows = scratch.measured(counts.groupBy(*method.keys).agg(*sums), F.count("*"))
+    keys, seen, filled = np.empty((len(method.keys), n_rows), np.int64), np.empty((n_rows, 2), np.int32), 0
+    n_portions = -(-n_rows // _ROWS_PER_FETCH)
+    for number in range(n_portions):
+        portion = summed.where(F.pmod(F.xxhash64(*method.keys), F.lit(n_portions)) == number).toArrow()
+        for values, column in zip([*keys, *seen.T], portion.columns):
+            values[filled : filled + len(portion)] = column.to_numpy()
+        filled += len(portion)
+    return list(keys), seen
 
 
 def _log_ratio(method: Method, models: Broadcast, text: Column) -> Column:

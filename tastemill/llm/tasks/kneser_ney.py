@@ -22,6 +22,7 @@ _LETTERS = np.array([byte if byte > 0x7F or bytes([byte]).isalnum() else 0x20 fo
 _STEM_BYTES = (3, 4, 5, 6, 7)
 # The token before a text's first word and after its last; and the context under which a word's own count travels.
 _EDGE, _ALONE = 0, 1
+_N_PARTS, _PART_SHIFT = 16, 60
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,17 @@ class KneserNey:
             stem_shares = shares[stem]
 
         word_shares = self._shares(counts[alone], stem_shares, prior)
-        word = np.searchsorted(words[alone], words[paired]).astype(np.int32)
-        predecessors = np.bincount(word, minlength=len(alone))
-        unigrams = self._order(words[alone], np.zeros_like(alone), predecessors, word_shares)
-        shares, pooled = self._shares(counts[paired], word_shares[word], prior), (counts[:, 0] + counts[:, 1])[paired]
-        bigrams = self._order(_pair(contexts, words)[paired], contexts[paired], pooled, shares)
+        vocabulary, predecessors, parts = words[alone], np.zeros(len(alone), np.int64), []
+        # One range of contexts at a time, which needs a fraction of the memory. Their keys follow each other.
+        part_of = (contexts >> _PART_SHIFT).astype(np.int8)
+        for number in range(-_N_PARTS // 2, _N_PARTS // 2):
+            rows = np.flatnonzero(paired & (part_of == number))
+            word = np.searchsorted(vocabulary, words[rows])
+            predecessors += np.bincount(word, minlength=len(alone))
+            shares, pooled = self._shares(counts[rows], word_shares[word], prior), counts[rows].sum(axis=1)
+            parts.append(self._order(_pair(contexts[rows], words[rows]), contexts[rows], pooled, shares))
+        unigrams = self._order(vocabulary, np.zeros_like(alone), predecessors, word_shares)
+        bigrams = tuple(map(np.concatenate, zip(*parts)))
         return prior, stems, prior + stem_shares.sum(axis=0, dtype=np.float64), unigrams, bigrams
 
     def log_ratios(self, texts: Ragged, models: tuple) -> np.ndarray:
@@ -111,7 +118,9 @@ def _bigrams(texts: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
 
 
 def _pair(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return scramble(contexts.view(np.uint64)).view(np.int64) + words
+    """A hash of each bigram, whose highest bits are those of its context."""
+    mixed, low_bits = scramble(contexts.view(np.uint64)).view(np.int64) + words, (1 << _PART_SHIFT) - 1
+    return contexts & ~low_bits | mixed & low_bits
 
 
 def _stems(spellings: np.ndarray, size: int) -> np.ndarray:
