@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by a forest of random-projection spill trees.
 
 Equal vectors become one *point*. Each tree splits a label's points by random hyperplanes until its nodes
-are small, and points are compared exactly within the leaves. Tasks return counts and enough
+are small. Only coarse codes travel to the leaves, where an exact bound rules out most points. The groups that
+remain are verified on their whole vectors, once however many trees found them. Tasks return counts and enough
 links to connect what they found, never the pairs.
 """
 
@@ -11,13 +12,22 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.llm.components import connected_components
 from tastemill.llm.joins import annotate, lookup_number
 from tastemill.llm.scratch import Scratch, result_table
-from tastemill.llm.tasks.forest import FINDING_SCHEMA, PLACEMENT_SCHEMA, compare_tiles, descend
+from tastemill.llm.tasks import coarse
+from tastemill.llm.tasks.forest import (
+    FINDING_SCHEMA,
+    PLACEMENT_SCHEMA,
+    SUSPECT_SCHEMA,
+    compare_tiles,
+    descend,
+    screen_leaves,
+)
 from tastemill.llm.vectors import is_usable
 from tastemill.operators.frames import stack
 
@@ -60,7 +70,11 @@ def find_embedding_duplicates(
             F.min("vec_id").alias("first_id"), F.count("*").alias("n_copies"), F.first("embedding").alias("embedding")
         )
         points = scratch.table(merged.withColumn("point", F.monotonically_increasing_id()))
-        tiles = _tiles(points, _leaves(points, threshold, forest, scratch), forest.leaf_size)
+        distance = math.sqrt(max(0.0, 2 - 2 * threshold))
+        with Scratch(vectors.sparkSession) as trees:
+            leaves = _leaves(points, distance, forest, trees)
+            suspects = scratch.table(_suspects(points, leaves, distance, forest.leaf_size))
+        tiles = _tiles(points, suspects, forest.leaf_size)
         found = scratch.table(tiles.mapInArrow(partial(compare_tiles, threshold=threshold), FINDING_SCHEMA))
         findings = result_table(_summary(points, found, scratch))
 
@@ -72,13 +86,13 @@ def find_embedding_duplicates(
     return annotate(vectors, {"identity": identity}, findings, columns)
 
 
-def _leaves(points: DataFrame, threshold: float, forest: Forest, scratch: Scratch) -> DataFrame:
+def _leaves(points: DataFrame, distance: float, forest: Forest, scratch: Scratch) -> DataFrame:
     """Every point's leaves (node) with their sizes.
 
     Each pass counts the new nodes and splits the large ones by as many levels as should make them small.
     A node that kept most of its parent is a cluster that hyperplanes hardly cut, and stays a leaf.
     """
-    spill = forest.spill * math.sqrt(max(0.0, 2 - 2 * threshold))
+    spill = forest.spill * distance
     levels = F.greatest(F.ceil(F.log2(F.col("size") / forest.leaf_size)) + 2, F.lit(_LEAST_LEVELS)).alias("levels")
     trees = F.explode(F.array(*[F.xxhash64("root", F.lit(tree)) for tree in range(forest.n_trees)])).alias("node")
     sizes = points.groupBy("root").agg(F.count("*").alias("size"))
@@ -96,6 +110,20 @@ def _leaves(points: DataFrame, threshold: float, forest: Forest, scratch: Scratc
             return stack(leaves)
 
 
+def _suspects(points: DataFrame, leaves: DataFrame, distance: float, leaf_size: int) -> DataFrame:
+    """The leaves cut down to the distinct groups that may hold a link. An oversized leaf, a cluster, stays whole."""
+
+    @F.arrow_udf("binary")
+    def code(embeddings: pa.Array) -> pa.Array:
+        return coarse.encode(embeddings)
+
+    own = leaves.where(F.col("size").between(2, leaf_size)).groupBy("point").agg(F.collect_list("node").alias("own"))
+    coded = points.select("point", code("embedding").alias("code")).join(own, "point")
+    members = coded.select(F.explode("own").alias("node"), "point", "code").repartition("node")
+    groups = members.sortWithinPartitions("node").mapInArrow(partial(screen_leaves, distance=distance), SUSPECT_SCHEMA)
+    return groups.distinct().union(leaves.where(F.col("size") > leaf_size).select(*groups.columns))
+
+
 def _tiles(points: DataFrame, leaves: DataFrame, leaf_size: int) -> DataFrame:
     """The points of each leaf, sorted by tile. An oversized leaf is cut into parts, and each two of them are a tile."""
     own = leaves.groupBy("point").agg(F.collect_list(F.struct(F.col("node").alias("leaf"), "size")).alias("own"))

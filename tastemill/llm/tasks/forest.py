@@ -12,14 +12,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tastemill.llm.tasks import coarse
 from tastemill.llm.tasks.arrays import cuts, scramble, smallest_connected, whole_groups
 from tastemill.llm.tasks.geometry import unit_rows
 
 PLACEMENT_SCHEMA = "point long, node long, parent_size long"
+SUSPECT_SCHEMA = "point long, node long, size long"
 FINDING_SCHEMA = "point long, n_links long, joins long"
 
 _N_DIRECTIONS = 1024
 _VALUES_AT_ONCE = 1 << 20
+# More than the rounding error of a squared distance.
+_SLACK = 1e-9
 
 
 def descend(batches: Iterable[pa.RecordBatch], spill: float, seed: int) -> Iterator[pa.RecordBatch]:
@@ -34,6 +38,24 @@ def descend(batches: Iterable[pa.RecordBatch], spill: float, seed: int) -> Itera
             yield from _descend_block(batch[first:end], directions, spill)
 
 
+def screen_leaves(batches: Iterable[pa.RecordBatch], distance: float) -> Iterator[pa.RecordBatch]:
+    """From rows of node, point and coarse ``code``, the groups of a leaf's points that may lie within the distance.
+
+    A group's number (node) is a hash of its members, so it is the same in every tree that finds it.
+    """
+    for batch, bounds in whole_groups(batches, "node"):
+        (units, errors), pairs = coarse.decode(batch["code"]), []
+        for low, high in pairwise(bounds.tolist()):
+            reach = distance + np.add.outer(errors[low:high], errors[low:high])
+            possible = 2 - 2 * units[low:high] @ units[low:high].T <= reach**2 + _SLACK
+            pairs.append(low + np.argwhere(np.triu(possible, 1)))
+        points, groups = batch["point"].to_numpy(), smallest_connected(len(batch), *np.concatenate(pairs).T)
+        numbers, sizes = np.zeros(len(batch), np.uint64), np.bincount(groups)[groups]
+        np.add.at(numbers, groups, scramble((points + 1).view(np.uint64)))
+        suspects = pa.record_batch({"point": points, "node": numbers[groups].view(np.int64), "size": sizes})
+        yield suspects.filter(sizes > 1)
+
+
 def compare_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """For each tile's linked points: the links that this tile counts, and the least point that they reach in it."""
     for batch, bounds in whole_groups(batches, "tile"):

@@ -1,10 +1,14 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastemill.llm import neighbours, queries
 from tastemill.llm.embedding_duplicates import Forest, find_embedding_duplicates
 from tastemill.llm.neighbours import IndexSettings, Layout
+from tastemill.llm.tasks import coarse
 from tastemill.llm.tasks.dimension_scan import random_rotation, survivors
+from tastemill.llm.tasks.forest import screen_leaves
+from tastemill.llm.tasks.geometry import unit_rows
 from tests.llm.support import EMBEDDINGS, components, sample_table, table
 from tests.support import assert_same_rows
 
@@ -54,6 +58,22 @@ class TestDuplicates:
         expected += [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows[len(vectors) :] + others]
         assert_same_rows(found.select("vec_id", "n_links", "component_id", "kept").collect(), expected)
 
+    def test_a_coarse_code_lies_within_its_stated_error(self):
+        draw = np.random.default_rng(1)
+        given = pa.array([draw.standard_cauchy(size) for size in draw.integers(1, 41, 500)] + [np.full(40, -1e300)])
+        rounded, errors = coarse.decode(coarse.encode(given))
+        missed_by = np.linalg.norm(rounded - unit_rows(given), axis=1)
+        assert (missed_by <= errors + 1e-12).all() and (errors < missed_by + 0.01).all()
+
+    def test_screening_drops_strays_and_numbers_a_group_alike_in_every_leaf(self):
+        draw = np.random.default_rng(2)
+        strays = draw.normal(size=(40, 64))
+        codes = coarse.encode(pa.array([*strays, strays[0] + 0.15 * draw.normal(size=64)]))
+        points = [*range(20), 40, 40, 0, *range(20, 40)]
+        leaves = pa.record_batch({"node": [1] * 21 + [2] * 22, "point": points, "code": codes.take(points)})
+        found = pa.Table.from_batches(screen_leaves([leaves], 0.2)).to_pydict()
+        assert found["point"] == [0, 40, 40, 0] and found["size"] == [2] * 4 and len(set(found["node"])) == 1
+
     def test_a_repeated_row_links_with_its_repetition(self, spark):
         found = find_embedding_duplicates(table(spark, [(1, [1.0, 2.0])] * 2 + [(2, [2.0, 1.0])], EMBEDDINGS))
         assert sorted(found.select("vec_id", "n_links", "component_id").collect()) == [(1, 1, 1), (1, 1, 1), (2, 0, 2)]
