@@ -35,7 +35,7 @@ from tastemill.llm.vectors import is_usable
 from tastemill.operators.skew import top_per_group
 from tastemill.tasks.arrow import positions_by_label, to_lists
 
-_LISTS_SCHEMA = "shard long, list int, ids binary, units binary, columns array<binary>"
+_LISTS_SCHEMA = "shard long, list int, ids array<long>, embeddings array<{embedding}>, columns array<binary>"
 _PROBES_SCHEMA = "vec_id long, embedding array<double>, floor double, shard long, lists array<int>"
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
 _PROBES_AT_ONCE = 1 << 20
@@ -73,43 +73,41 @@ class Layout:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``members`` has each vector with its list, and ``lists`` the same in blocks of columns."""
+    """``lists`` has a row per list and shard: its vectors as they were given, and rotated in blocks of columns."""
 
-    members: DataFrame
     lists: DataFrame
     layout: Layout
 
+    @property
+    def members(self) -> DataFrame:
+        """Each vector with its list."""
+        return self.lists.select("list", F.inline(F.arrays_zip("ids", "embeddings")).alias("vec_id", "embedding"))
+
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
     """Index every usable row: with an id and a vector that isn't null or zero and has only finite parts.
 
     An id that comes again counts once. The usable vectors must be of one size; else this raises ValueError.
     """
+    centres = _fit_centres(vectors, settings)
+
+    @F.arrow_udf("int")
+    def own_list(embeddings: pa.Array) -> pa.Array:
+        return pa.array(nearest_lists(unit_rows(embeddings), centres, 1)[:, 0])
+
     with Scratch(vectors.sparkSession) as scratch:
-        rows = scratch.table(_usable(vectors))
-        n_rows, size, largest = rows.agg(F.count("*"), F.min(F.size("embedding")), F.max(F.size("embedding"))).first()
-        if size != largest:
-            raise ValueError(f"One index can't hold vectors of {size} and of {largest} components")
-        size = size or 1
-        n_lists = min(math.isqrt(n_rows), settings.max_lists)
-        sample = _sample(rows, n_rows, min(40 * n_lists, settings.sample_values // size), settings.seed).toArrow()
-        centres = spherical_k_means(unit_rows(sample["embedding"].combine_chunks()), n_lists) if n_rows else np.eye(1)
-
-        @F.arrow_udf("int")
-        def own_list(embeddings: pa.Array) -> pa.Array:
-            return pa.array(nearest_lists(unit_rows(embeddings), centres, 1)[:, 0])
-
-        members = result_table(rows.withColumn("list", own_list("embedding")))
-    counted = members.groupBy("list").count().toArrow()
-    bounds = bounds_of(np.bincount(counted["list"], counted["count"], len(centres)).astype(np.int64))
-    shard_rows = max(1, settings.shard_values // size)
-    layout = Layout(centres, random_rotation(size, settings.seed), bounds, shard_rows, settings.block_width)
-
-    starts = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})")
-    start, end = starts[F.col("list")], starts[F.col("list") + 1]
-    sharded = members.withColumn("shard", F.floor((start + F.pmod(F.xxhash64("vec_id"), end - start)) / shard_rows))
-    lists = sharded.groupBy("shard", "list").applyInArrow(lambda rows: _in_columns(rows, layout), _LISTS_SCHEMA)
-    return VectorIndex(members, result_table(lists), layout)
+        members = scratch.table(_usable(vectors).withColumn("list", own_list("embedding")))
+        counted, size = members.groupBy("list").count().toArrow(), centres.shape[1]
+        bounds = bounds_of(np.bincount(counted["list"], counted["count"], len(centres)).astype(np.int64))
+        shard_rows = max(1, settings.shard_values // size)
+        layout = Layout(centres, random_rotation(size, settings.seed), bounds, shard_rows, settings.block_width)
+
+        starts = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})")
+        start, end = starts[F.col("list")], starts[F.col("list") + 1]
+        sharded = members.withColumn("shard", F.floor((start + F.pmod(F.xxhash64("vec_id"), end - start)) / shard_rows))
+        schema = _LISTS_SCHEMA.format_map(dict(members.dtypes))
+        lists = sharded.groupBy("shard", "list").applyInArrow(lambda rows: _in_columns(rows, layout), schema)
+        return VectorIndex(result_table(lists), layout)
 
 
 def probes_for_recall(index: VectorIndex, count: int = 5, recall: float = 0.98, n_trials: int = 256) -> int:
@@ -171,6 +169,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _fit_centres(vectors: DataFrame, settings: IndexSettings) -> np.ndarray:
+    """The centres of the lists. Only the ids and the sampled vectors are shuffled."""
+    sizes = F.min(F.size("embedding")), F.max(F.size("embedding"))
+    n_rows, size, largest = vectors.where(is_usable()).agg(F.count_distinct("vec_id"), *sizes).first()
+    if size != largest:
+        raise ValueError(f"One index can't hold vectors of {size} and of {largest} components")
+    if not n_rows:
+        return np.eye(1)
+    n_lists = min(math.isqrt(n_rows), settings.max_lists)
+    sample = _sample(_usable(vectors), n_rows, min(40 * n_lists, settings.sample_values // size), settings.seed)
+    return spherical_k_means(unit_rows(sample.toArrow()["embedding"].combine_chunks()), n_lists)
+
+
 def _sample(rows: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
     """The rows with the smallest hashes of their ids. Far larger hashes aren't even sorted."""
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / float(1 << 53)
@@ -178,11 +189,11 @@ def _sample(rows: DataFrame, n_rows: int, size: int, seed: int) -> DataFrame:
 
 
 def _in_columns(rows: pa.Table, layout: Layout) -> pa.Table:
-    block = layout.rotated(rows["vec_id"].to_numpy(), unit_rows(rows["embedding"].combine_chunks()))
+    ids, embeddings = rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks()
     stored = {
-        "ids": [block.ids.tobytes()],
-        "units": [block.units.tobytes()],
-        "columns": [[columns.tobytes() for columns in block.columns]],
+        "ids": to_lists(ids, [len(ids)]),
+        "embeddings": to_lists(embeddings, [len(ids)]),
+        "columns": [[columns.tobytes() for columns in layout.rotated(ids, unit_rows(embeddings)).columns]],
     }
     return pa.table({"shard": rows["shard"][:1], "list": rows["list"][:1], **stored})
 
@@ -225,14 +236,14 @@ def _route(batches: Iterable[pa.RecordBatch], layout: Layout, turns: range) -> I
 
 def _scan_shard(probes: pa.Table, lists: pa.Table, layout: Layout, count: int, epsilon: float) -> pa.Table:
     ids, best = probes["vec_id"].to_numpy(), Best.empty(probes["floor"].to_numpy(), count)
-    if len(probes):
+    if len(probes) and len(lists):
         queries, wanted = layout.rotated(ids, unit_rows(probes["embedding"].combine_chunks())), probes["lists"]
         askers = np.repeat(np.arange(len(ids)), pc.list_value_length(wanted))
         by_list = positions_by_label(pc.list_flatten(wanted).to_numpy(), len(layout.centres))
-        for held in lists.sort_by("list").to_pylist():
-            member_ids = np.frombuffer(held["ids"], np.int64)
-            columns = [np.frombuffer(block, np.float32).reshape(len(member_ids), -1) for block in held["columns"]]
-            members = Vectors(member_ids, np.frombuffer(held["units"]).reshape(len(member_ids), -1), columns)
-            scan_list(queries, askers[by_list[held["list"]]], members, best, epsilon)
+        for held in lists.sort_by("list").to_struct_array():
+            member_ids, blocks = held["ids"].values.to_numpy(), held["columns"].as_py()
+            columns = [np.frombuffer(block, np.float32).reshape(len(member_ids), -1) for block in blocks]
+            members = Vectors(member_ids, unit_rows(held["embeddings"].values), columns)
+            scan_list(queries, askers[by_list[held["list"].as_py()]], members, best, epsilon)
     rows, places = np.nonzero(best.scores > -np.inf)
     return pa.table({"query_id": ids[rows], "vec_id": best.ids[rows, places], "score": best.scores[rows, places]})
