@@ -246,8 +246,7 @@ class BucketedTable(BatchTable):
         def merge_with_bucket(rows: DataFrame) -> DataFrame:
             return merge(rows).withColumn("bucket", self._bucket)
 
-        order = ["bucket", *StructType.fromDDL(schema).names]
-        super().__init__(spark, path, f"{schema}, bucket int", merge_with_bucket, order)
+        super().__init__(spark, path, f"{schema}, bucket int", merge_with_bucket, ["bucket", *key])
 
     def read(self) -> DataFrame:
         return super().read().drop("bucket")
