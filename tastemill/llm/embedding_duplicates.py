@@ -4,6 +4,9 @@ Equal vectors become one *point*. Each tree splits a label's points by random hy
 are small. Only coarse codes travel to the leaves, where an exact bound rules out most points. The groups that
 remain are verified on their whole vectors, once however many trees found them. Tasks return counts and enough
 links to connect what they found, never the pairs.
+
+The points within half the allowed distance of a cluster's centre are its *core*. They are all linked with each other,
+so they are counted and not compared, and a large family of close copies costs linear time.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +32,15 @@ from tastemill.llm.tasks.forest import (
     descend,
     screen_leaves,
 )
+from tastemill.llm.tasks.geometry import padded_rows, unit_rows
 from tastemill.llm.vectors import is_usable
 from tastemill.operators.frames import stack
 
 _LEAST_LEVELS = 2
+# About this many members place a cluster's centre. Any centre gives the same links; a good one saves comparisons.
+_CENTRE_POINTS = 512
+# More than the rounding error of a distance.
+_SLACK = 1e-7
 
 
 @dataclass(frozen=True)
@@ -74,8 +83,10 @@ def find_embedding_duplicates(
         with Scratch(vectors.sparkSession) as trees:
             leaves = _leaves(points, distance, forest, trees)
             suspects = scratch.table(_suspects(points, leaves, distance, forest.leaf_size))
-        tiles = _tiles(points, suspects, forest.leaf_size)
-        found = scratch.table(tiles.mapInArrow(partial(compare_tiles, threshold=threshold), FINDING_SCHEMA))
+        cores = _cores(points, suspects.where(F.col("size") > forest.leaf_size), distance / 2, scratch)
+        tiles = _tiles(points, suspects, cores.drop("n_links"), forest.leaf_size)
+        compared = tiles.mapInArrow(partial(compare_tiles, threshold=threshold), FINDING_SCHEMA)
+        found = scratch.table(compared.unionByName(cores.withColumnRenamed("core", "joins")))
         findings = result_table(_summary(points, found, scratch))
 
     def columns(row: Column) -> dict[str, Column]:
@@ -124,19 +135,57 @@ def _suspects(points: DataFrame, leaves: DataFrame, distance: float, leaf_size:
     return groups.distinct().union(leaves.where(F.col("size") > leaf_size).select(*groups.columns))
 
 
-def _tiles(points: DataFrame, leaves: DataFrame, leaf_size: int) -> DataFrame:
-    """The points of each leaf, sorted by tile. An oversized leaf is cut into parts, and each two of them are a tile."""
-    own = leaves.groupBy("point").agg(F.collect_list(F.struct(F.col("node").alias("leaf"), "size")).alias("own"))
-    members = points.join(own, "point").select(
-        "point", "n_copies", "embedding", F.col("own.leaf").alias("leaves"), F.inline("own")
-    )
+def _cores(points: DataFrame, clusters: DataFrame, radius: float, scratch: Scratch) -> DataFrame:
+    """Each point that lies in a core, with that one's least point (core) and its links there.
+
+    Every tree finds a cluster or pieces of it. A point joins the core of the largest piece only.
+    """
+
+    @F.arrow_udf("array<double>")
+    def middle(groups: pa.Array) -> pa.Array:
+        return pa.array([np.median(unit_rows(group.values), axis=0) for group in groups], pa.list_(pa.float64()))
+
+    @F.arrow_udf("boolean")
+    def is_close(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array(np.linalg.norm(unit_rows(embeddings) - padded_rows(centres), axis=1) < radius - _SLACK)
+
+    members = clusters.join(points.select("point", "n_copies", "embedding"), "point")
+    placing = members.where(F.pmod(F.xxhash64("point"), "size") < _CENTRE_POINTS).groupBy("node")
+    centres = scratch.table(placing.agg(middle(F.collect_list("embedding")).alias("centre")))
+    close = lookup_number(members, centres, "node").where(is_close("embedding", "centre"))
+    largest = F.max(F.struct("size", "node"))["node"].alias("node")
+    inside = scratch.table(close.groupBy("point", "n_copies").agg(largest))
+    totals = inside.groupBy("node").agg(F.min("point").alias("core"), F.sum("n_copies").alias("n_rows"))
+    cores = lookup_number(inside, totals, "node")
+    return scratch.table(cores.selectExpr("point", "core", "n_rows - n_copies AS n_links"))
+
+
+def _tiles(points: DataFrame, leaves: DataFrame, cores: DataFrame, leaf_size: int) -> DataFrame:
+    """The points of each leaf, sorted by tile.
+
+    A leaf's *main* core, if it has one that is oversized itself, and its other points are cut into parts separately,
+    the others' parts numbered first. A tile is one part of the others, alone or with any second part.
+    """
+    cored = leaves.join(cores, "point", "left")
+    large = cored.dropna().groupBy("node", "core").count().where(F.col("count") > leaf_size)
+    mains = large.groupBy("node").agg(F.max(F.struct("count", "core")).alias("main"))
+    main_size, is_main = F.coalesce("main.count", F.lit(0)), F.col("core") == F.col("main.core")
     # Parts grow to eight leaf sizes, so that a large cluster's points are copied less often.
-    n_parts = F.ceil(F.greatest(F.sqrt(F.col("size") / leaf_size), F.col("size") / (8 * leaf_size)))
-    paired = members.withColumns(
-        {"part": F.pmod(F.xxhash64("point"), n_parts), "partner": F.explode(F.sequence(F.lit(0), n_parts - 1))}
+    grown = F.sqrt(F.greatest(F.col("size") - main_size, F.lit(leaf_size)) * leaf_size)
+    part_size, draw = F.least(grown, F.lit(8 * leaf_size)), F.xxhash64("point")
+    n_other, n_main = F.ceil((F.col("size") - main_size) / part_size), F.ceil(main_size / part_size)
+    place = F.struct(
+        F.col("node").alias("leaf"),
+        F.when(is_main, n_other + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_other)).alias("part"),
+        F.when(is_main, n_other).otherwise(n_other + n_main).alias("n_partners"),
+    )
+    own = lookup_number(cored, mains, "node", "left").groupBy("point", F.coalesce("core", "point").alias("core"))
+    members = points.join(own.agg(F.collect_list(place).alias("own")), "point").select(
+        "point", "core", "n_copies", "embedding", F.col("own.leaf").alias("leaves"), F.inline("own")
     )
+    paired = members.where("n_partners > 0").withColumn("partner", F.explode(F.expr("sequence(0, n_partners - 1)")))
     tile = F.xxhash64("leaf", F.least("part", "partner"), F.greatest("part", "partner"))
-    return paired.withColumn("tile", tile).drop("size").repartition("tile").sortWithinPartitions("tile", "point")
+    return paired.withColumn("tile", tile).drop("n_partners").repartition("tile").sortWithinPartitions("tile", "point")
 
 
 def _summary(points: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:

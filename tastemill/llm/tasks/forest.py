@@ -79,8 +79,9 @@ def _descend_block(block: pa.RecordBatch, directions: np.ndarray, spill: float)
 
 
 def _compare(tile: pa.RecordBatch, units: np.ndarray, threshold: float) -> np.ndarray:
-    """Of all the leaves that a pair shares, only the one with the smallest number counts it."""
+    """Of all the leaves that a pair shares, only the one with the smallest number counts it; none, within a core."""
     linked = np.triu(units @ units.T >= threshold, 1) & (tile["part"].to_numpy()[:, None] == tile["partner"].to_numpy())
+    linked &= tile["core"].to_numpy()[:, None] != tile["core"].to_numpy()
     linked |= linked.T
     involved = np.flatnonzero(linked.any(axis=1))
     if not len(involved):

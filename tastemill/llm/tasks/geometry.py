@@ -6,11 +6,17 @@ import numpy as np
 import pyarrow as pa
 
 
-def unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    """Non-zero vectors as rows of length 1, in double precision. Shorter ones are filled up with zeros."""
+def padded_rows(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors as rows in double precision. Shorter ones are filled up with zeros."""
     sizes = vectors.value_lengths().to_numpy()
     rows = np.zeros((len(vectors), sizes.max(initial=1)))
     rows[np.arange(rows.shape[1]) < sizes[:, None]] = vectors.flatten()
+    return rows
+
+
+def unit_rows(vectors: pa.ListArray) -> np.ndarray:
+    """Non-zero vectors as ``padded_rows`` of length 1."""
+    rows = padded_rows(vectors)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastemill.llm import neighbours, queries
+from tastemill.llm import embedding_duplicates, neighbours, queries
 from tastemill.llm.embedding_duplicates import Forest, find_embedding_duplicates
 from tastemill.llm.neighbours import IndexSettings, Layout
 from tastemill.llm.tasks import coarse
@@ -58,6 +58,24 @@ class TestDuplicates:
         expected += [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows[len(vectors) :] + others]
         assert_same_rows(found.select("vec_id", "n_links", "component_id", "kept").collect(), expected)
 
+    def test_a_large_family_of_close_copies_is_counted_and_not_compared(self, spark, monkeypatch):
+        draw, make_tiles, compared = np.random.default_rng(3), embedding_duplicates._tiles, []
+
+        def counting(*arguments):
+            tiles = make_tiles(*arguments)
+            compared.extend(size * (size - 1) // 2 for _, size in tiles.groupBy("tile").count().collect())
+            return tiles
+
+        monkeypatch.setattr(embedding_duplicates, "_tiles", counting)
+        family, fringe = (1 + spread * draw.normal(size=(n, SIZE)) for n, spread in ((3000, 0.04), (12, 0.19)))
+        given = np.vstack([family, family[:50], fringe, draw.normal(size=(100, SIZE))]).astype(np.float32)
+        stored = table(spark, list(enumerate(given.tolist())), EMBEDDINGS)
+        found = find_embedding_duplicates(stored, forest=Forest(leaf_size=32)).orderBy("vec_id").collect()
+        linked = units(given) @ units(given).T >= 0.98
+        assert [row.n_links for row in found] == (linked.sum(axis=1) - 1).tolist()
+        assert all(row.component_id == 0 for row in found if linked[row.vec_id, :3000].any())
+        assert sum(compared) < 3000**2 / 4
+
     def test_a_coarse_code_lies_within_its_stated_error(self):
         draw = np.random.default_rng(1)
         given = pa.array([draw.standard_cauchy(size) for size in draw.integers(1, 41, 500)] + [np.full(40, -1e300)])
