@@ -10,6 +10,7 @@ import math
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -86,6 +87,12 @@ def _without_features(rows: DataFrame) -> StructType:
     return StructType([StructField(field.name, field.dataType) for field in rows.schema if field.name != "features"])
 
 
+def _cut_before_values(batch: pa.RecordBatch, column: str) -> list[pa.RecordBatch]:
+    """The batch in parts, in each of which only the first row can have a value in the column."""
+    cuts = {0, *pc.indices_nonzero(batch[column].is_valid()).to_pylist(), len(batch)}
+    return [batch[start:end] for start, end in pairwise(sorted(cuts))]
+
+
 class _EmptyIndex(VectorIndex):
     def search(self, queries: DataFrame, count: int, hidden: DataFrame | None = None) -> DataFrame:
         return queries.drop("features").withColumn("best", F.array().cast(self._best_type))
@@ -152,14 +159,19 @@ class _TiledIndex(VectorIndex):
             visits = visits.join(per_visit, ["block", "tile"], "left")
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for visit in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-                asking = pa.Table.from_struct_array(visit["queries"].flatten())
-                if "hidden" in visit.column_names:
-                    hiding, ids = visit["hidden"].flatten().flatten()
+            for rows in (part for batch in batches for part in _cut_before_values(batch, "ready")):
+                if rows["ready"][0].is_valid:
+                    opening, tile = rows[:1], pickle.loads(rows["ready"][0].as_buffer())
+                asking = pa.Table.from_struct_array(rows["queries"])
+                if "hidden" in opening.column_names:
+                    hiding, ids = opening["hidden"].flatten().flatten()
                     asking = asking.append_column("hidden", ids.take(pc.index_in(asking[query_id], hiding)))
-                yield from pickle.loads(visit["ready"][0].as_buffer()).answer(asking, count).to_batches()
+                yield from tile.answer(asking, count).to_batches()
 
-        met = self._in_slots(visits).join(self._slots.hint("merge"), "slot")
+        met = self._in_slots(visits).join(self._slots.hint("merge"), "slot").drop("slot")
+        # A row per query, of which only a visit's first has the tile. A batch of whole visits would hold many tiles.
+        once = {name: F.array(name) for name in met.columns if name != "queries"}
+        met = met.withColumns(once).select(F.inline(F.arrays_zip(*met.columns)))
         found = met.mapInArrow(answer, self._answer_type(queries)).select(*kept, F.explode_outer("best").alias("entry"))
         top = top_per_group(found, [query_id], [F.desc("entry.score"), f"entry.{self._id}"], count)
         in_order = F.sort_array(F.collect_list(F.struct("rank", "entry")))["entry"]

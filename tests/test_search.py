@@ -102,6 +102,22 @@ def test_a_search_in_held_tiles_neither_moves_them_nor_stores_anything(spark, sp
     assert checkpoints(spark) <= before
 
 
+def test_a_tile_gets_no_more_queries_at_a_time_than_an_arrow_batch_has_rows(spark, space, settings, monkeypatch):
+    class SparingTile(Tile):
+        def answer(self, queries, count):
+            if queries.num_rows > 7:
+                raise MemoryError(f"{queries.num_rows} queries at a time")
+            return super().answer(queries, count)
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr("tastemill.operators.search.Tile", SparingTile)
+    users, products = space
+    hidden = [(user, product) for user, _, product, _ in top_rows(users, products, 3) if user < "u3"]
+    index = build_index(frame(spark, products, "product_id"), tile_bytes=4000, queries_per_block=20)
+    answers = index.search(frame(spark, users, "user_id"), 5, spark.createDataFrame(hidden, ["user_id", "product_id"]))
+    assert_same_rows(ranked_rows(answers, "rank", "score").collect(), top_rows(users, products, hidden=set(hidden)))
+
+
 @both_layouts
 def test_empty_sides(spark, space, limits):
     users, products = frame(spark, space[0], "user_id"), frame(spark, space[1], "product_id")
