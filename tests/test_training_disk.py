@@ -5,13 +5,16 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from tastemill.jobs.training import train_and_save
 from tastemill.model import AlsSettings, total_rank
 from tastemill.operators import factorisation, tuning
 from tastemill.operators.factorisation import TrainingSet
 from tastemill.operators.preparation import training_ratings, with_split
 from tastemill.sources import workspace
+from tastemill.sources.model_store import ModelStore
 
 GRID = [AlsSettings(2, 0.1, 2), AlsSettings(3, 1.0, 2), AlsSettings(5, 0.1, 2)]
 
@@ -40,6 +43,10 @@ def shuffles_on_disk(spark):
     return {file.name.split("_")[1] for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
+def vector_files(folder):
+    return [file for file in folder.glob("*/*.parquet") if "features" in pq.read_schema(file).names]
+
+
 def test_shuffle_files_do_not_pile_up_over_the_iterations(spark, split, monkeypatch):
     earlier, counts = shuffles_on_disk(spark), []
 
@@ -92,3 +99,9 @@ def test_overlapping_fits_put_the_sessions_cleanup_setting_back(spark, settings)
             later.enter_context(workspace.dropping_shuffles(spark))
         assert spark.conf.get(workspace._SHUFFLE_CLEANUP) == "true"
     assert spark.conf.get(workspace._SHUFFLE_CLEANUP) == "false"
+
+
+def test_training_leaves_no_table_of_vectors_beside_the_saved_model(spark, reviews, scratch, tmp_path):
+    run = train_and_save(reviews, ModelStore(spark, tmp_path / "model"), GRID)
+    assert vector_files(scratch) == []
+    assert (run.model.user_factors.count(), run.model.item_factors.count()) == (40, 30)
