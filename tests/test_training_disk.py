@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tastemill.jobs.daily import train_then_serve
 from tastemill.jobs.training import train_and_save
 from tastemill.model import AlsSettings, total_rank
-from tastemill.operators import factorisation, tuning
+from tastemill.operators import evaluation, factorisation, tuning
 from tastemill.operators.factorisation import TrainingSet
 from tastemill.operators.preparation import training_ratings, with_split
 from tastemill.sources import workspace
@@ -105,3 +106,17 @@ def test_training_leaves_no_table_of_vectors_beside_the_saved_model(spark, revie
     run = train_and_save(reviews, ModelStore(spark, tmp_path / "model"), GRID)
     assert vector_files(scratch) == []
     assert (run.model.user_factors.count(), run.model.item_factors.count()) == (40, 30)
+
+
+def test_failed_attempts_of_the_daily_run_leave_no_vectors_behind(spark, reviews, scratch, tmp_path, monkeypatch):
+    attempts = []
+
+    def fail(*_):
+        attempts.append(set(vector_files(scratch)))
+        raise OSError("disk full")
+
+    monkeypatch.setattr(evaluation, "predict_by_parts", fail)
+    with pytest.raises(OSError, match="disk full"):
+        train_then_serve(reviews, None, ModelStore(spark, tmp_path / "model"), None, None, GRID, retry_delay_seconds=0)
+    assert attempts[0] and attempts[0].isdisjoint(attempts[-1])
+    assert vector_files(scratch) == []
