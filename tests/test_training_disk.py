@@ -16,6 +16,7 @@ from tastemill.operators.factorisation import TrainingSet
 from tastemill.operators.preparation import training_ratings, with_split
 from tastemill.sources import workspace
 from tastemill.sources.model_store import ModelStore
+from tests.support import checkpoints
 
 GRID = [AlsSettings(2, 0.1, 2), AlsSettings(3, 1.0, 2), AlsSettings(5, 0.1, 2)]
 
@@ -82,6 +83,33 @@ def test_many_ratings_are_fitted_fold_by_fold_in_narrow_turns_with_the_same_erro
     assert passes == [(1, [5, 5])] * 3
 
 
+def test_folds_share_a_pass_only_if_all_of_them_together_fit_its_bound(split, monkeypatch):
+    bound, values = split.ratings.where("fold IS NOT NULL").count() * GRID[-1].rank, []
+
+    def record(ratings, grids, measure, copies):
+        values.append(ratings.count() * max(map(total_rank, grids)))
+        return factorisation.measure_fits(ratings, grids, measure, copies=copies)
+
+    monkeypatch.setattr(tuning, "_values_at_once", lambda _: bound)
+    monkeypatch.setattr(tuning, "measure_fits", record)
+    (trial,) = tuning.cross_validate(split, GRID[-1:])
+    assert len(trial.fold_rmse) == 3 and max(values) <= bound
+
+
+def test_a_large_fit_shuffles_one_side_at_a_time_and_finds_the_same_vectors(split, monkeypatch):
+    expected, half_steps = sorted(factorisation.fit(split, GRID[0]).item_factors.collect()), []
+    store = workspace.RollingTable.replace
+
+    def count_and_store(table, rows):
+        half_steps.append(rows._jdf.queryExecution().optimizedPlan().toString().count("FlatMapCoGroupsInArrow"))
+        return store(table, rows)
+
+    monkeypatch.setattr(factorisation, "_MAX_UNSTORED_VALUES", 1)
+    monkeypatch.setattr(workspace.RollingTable, "replace", count_and_store)
+    assert sorted(factorisation.fit(split, GRID[0]).item_factors.collect()) == expected
+    assert max(half_steps) == 1
+
+
 def test_a_rolling_table_holds_one_step_and_none_after_a_failure(spark, scratch):
     foreign = scratch / "step-of-another-run"
     foreign.mkdir(parents=True)
@@ -108,6 +136,14 @@ def test_training_leaves_no_table_of_vectors_beside_the_saved_model(spark, revie
     assert (run.model.user_factors.count(), run.model.item_factors.count()) == (40, 30)
 
 
+def test_training_leaves_only_the_ratings_and_vocabularies_for_the_next_task(spark, reviews, tmp_path):
+    earlier = checkpoints(spark)
+    run = train_and_save(reviews, ModelStore(spark, tmp_path / "model"), GRID)
+    # The ratings of the dense users, the indexed ratings, and one vocabulary per side.
+    assert len(checkpoints(spark) - earlier) <= 4
+    assert run.ratings.count() == reviews.count()
+
+
 def test_failed_attempts_of_the_daily_run_leave_no_vectors_behind(spark, reviews, scratch, tmp_path, monkeypatch):
     attempts = []
 
