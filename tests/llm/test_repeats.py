@@ -73,6 +73,15 @@ def test_spans_equal_a_table_of_all_windows(spark, corpus, keep_first, max_bucke
         assert (row.spans, row.kept, row["a.b"]) == (*expected[row.doc_id, row.text], "extra")
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_match_inside_a_longer_repeat_does_not_shorten_its_span(spark, keep_first):
+    passages = [prose(seed, 20) for seed in range(5)]
+    texts = [text for passage in passages for text in (f"one:{passage}", f"other;{passage}", passage[-41:-1])]
+    found = find_repeats(table(spark, list(enumerate(texts))), 40, keep_first).orderBy("doc_id").collect()
+    expected = plain_spans([text.encode() for text in texts], 40, keep_first)
+    assert [(row.spans, row.kept) for row in found] == list(expected)
+
+
 def test_removal_keeps_the_first_copy_whole_characters_and_the_columns(spark):
     passage = prose(1, 20)
     docs = table(spark, [(1, f"ĩ{passage}é"), (2, f"é{passage}è"), (3, None), (4, "one id"), (4, "two texts")])
