@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import groupby, product
@@ -63,6 +64,25 @@ def test_other_kinds_of_tokenizer_encode_whole_texts():
     assert encode(block(["Two  Words"]), tokenizer, None).values.tolist() == plain_ids(tokenizer, "Two  Words")
 
 
+def test_a_large_batch_is_tokenized_in_little_memory(spark, engines, monkeypatch, tmp_path):
+    def measured(*arguments):
+        # A worker's first call imports modules, which are no part of a block's cost.
+        encode(*arguments)
+        tracemalloc.start()
+        ids = encode(*arguments)
+        with (tmp_path / "peaks").open("a") as peaks:
+            print(tracemalloc.get_traced_memory()[1], file=peaks)
+        tracemalloc.stop()
+        return ids
+
+    monkeypatch.setattr(packing, "encode", measured)
+    text = prose(0, 2000)
+    docs = table(spark, [(n, text) for n in range(1000)], partitions=1)
+    found = packing.tokenize(docs, tokenizer_file(), end_id=1).groupBy("ids").count().collect()
+    assert found == [(np.array([*plain_ids(engines[0], text), 1], "<u4").tobytes(), 1000)]
+    assert max(map(int, (tmp_path / "peaks").read_text().split())) < 16 << 20
+
+
 def test_pricing_finds_the_most_valuable_pattern_for_each_width():
     widths, prices = np.array([3, 7, 8, 13]), np.array([0.1, 0.29, -0.1, 0.53])
     fitting = np.array([counts for counts in product(range(10), repeat=4) if widths @ counts <= 29])

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tastemill.llm.scratch import Scratch, result_table
-from tests.llm.support import prose
+from tests.llm.support import prose, table
 from tests.llm.test_classifiers import rude
 from tests.llm.test_near_duplicates import edited
 from tests.test_resilience import lose_executor_data
@@ -62,5 +62,13 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path, losin
     assert Counter(row.doc_id for row in pieces if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_cutting_passages_and_dropping_emptied_texts_takes_one_python_worker_per_task(spark, tmp_path, capsys):
+    docs = table(spark, [(1, PASSAGE), (2, PASSAGE), (3, f"{PASSAGE}!")], DOCUMENTS)
+    shortened = corpus_pipeline.without_repeated_passages(spark, docs, str(tmp_path))
+    shortened.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(row[:2] for row in shortened.collect()) == [(1, PASSAGE), (3, "!")]
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [], [])).collect() == []
